@@ -68,5 +68,5 @@ def region_fill(rows: DataFrame, countries: DataFrame) -> DataFrame:
     mapped = F.when(strip("region_raw") != "", strip("region_raw"))
     existing = F.when(strip("region") != "", F.col("region")) if had else F.lit(None).cast("string")
     filled = F.coalesce(existing, mapped, F.lit("Other"))
-    out = joined.drop("region") if had else joined
-    return out.withColumn("region", region_canonical(filled)).drop("region_raw")
+    out = joined.withColumn("_region", region_canonical(filled)).drop("region_raw")
+    return (out.drop("region") if had else out).withColumnRenamed("_region", "region")

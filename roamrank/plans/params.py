@@ -13,9 +13,21 @@ FILTERS_TYPE = "map<string,string>"
 
 
 def parse_filters(c="filters_json"):
-    """The top-level keys of a JSON object with their values as text; null when not a JSON object."""
+    """The top-level keys of a JSON object with their values as text; null when not a JSON object.
+
+    Strings come back unchanged and booleans as 'true'/'false'.  The JSON
+    reader rewrites numbers ('1.50' becomes '1.5'), so a number value is
+    replaced by its token as written in the text.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.from_json(col, FILTERS_TYPE)
+    parsed = F.from_json(col, FILTERS_TYPE)
+
+    def as_written(k, v):
+        pattern = F.concat(F.lit('"\\Q'), k, F.lit('\\E"\\s*:\\s*(-?[0-9][0-9.eE+\\-]*)'))
+        token = F.call_function("regexp_extract", col, pattern, F.lit(1))
+        return F.when(v.isNotNull() & (token != ""), token).otherwise(v)
+
+    return F.transform_values(parsed, as_written)
 
 
 def filter_value(filters, key: str):

@@ -7,12 +7,22 @@ operators of this package; parameters keep their documented defaults.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roamrank.operators import catalog, costs, fetch, ranking, speeds, visa
+from roamrank.functions import labels
+from roamrank.jobs import refresh
+from roamrank.operators import approx, catalog, costs, enrich, explore, fetch, formatting, ranking, reports, scoring, speeds, visa
+from roamrank.plans import lookup, store
 from roamrank.plans import params as plan_params_mod
-from roamrank.sources.tables import Tables, good_pages
+from roamrank.session import store_path
+from roamrank.sources import snapshots as S
+from roamrank.sources.tables import Tables, good_pages, table_path
+from roamrank.streaming import common as stream_common
+from roamrank.streaming import cost_latest, counters
+from roamrank.streaming import plan_changes as plan_changes_mod
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -175,3 +185,369 @@ def recommend_for_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.recommend_for_plans(plan_params_mod.plan_params(t.plans), destination_catalog_rows(spark, data_dir))
 
 
+
+
+# ---- merge steps of one run --------------------------------------------------------------------
+
+
+def _run_costs(t: Tables) -> DataFrame:
+    return costs.cost_table(t.fetch_log, t.metric_rules)
+
+
+def monthly_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total monthly cost per (run, city) with the run-wide missing-component rule."""
+    rows = scoring.monthly_cost(_run_costs(_t(spark, data_dir)), ["run_id"])
+    return rows.select("run_id", "city", "monthly_cost")
+
+
+def join_city_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country of every cost row by exact city name."""
+    t = _t(spark, data_dir)
+    return enrich.join_city_country(_run_costs(t), t.places).select("run_id", "city", "country")
+
+
+def _visa_step(t: Tables) -> DataFrame:
+    rows = enrich.join_city_country(_run_costs(t), t.places)
+    return enrich.join_visa_free(rows, visa.visa_free_set(visa.visa_ingest(t.fetch_log)), ["run_id"])
+
+
+def join_visa_free(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visa-free flag of every cost row from its run's visa-free set."""
+    return _visa_step(_t(spark, data_dir)).select("run_id", "city", "country", "visa_free")
+
+
+def home_visa_override(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visa-free flag after the home-country rule."""
+    return enrich.home_visa_override(_visa_step(_t(spark, data_dir))).select("run_id", "city", "country", "visa_free")
+
+
+def join_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mobile and fixed speeds of every cost row from its run's speed page."""
+    t = _t(spark, data_dir)
+    rows = enrich.home_visa_override(_visa_step(t))
+    rows = enrich.join_speeds(rows, speeds.speed_ingest(t.fetch_log), ["run_id"])
+    return rows.select("run_id", "city", "country", "mobile_mbps", "fixed_mbps")
+
+
+def region_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical region of every cost row from its country."""
+    t = _t(spark, data_dir)
+    rows = enrich.region_fill(enrich.join_city_country(_run_costs(t), t.places), t.countries)
+    return rows.select("run_id", "city", "country", "region")
+
+
+def region_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical continent of every raw region label of the country table."""
+    c = _t(spark, data_dir).countries
+    return c.select("country_id", "country", F.col("region").alias("region_raw"), labels.region_canonical("region").alias("region_canonical"))
+
+
+def destination_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visa, cost, speed and nomad scores of every row of every run."""
+    rows = combined_scored(spark, data_dir)
+    return rows.select("run_id", "city", "avg_internet_mbps", "visa_score", "cost_score", "speed_score", "nomad_score")
+
+
+def rescore_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog re-scored with the weights 0.25, 0.40 and 0.35."""
+    rows = scoring.rescore(destination_catalog_rows(spark, data_dir), scoring.DEFAULT_WEIGHTS)
+    return rows.select("src_order", "city", "country", "visa_score", "cost_score", "speed_score", "nomad_score")
+
+
+def destination_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog, written as a table and read back."""
+    path = store_path(spark, data_dir, "destination_catalog")
+    destination_catalog_rows(spark, data_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+# ---- catalog reports ---------------------------------------------------------------------------
+
+
+def country_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean speeds per country of the catalog."""
+    return reports.country_speeds(destination_catalog_rows(spark, data_dir))
+
+
+def explore_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost explorer with an empty search."""
+    return explore.explore_cost(destination_catalog_rows(spark, data_dir), "")
+
+
+def explore_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed explorer with an empty search."""
+    return explore.explore_speed(reports.country_speeds(destination_catalog_rows(spark, data_dir)), "")
+
+
+def speed_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mobile and fixed means side by side, first 400 countries."""
+    return explore.speed_side_by_side(reports.country_speeds(destination_catalog_rows(spark, data_dir)))
+
+
+def _home_flags(t: Tables) -> DataFrame:
+    return visa.visa_flags(visa.home_visa_sections(t.fetch_log))
+
+
+def explore_visa(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visa explorer with an empty search."""
+    return explore.explore_visa(_home_flags(_t(spark, data_dir)), "")
+
+
+def plan_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved-plans list with an empty search."""
+    return explore.plan_search(_t(spark, data_dir).plans, "")
+
+
+def explore_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged search replayed on its tab."""
+    t = _t(spark, data_dir)
+    scored = destination_catalog_rows(spark, data_dir)
+    return explore.explore_searches(t.searches, scored, reports.country_speeds(scored), _home_flags(t), t.plans)
+
+
+def display_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report text of the flagship result."""
+    return formatting.display_format(recommend(spark, data_dir))
+
+
+def monthly_cost_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of monthly cost per region."""
+    return approx.monthly_cost_quantiles(destination_catalog_rows(spark, data_dir))
+
+
+def distinct_queries_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct searches per tab and day."""
+    return approx.distinct_queries(_t(spark, data_dir).searches)
+
+
+def top_searches_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most frequent searches per tab."""
+    return approx.top_searches(_t(spark, data_dir).searches)
+
+
+# ---- plans -------------------------------------------------------------------------------------
+
+
+def plans_read_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved plans with parsed filters, in store order."""
+    return plan_params_mod.plans_read_json(_t(spark, data_dir).plans).orderBy("plan_pos")
+
+
+def budget_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budget text and number of every saved plan."""
+    return plan_params_mod.budget_rows(_t(spark, data_dir).plans)
+
+
+def plan_validity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan counts by whether they can run."""
+    plans = _t(spark, data_dir).plans
+    return plan_params_mod.plan_validity_report(plan_params_mod.plan_params(plans), plans)
+
+
+def plan_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return store.plan_upsert(t.plans, t.plan_changes)
+
+
+def plan_rename(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return store.plan_rename(t.plans, t.plan_changes)
+
+
+def plan_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return store.plan_delete(t.plans, t.plan_changes)
+
+
+def plan_store_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole edit log replayed onto the store, written as a new store version."""
+    t = _t(spark, data_dir)
+    return store.replay_and_write(spark, t.plans, t.plan_changes, store_path(spark, data_dir, "plan_store"))
+
+
+def plan_create(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return store.plan_create(t.plans, t.plan_changes)
+
+
+def plan_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return lookup.plan_lookup(t.compare_requests, t.plans)
+
+
+def plan_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return lookup.plan_compare(t.compare_requests, t.plans)
+
+
+def plans_export_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All plans exported as JSON lines (written) and returned with their plan_pos."""
+    out = lookup.plans_export_json(_t(spark, data_dir).plans)
+    path = store_path(spark, data_dir, "plans_export")
+    out.select("json").write.mode("overwrite").text(path)
+    return out
+
+
+def _plan_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend_for_plans(spark, data_dir)
+
+
+def best_destination(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.best_destination(_plan_results(spark, data_dir))
+
+
+def cheapest_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cheapest_countries(_plan_results(spark, data_dir))
+
+
+def fastest_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.fastest_countries(_plan_results(spark, data_dir))
+
+
+def visa_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.visa_share(_plan_results(spark, data_dir))
+
+
+def plan_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One dashboard row per plan, written as a table and read back."""
+    path = store_path(spark, data_dir, "plan_dashboard")
+    reports.plan_dashboard(_plan_results(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def map_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.map_markers(_plan_results(spark, data_dir), _t(spark, data_dir).places)
+
+
+# ---- fetch-log checks and ingest jobs ----------------------------------------------------------
+
+
+def fetch_log_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch rows breaking a rule; the quarantined attempt ids are written to a side table."""
+    bad = fetch.fetch_log_validate(_t(spark, data_dir).fetch_log)
+    path = store_path(spark, data_dir, "fetch_quarantine")
+    bad.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def cost_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return refresh.cost_ingest(spark, t.fetch_log, t.metric_rules, store_path(spark, data_dir, "ingest"))
+
+
+def speed_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.speed_ingest(spark, _t(spark, data_dir).fetch_log, store_path(spark, data_dir, "ingest"))
+
+
+def visa_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.visa_ingest(spark, _t(spark, data_dir).fetch_log, store_path(spark, data_dir, "ingest"))
+
+
+def latest_run_date(fetch_log: DataFrame):
+    """The newest run date of the log: the day a daily refresh would run for."""
+    return catalog.run_dates(fetch_log).agg(F.max("snapshot_date")).first()[0]
+
+
+def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily job for the newest run date of the log."""
+    t = _t(spark, data_dir)
+    as_of = latest_run_date(t.fetch_log)
+    return refresh.daily_refresh(
+        spark, t.fetch_log, t.metric_rules, t.places, t.countries, store_path(spark, data_dir, "daily"), str(as_of)
+    )
+
+
+def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return refresh.snapshot_backfill(spark, t.fetch_log, t.metric_rules, t.places, t.countries, store_path(spark, data_dir, "daily"))
+
+
+def snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run's scored dataset stored as that day's snapshot."""
+    from roamrank.jobs import snapshot_store
+
+    scored = combined_scored(spark, data_dir)
+    stored = snapshot_store.snapshot_write(spark, scored, store_path(spark, data_dir, "snapshots") + "/store")
+    return stored.select("snapshot_key", "snapshot_date", "src_order", "city", "monthly_cost", "country", "visa_free", "nomad_score")
+
+
+# ---- stored snapshot files ---------------------------------------------------------------------
+
+
+def snapshot_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.snapshot_catalog(_t(spark, data_dir).snapshot_lines)
+
+
+def snapshot_read_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed snapshot rows; lines with a wrong field count are written to a quarantine table."""
+    lines = _t(spark, data_dir).snapshot_lines
+    cat = S.snapshot_catalog(lines)
+    S.quarantined_lines(lines, cat).write.mode("overwrite").parquet(store_path(spark, data_dir, "snapshot_quarantine"))
+    return S.snapshot_read_csv(lines, cat).drop("file_name")
+
+
+def snapshot_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = _t(spark, data_dir).snapshot_lines
+    return S.snapshot_validate(lines, S.snapshot_catalog(lines))
+
+
+def snapshot_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from roamrank.jobs import snapshot_store
+
+    t = _t(spark, data_dir)
+    rows = snapshot_store.snapshot_latest(t.snapshot_lines, t.countries)
+    return rows.select("snapshot_key", "snapshot_date", "src_order", "city", "monthly_cost", "country", "visa_free",
+                       "avg_internet_mbps", "region", "visa_score", "nomad_score")
+
+
+def snapshot_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = _t(spark, data_dir).snapshot_lines
+    return S.snapshot_retention(S.snapshot_validate(lines, S.snapshot_catalog(lines)))
+
+
+def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = _t(spark, data_dir).snapshot_lines
+    cat = S.snapshot_catalog(lines)
+    return S.snapshot_changes(S.snapshot_read_csv(lines, cat), S.snapshot_validate(lines, cat))
+
+
+def snapshot_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    from roamrank.jobs import snapshot_store
+
+    t = _t(spark, data_dir)
+    return snapshot_store.snapshot_recommend(snapshot_store.snapshot_latest(t.snapshot_lines, t.countries))
+
+
+def snapshot_visa_blank(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = _t(spark, data_dir).snapshot_lines
+    return S.snapshot_visa_blank(lines, S.snapshot_catalog(lines))
+
+
+# ---- streams -----------------------------------------------------------------------------------
+
+
+def _fresh_state(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A new state folder for one stream run (progress is kept inside it)."""
+    return store_path(spark, data_dir, f"streams/{name}/{uuid.uuid4().hex}")
+
+
+def cost_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    stream = stream_common.stream_table(spark, data_dir, "fetch_log", "fetch_log.parquet")
+    return cost_latest.cost_stream_latest(spark, stream, t.metric_rules, _fresh_state(spark, data_dir, "cost_latest"))
+
+
+def fetch_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    stream = stream_common.stream_table(spark, data_dir, "fetch_log", "fetch_log.parquet")
+    return counters.fetch_health_stream(spark, stream, _fresh_state(spark, data_dir, "fetch_health"))
+
+
+def search_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    stream = stream_common.stream_table(spark, data_dir, "searches", "searches.parquet")
+    return counters.search_counts_stream(spark, stream, _fresh_state(spark, data_dir, "search_counts"))
+
+
+def plan_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    stream = stream_common.stream_table(spark, data_dir, "plan_changes", "plan_changes.parquet")
+    return plan_changes_mod.plan_changes_stream(spark, t.plans, stream, _fresh_state(spark, data_dir, "plan_changes"))

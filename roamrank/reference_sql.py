@@ -1,0 +1,10 @@
+"""DuckDB SQL that states the result of some jobs directly over the input tables.
+
+The tests run each statement over the same Parquet tables (registered as views
+under their table names) and compare it with the Spark job.  Jobs that parse
+HTML have no statement here; they are checked against hand-built pages.
+"""
+
+from __future__ import annotations
+
+BY_QUERY: dict[str, str] = {}
