@@ -26,11 +26,9 @@ def cost_ingest(spark: SparkSession, fetch_log: DataFrame, metric_rules: DataFra
 
 
 def speed_ingest(spark: SparkSession, fetch_log: DataFrame, out_dir: str) -> DataFrame:
-    """Speed rows of every run, written partitioned by run, with runs lacking a usable page beside them."""
-    rows = speeds.speed_ingest(fetch_log)
-    store.write_partitions(rows, f"{out_dir}/speeds", ["run_id"])
+    """Speed rows of every run; runs without a usable speed page are written to a report table."""
     speeds.runs_without_speeds(fetch_log).write.mode("overwrite").parquet(f"{out_dir}/runs_without_speeds")
-    return spark.read.parquet(f"{out_dir}/speeds").select("run_id", "network", "row_pos", "country", "mbps", "rank_change")
+    return speeds.speed_ingest(fetch_log)
 
 
 def visa_ingest(spark: SparkSession, fetch_log: DataFrame, out_dir: str) -> DataFrame:

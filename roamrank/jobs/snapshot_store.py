@@ -27,9 +27,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write ``df`` replacing only the partitions it holds."""
+    """Write ``df`` replacing only the partitions it holds, one file per partition."""
     (
-        df.write.mode("overwrite")
+        df.repartition(*partition_cols).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamrank.operators import costs, enrich, scoring, speeds, visa
-from roamrank.operators.common import latest_by
+from roamrank.operators.common import latest_by, materialize
 from roamrank.operators.fetch import fetch_outcome_narrow
 from roamrank.schemas import PRICE_COLUMNS
 
@@ -44,12 +44,14 @@ def merge_and_score(
     ``cost_rows`` carry the keys, city, the five prices, source and src_order;
     every cost row survives (speed rows may multiply it).
     """
-    rows = scoring.monthly_cost(cost_rows, keys)
+    # Both steps below join a whole-dataset statistic back to the rows they read,
+    # so their inputs are materialised once instead of being recomputed per use.
+    rows = scoring.monthly_cost(materialize(cost_rows), keys)
     rows = enrich.join_city_country(rows, places)
     rows = enrich.join_visa_free(rows, free_set, keys)
     rows = enrich.home_visa_override(rows, home_country)
     rows = enrich.join_speeds(rows, speed_rows, keys)
-    rows = scoring.destination_scores(rows, keys, weights)
+    rows = scoring.destination_scores(materialize(rows), keys, weights)
     rows = enrich.region_fill(rows, countries)
     return rows.select(*keys, *COMBINED_COLUMNS)
 

@@ -41,3 +41,17 @@ def first_by(df: DataFrame, keys: list[str], order_cols: list[str], value_cols:
     pick = F.min(F.struct(*[F.col(c) for c in order_cols], *[F.col(c).alias(f"_v_{c}") for c in value_cols]))
     out = df.groupBy(*keys).agg(pick.alias("_pick"))
     return out.select(*keys, *[F.col("_pick")[f"_v_{c}"].alias(c) for c in value_cols])
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's shared checkpoint folder and continue from the stored copy.
+
+    Used where a result is read more than once (whole-dataset statistics that
+    are joined back, several summaries of one result), so the expensive
+    upstream work such as page parsing runs once and the plan stays small.
+    The stored copy survives the loss of an executor.
+    """
+    from roamrank.session import state_root
+
+    state_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamrank.functions.text import strip
-from roamrank.operators.common import first_by
+from roamrank.operators.common import first_by, materialize
 
 TOP_COUNTRIES = 5
 
@@ -71,6 +71,7 @@ def plan_dashboard(results: DataFrame, key: str = "plan_pos") -> DataFrame:
         agg = df.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("pos", "country"))).alias("_l"))
         return agg.select(key, F.transform("_l", lambda s: s["country"]).alias(name))
 
+    results = materialize(results)
     best = best_destination(results, key).select(key, F.col("city").alias("best_city"), F.col("country").alias("best_country"))
     keys = results.select(key).distinct()
     out = (
@@ -98,6 +99,7 @@ def map_markers(results: DataFrame, places: DataFrame, key: str = "plan_pos") ->
     The score range is taken over all rows of the result before rows without
     coordinates are dropped.
     """
+    results = materialize(results)
     stats = results.groupBy(key).agg(F.min("nomad_score").alias("_lo"), F.max("nomad_score").alias("_hi"))
     d = F.when(F.col("_hi") == F.col("_lo"), F.lit(1.0)).otherwise(F.col("_hi") - F.col("_lo"))
     coords = first_by(places.select("city", "place_id", "lat", "lon"), ["city"], ["place_id"], ["lat", "lon"])

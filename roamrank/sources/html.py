@@ -1,4 +1,4 @@
-"""A small HTML tree builder on the standard library parser, and the three page readers.
+"""A small forgiving HTML tree builder, and the three page readers.
 
 Executors run these inside ``mapInArrow`` to turn page bodies into rows; the
 rest of each job is ordinary Spark.  The builder is forgiving the way browsers
@@ -9,8 +9,8 @@ is kept out of cell text.
 
 from __future__ import annotations
 
+import html as html_lib
 import re
-from html.parser import HTMLParser
 
 # Elements that never have content or an end tag.
 VOID_TAGS = frozenset(
@@ -62,9 +62,28 @@ class Element:
         return _WS_RUN.sub(" ", self.text()).strip()
 
 
-class _Builder(HTMLParser):
+# One markup token: comment, CDATA, doctype or processing instruction, or a start/end tag
+# (attribute values may hold '>' inside quotes).
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*>?"
+    r"|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    re.S,
+)
+_ATTR = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+
+
+def _attrs(text: str) -> dict:
+    out = {}
+    for m in _ATTR.finditer(text):
+        name = m.group(1).lower()
+        if name not in out:
+            value = m.group(2) if m.group(2) is not None else m.group(3) if m.group(3) is not None else m.group(4) or ""
+            out[name] = html_lib.unescape(value)
+    return out
+
+
+class _Builder:
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None)
         self.stack = [self.root]
 
@@ -78,7 +97,7 @@ class _Builder(HTMLParser):
             if tag in stop_at:
                 return
 
-    def handle_starttag(self, tag, attrs):
+    def start(self, tag, attrs, self_closing=False):
         if tag in ("td", "th"):
             self._close_until(("td", "th"), stop_at=("tr", "table"))
         elif tag == "tr":
@@ -86,37 +105,58 @@ class _Builder(HTMLParser):
         elif tag in _SECTION_TAGS:
             self._close_until(_SECTION_TAGS, stop_at=("table",))
         parent = self.stack[-1]
-        node = Element(tag, {k: (v if v is not None else "") for k, v in attrs}, parent)
+        node = Element(tag, attrs, parent)
         parent.children.append(node)
-        if tag not in VOID_TAGS:
+        if tag not in VOID_TAGS and not self_closing:
             self.stack.append(node)
 
-    def handle_startendtag(self, tag, attrs):
-        parent = self.stack[-1]
-        parent.children.append(Element(tag, {k: (v if v is not None else "") for k, v in attrs}, parent))
-
-    def handle_endtag(self, tag):
+    def end(self, tag):
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 del self.stack[i:]
                 return
 
-    def handle_data(self, data):
+    def text(self, data):
+        if not data:
+            return
         children = self.stack[-1].children
         if children and isinstance(children[-1], str):
             children[-1] += data
         else:
             children.append(data)
 
+    def feed(self, page: str):
+        pos, n = 0, len(page)
+        while pos < n:
+            m = _TOKEN.search(page, pos)
+            if m is None:
+                self.text(html_lib.unescape(page[pos:]))
+                return
+            if m.start() > pos:
+                chunk = page[pos:m.start()]
+                self.text(html_lib.unescape(chunk) if "&" in chunk else chunk)
+            pos = m.end()
+            tag = m.group(2)
+            if tag is None:
+                continue
+            tag = tag.lower()
+            if m.group(1):
+                self.end(tag)
+                continue
+            raw = m.group(3) or ""
+            self.start(tag, _attrs(raw) if raw else {}, raw.rstrip().endswith("/"))
+            if tag in RAW_TEXT_TAGS and not raw.rstrip().endswith("/"):
+                close = re.compile(r"</%s\s*>" % tag, re.I).search(page, pos)
+                stop = close.start() if close else n
+                self.text(page[pos:stop])
+                self.end(tag)
+                pos = close.end() if close else n
+
 
 def parse(html: str | None) -> Element:
     builder = _Builder()
     if html:
-        try:
-            builder.feed(html)
-            builder.close()
-        except Exception:
-            pass
+        builder.feed(html)
     return builder.root
 
 
