@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roamrank.functions.sql_text import strip_sql
 from roamrank.functions.text import _col, strip
 
 # Canonical continents: (substring of the lower-cased label, canonical name), first match wins.
@@ -66,3 +67,18 @@ def visa_flag_columns(category) -> dict[str, Column]:
     """The five independent visa flags of a category (several may be true)."""
     t = F.lower(_col(category))
     return {name: F.coalesce(_any_contains(t, needles), F.lit(False)) for name, needles in VISA_FLAG_RULES}
+
+
+# DuckDB statement of the canonical region of every country row, used as an independent check.
+
+def _region_case(s: str) -> str:
+    t = f"lower({s})"
+    whens = " ".join(f"WHEN contains({t}, '{needle}') THEN '{name}'" for needle, name in REGION_RULES)
+    return f"CASE {whens} WHEN {s} = '' THEN 'Other' ELSE {s} END"
+
+
+REGION_CANONICAL_SQL = (
+    "SELECT country_id, country, region AS region_raw, "
+    + _region_case("coalesce(" + strip_sql("region") + ", '')")
+    + " AS region_canonical FROM countries"
+)

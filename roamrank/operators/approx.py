@@ -51,3 +51,15 @@ def top_searches(searches: DataFrame, k: int = TOP_QUERIES) -> DataFrame:
     w = Window.partitionBy("tab").orderBy(F.desc("est_count"), F.asc("query_norm"))
     top = counts.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= k)
     return top.select("tab", F.col("pos").cast("int").alias("pos"), "query_norm", "est_count")
+
+
+# DuckDB statement of the exact top queries (the counts here are exact, so they must agree).
+TOP_SEARCHES_SQL = """
+WITH n AS (
+  SELECT tab, lower(coalesce(regexp_replace(query, '^[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+|[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+$', '', 'g'), '')) AS query_norm
+  FROM searches),
+c AS (SELECT tab, query_norm, count(*) AS est_count FROM n WHERE query_norm <> '' GROUP BY ALL)
+SELECT tab, CAST(row_number() OVER (PARTITION BY tab ORDER BY est_count DESC, query_norm) AS INTEGER) AS pos,
+  query_norm, est_count
+FROM c QUALIFY pos <= 10
+"""

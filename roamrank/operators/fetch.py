@@ -141,3 +141,71 @@ def fetch_reliability(fetch_log: DataFrame, outcome: DataFrame) -> DataFrame:
         F.try_divide(F.col("ok_runs").cast("double"), F.col("runs").cast("double")).alias("success_rate"),
         "last_ok_at",
     )
+
+
+# DuckDB statements of the same results over the input tables, used as independent checks.
+
+FETCH_OUTCOME_SQL = """
+WITH c AS (SELECT DISTINCT * FROM fetch_log WHERE kind = 'cost'),
+r AS (
+  SELECT *, coalesce(bool_or(status = 200) OVER (PARTITION BY run_id, entity), false) AS any_ok,
+         min(attempt_id) OVER (PARTITION BY run_id, entity) AS src_order
+  FROM c),
+ch AS (
+  SELECT * FROM r
+  QUALIFY row_number() OVER (
+    PARTITION BY run_id, entity
+    ORDER BY CASE WHEN any_ok AND status = 200 THEN 0 WHEN any_ok THEN 1 ELSE 0 END,
+             CASE WHEN any_ok THEN attempt ELSE -attempt END,
+             CASE WHEN any_ok THEN attempt_id ELSE -attempt_id END) = 1)
+SELECT run_id, entity AS city, attempt AS chosen_attempt, any_ok AS ok, status, url, fetched_at,
+  CASE WHEN any_ok THEN url
+       ELSE 'ERROR: ' || coalesce(error, 'HTTP ' || CAST(status AS VARCHAR)) || ' @ ' || url END AS source,
+  CASE WHEN any_ok THEN html END AS html, src_order
+FROM ch
+"""
+
+FETCH_HEALTH_SQL = f"""
+WITH o AS ({FETCH_OUTCOME_SQL}),
+g AS (
+  SELECT run_id, count(*) AS cities, count(*) FILTER (WHERE NOT ok) AS failed,
+    count(*) FILTER (WHERE NOT ok AND contains(source, 'HTTP 429')) AS rate_limited,
+    count(*) FILTER (WHERE NOT ok AND starts_with(source, 'ERROR: HTTP')) AS fetch_errors
+  FROM o GROUP BY run_id)
+SELECT *, CASE WHEN rate_limited > 0 THEN 'rate_limit' WHEN fetch_errors > 0 THEN 'fetch_error' ELSE 'pass' END AS status
+FROM g
+"""
+
+FETCH_LOG_VALIDATE_SQL = """
+WITH g AS (
+  SELECT attempt_id, count(*) AS cnt, any_value(kind) AS kind, any_value(attempt) AS attempt,
+         any_value(status) AS status, any_value(error) AS error, bool_or(html IS NULL) AS html_null
+  FROM fetch_log GROUP BY attempt_id),
+r AS (
+  SELECT attempt_id, cnt,
+    CASE WHEN cnt > 1 THEN 'repeated'
+         WHEN kind IS NULL OR kind NOT IN ('cost', 'speed', 'visa') THEN 'bad_kind'
+         WHEN attempt IS NULL OR attempt < 1 OR attempt > 3 THEN 'bad_attempt'
+         WHEN status = 200 AND html_null THEN 'no_body'
+         WHEN status IS NULL AND error IS NULL THEN 'no_reason' END AS reason
+  FROM g)
+SELECT attempt_id, reason, cnt AS count FROM r WHERE reason IS NOT NULL
+"""
+
+FETCH_RELIABILITY_SQL = f"""
+WITH o AS ({FETCH_OUTCOME_SQL}),
+runs AS (SELECT city, count(*) AS runs, count(*) FILTER (WHERE ok) AS ok_runs FROM o GROUP BY city),
+att AS (
+  SELECT entity AS city, count(*) AS attempts, count(*) FILTER (WHERE status = 429) AS rate_limited,
+         count(*) FILTER (WHERE status IS NULL) AS raised, max(fetched_at) FILTER (WHERE status = 200) AS last_ok_at
+  FROM (SELECT DISTINCT attempt_id, entity, status, fetched_at FROM fetch_log WHERE kind = 'cost') GROUP BY entity)
+SELECT coalesce(runs.city, att.city) AS city, coalesce(runs, 0) AS runs, coalesce(ok_runs, 0) AS ok_runs,
+  coalesce(attempts, 0) AS attempts, coalesce(rate_limited, 0) AS rate_limited, coalesce(raised, 0) AS raised,
+  CAST(ok_runs AS DOUBLE) / runs AS success_rate, last_ok_at
+FROM runs FULL JOIN att ON runs.city = att.city
+"""
+
+SOURCE_URLS_SQL = """
+SELECT place_id, city, 'https://prices.example.org/living-costs/' || replace(city, ' ', '-') || '?currency=USD' AS url
+FROM places
+"""

@@ -101,3 +101,24 @@ def plans_export_json(plans: DataFrame, ids: list[str] | None = None) -> DataFra
     filters = F.when(parse_filters().isNotNull(), strip("filters_json")).otherwise(F.lit("null"))
     body = F.concat(F.expr("substring(_head, 1, length(_head) - 1)"), F.lit(',"filters":'), filters, F.lit("}"))
     return rows.withColumn("_head", head).select("plan_pos", body.alias("json")).orderBy("plan_pos")
+
+
+# DuckDB statements of the same results over the input tables, used as independent checks.
+
+PLAN_LOOKUP_SQL = """
+WITH s AS (
+  SELECT request_id, 'a' AS side, plan_a AS ref FROM compare_requests
+  UNION ALL SELECT request_id, 'b', plan_b FROM compare_requests),
+by_id AS (SELECT id, min(plan_pos) AS pos FROM plans GROUP BY id),
+by_name AS (SELECT name, min(plan_pos) AS pos FROM plans GROUP BY name)
+SELECT s.request_id, s.side, s.ref, coalesce(by_id.pos, by_name.pos) AS plan_pos
+FROM s LEFT JOIN by_id ON s.ref = by_id.id LEFT JOIN by_name ON s.ref = by_name.name
+"""
+
+PLAN_SEARCH_SQL = """
+SELECT plan_pos, name, created_at,
+  coalesce(CASE WHEN json_type(CASE WHEN json_valid(filters_json) THEN filters_json ELSE 'null' END) = 'OBJECT' THEN json_extract_string(CASE WHEN json_valid(filters_json) THEN filters_json ELSE 'null' END, '$.region') END, '') AS region,
+  coalesce(CASE WHEN json_type(CASE WHEN json_valid(filters_json) THEN filters_json ELSE 'null' END) = 'OBJECT' THEN json_extract_string(CASE WHEN json_valid(filters_json) THEN filters_json ELSE 'null' END, '$.budget') END, '') AS budget,
+  coalesce(CASE WHEN json_type(CASE WHEN json_valid(filters_json) THEN filters_json ELSE 'null' END) = 'OBJECT' THEN json_extract_string(CASE WHEN json_valid(filters_json) THEN filters_json ELSE 'null' END, '$.duration_weeks') END, '') AS duration_weeks
+FROM plans
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamrank.functions.numbers import budget_parse, strict_double
+from roamrank.functions.sql_text import strip_sql
 from roamrank.functions.text import strip
 
 DEFAULT_MIN_SPEED = 25.0
@@ -75,3 +76,43 @@ def plan_validity_report(params: DataFrame, plans: DataFrame) -> DataFrame:
     joined = params.select("plan_pos", "valid").join(parsed, "plan_pos")
     reason = F.when(~F.col("json_ok"), "invalid_json").when(~F.col("valid"), "no_budget").otherwise("ok")
     return joined.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("plans"))
+
+
+# DuckDB statements of the same results over the input tables, used as independent checks.
+
+_SAFE = "(CASE WHEN json_valid(filters_json) THEN filters_json ELSE 'null' END)"
+_OBJ = f"(json_type({_SAFE}) = 'OBJECT')"
+
+
+def _val(key: str) -> str:
+    return f"CASE WHEN {_OBJ} THEN json_extract_string({_SAFE}, '$.{key}') END"
+
+
+def _budget(expr: str) -> str:
+    kept = f"regexp_replace({expr}, '[^0-9.\\-]', '', 'g')"
+    return f"coalesce(CASE WHEN regexp_full_match({kept}, '-?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN CAST({kept} AS DOUBLE) END, 0.0)"
+
+
+def _speed(expr: str) -> str:
+    s = strip_sql(expr)
+    return (f"coalesce(CASE WHEN regexp_full_match({s}, '[-+]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][-+]?[0-9]+)?') "
+            f"THEN CAST({s} AS DOUBLE) END, 25.0)")
+
+
+BUDGET_PARSE_SQL = f"""
+SELECT plan_pos, id, {_val('budget')} AS budget_text, {_budget(_val('budget'))} AS budget FROM plans
+"""
+
+PLAN_PARAMS_SQL = f"""
+SELECT plan_pos, id, {_OBJ} AND {_budget(_val('budget'))} > 0 AS valid, {_budget(_val('budget'))} AS budget,
+  {_speed(_val('min_downlink'))} AS min_speed,
+  coalesce(lower({strip_sql(_val('visa_free_only'))}) <> 'false', true) AS visa_free_only,
+  {strip_sql(_val('region'))} AS region, {_val('depart_month')} AS depart_month, {_val('duration_weeks')} AS duration_weeks
+FROM plans
+"""
+
+PLAN_VALIDITY_SQL = f"""
+SELECT CASE WHEN NOT {_OBJ} THEN 'invalid_json' WHEN {_budget(_val('budget'))} <= 0 THEN 'no_budget' ELSE 'ok' END AS reason,
+  count(*) AS plans
+FROM plans GROUP BY 1
+"""

@@ -1,10 +1,57 @@
 """DuckDB SQL that states the result of some jobs directly over the input tables.
 
-The tests run each statement over the same Parquet tables (registered as views
-under their table names) and compare it with the Spark job.  Jobs that parse
-HTML have no statement here; they are checked against hand-built pages.
+Each statement lives beside the code of its job; this module only names
+them.  The tests run every statement over the same Parquet tables
+(registered as views under their table names) and compare it with the Spark
+job.  Jobs whose result SQL cannot state (HTML parsing, sketches, streams
+with state) are checked against hand-built inputs instead.
 """
 
 from __future__ import annotations
 
-BY_QUERY: dict[str, str] = {}
+from roamrank.functions.labels import REGION_CANONICAL_SQL
+from roamrank.operators.approx import TOP_SEARCHES_SQL
+from roamrank.operators.fetch import (
+    FETCH_HEALTH_SQL,
+    FETCH_LOG_VALIDATE_SQL,
+    FETCH_OUTCOME_SQL,
+    FETCH_RELIABILITY_SQL,
+    SOURCE_URLS_SQL,
+)
+from roamrank.plans.lookup import PLAN_LOOKUP_SQL, PLAN_SEARCH_SQL
+from roamrank.plans.params import BUDGET_PARSE_SQL, PLAN_PARAMS_SQL, PLAN_VALIDITY_SQL
+from roamrank.plans.store import PLAN_CREATE_SQL, PLAN_DELETE_SQL, PLAN_RENAME_SQL, PLAN_UPSERT_SQL
+from roamrank.sources.snapshots import (
+    SNAPSHOT_CATALOG_SQL,
+    SNAPSHOT_READ_CSV_SQL,
+    SNAPSHOT_RETENTION_SQL,
+    SNAPSHOT_VALIDATE_SQL,
+    SNAPSHOT_VISA_BLANK_SQL,
+)
+from roamrank.streaming.counters import FETCH_HEALTH_HOURLY_SQL, SEARCH_COUNTS_SQL
+
+BY_QUERY: dict[str, str] = {
+    "fetch_outcome": FETCH_OUTCOME_SQL,
+    "fetch_health": FETCH_HEALTH_SQL,
+    "fetch_log_validate": FETCH_LOG_VALIDATE_SQL,
+    "fetch_reliability": FETCH_RELIABILITY_SQL,
+    "source_urls": SOURCE_URLS_SQL,
+    "fetch_health_stream": FETCH_HEALTH_HOURLY_SQL,
+    "search_counts_stream": SEARCH_COUNTS_SQL,
+    "top_searches_approx": TOP_SEARCHES_SQL,
+    "region_canonical": REGION_CANONICAL_SQL,
+    "budget_parse": BUDGET_PARSE_SQL,
+    "plan_params": PLAN_PARAMS_SQL,
+    "plan_validity_report": PLAN_VALIDITY_SQL,
+    "plan_lookup": PLAN_LOOKUP_SQL,
+    "plan_search": PLAN_SEARCH_SQL,
+    "plan_delete": PLAN_DELETE_SQL,
+    "plan_create": PLAN_CREATE_SQL,
+    "plan_rename": PLAN_RENAME_SQL,
+    "plan_upsert": PLAN_UPSERT_SQL,
+    "snapshot_catalog": SNAPSHOT_CATALOG_SQL,
+    "snapshot_read_csv": SNAPSHOT_READ_CSV_SQL,
+    "snapshot_validate": SNAPSHOT_VALIDATE_SQL,
+    "snapshot_retention": SNAPSHOT_RETENTION_SQL,
+    "snapshot_visa_blank": SNAPSHOT_VISA_BLANK_SQL,
+}

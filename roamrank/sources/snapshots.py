@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamrank.functions.numbers import strict_double
+from roamrank.functions.sql_text import strip_sql
 from roamrank.functions.text import strip
 from roamrank.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_REQUIRED
 
@@ -189,3 +190,93 @@ def snapshot_visa_blank(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     blank = v.isNotNull() & (strip(v) == "")
     city = F.when(_field("city") != "", _field("city"))
     return rows.where(blank).select("file_name", "line_no", city.alias("city"))
+
+
+# DuckDB statements of the same results over snapshot_lines, used as independent checks.
+
+SNAPSHOT_CATALOG_SQL = """
+WITH f AS (SELECT file_name, count(DISTINCT line_no) AS lines FROM snapshot_lines GROUP BY file_name),
+c AS (
+  SELECT *, substr(file_name, 10, length(file_name) - 13) AS core FROM f
+  WHERE starts_with(file_name, 'combined_') AND ends_with(file_name, '.csv') AND length(file_name) > 13),
+t AS (
+  SELECT *, regexp_extract(core, '_([^_]*)$', 1) AS tag, regexp_extract(core, '^(.*)_[^_]*$', 1) AS snapshot_key
+  FROM c WHERE contains(core, '_'))
+SELECT file_name, snapshot_key, CAST(try_strptime(tag, '%Y%m%d') AS DATE) AS snapshot_date, lines, lines - 1 AS data_lines
+FROM t
+WHERE regexp_full_match(tag, '[0-9]{8}') AND snapshot_key <> ''
+  AND strftime(try_strptime(tag, '%Y%m%d'), '%Y%m%d') = tag
+"""
+
+_FIELDS_SQL = (
+    "list_transform(regexp_extract_all(',' || text, ',(\"(?:[^\"]|\"\")*\"|[^,\"]*)', 1), "
+    "lambda f: CASE WHEN starts_with(f, '\"') AND ends_with(f, '\"') AND length(f) >= 2 "
+    "THEN replace(substr(f, 2, length(f) - 2), '\"\"', '\"') ELSE f END)"
+)
+
+_PARSED_SQL = f"""
+cat AS ({SNAPSHOT_CATALOG_SQL}),
+l AS (SELECT DISTINCT ON (file_name, line_no) * FROM snapshot_lines WHERE file_name IN (SELECT file_name FROM cat)),
+p AS (SELECT file_name, line_no, {_FIELDS_SQL} AS fields FROM l),
+h AS (SELECT file_name, fields AS header FROM p WHERE line_no = 1),
+d AS (SELECT p.*, h.header FROM p LEFT JOIN h USING (file_name) WHERE p.line_no > 1)
+"""
+
+
+def _sql_field(name: str) -> str:
+    return f"CASE WHEN list_position(header, '{name}') > 0 THEN fields[list_position(header, '{name}')] END"
+
+
+def _sql_typed(name: str, kind: str) -> str:
+    v = f"nullif({_sql_field(name)}, '')"
+    num = (f"CASE WHEN regexp_full_match({strip_sql(v)}, '[-+]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][-+]?[0-9]+)?') "
+           f"THEN CAST({strip_sql(v)} AS DOUBLE) END")
+    if kind == "double":
+        return num
+    if kind == "int":
+        return f"CASE WHEN {num} = floor({num}) THEN CAST({num} AS INTEGER) END"
+    if kind == "boolean":
+        return f"coalesce(lower({strip_sql(v)}) = 'true', false)"
+    return v
+
+
+SNAPSHOT_READ_CSV_SQL = f"""
+WITH {_PARSED_SQL}
+SELECT cat.snapshot_key, cat.snapshot_date, d.line_no AS src_order,
+  {", ".join(f"{_sql_typed(c, k)} AS {c}" for c, k in SNAPSHOT_COLUMNS)}
+FROM d JOIN cat USING (file_name)
+WHERE len(d.fields) = len(d.header)
+"""
+
+SNAPSHOT_VALIDATE_SQL = f"""
+WITH {_PARSED_SQL},
+r AS (
+  SELECT file_name, count(*) AS rows, count(nullif({_sql_field('city')}, '')) AS cities,
+         count(nullif({_sql_field('country')}, '')) AS countries
+  FROM d WHERE len(fields) = len(header) GROUP BY file_name),
+v AS (
+  SELECT cat.file_name, cat.snapshot_key, cat.snapshot_date, coalesce(r.rows, 0) AS rows,
+    coalesce(list_has_all(h.header, {[c for c in SNAPSHOT_REQUIRED]}), false) AS has_columns,
+    coalesce(r.cities, 0) AS cities, coalesce(r.countries, 0) AS countries
+  FROM cat LEFT JOIN r USING (file_name) LEFT JOIN h USING (file_name)),
+w AS (
+  SELECT *, CASE WHEN rows = 0 THEN 'empty' WHEN NOT has_columns THEN 'missing_columns'
+    WHEN cities = 0 THEN 'no_city' WHEN countries = 0 THEN 'no_country' ELSE 'ok' END AS reason FROM v)
+SELECT file_name, snapshot_key, snapshot_date, rows, has_columns, reason = 'ok' AS valid, reason FROM w
+"""
+
+SNAPSHOT_RETENTION_SQL = f"""
+WITH v AS ({SNAPSHOT_VALIDATE_SQL}),
+k AS (SELECT snapshot_key, max(snapshot_date) FILTER (WHERE valid) AS keep_date FROM v GROUP BY snapshot_key)
+SELECT v.file_name, v.snapshot_key, v.snapshot_date,
+  CASE WHEN k.keep_date IS NULL OR v.snapshot_date = k.keep_date THEN 'keep' ELSE 'expire' END AS action
+FROM v JOIN k USING (snapshot_key)
+"""
+
+SNAPSHOT_VISA_BLANK_SQL = f"""
+WITH {_PARSED_SQL}
+SELECT file_name, line_no, nullif({_sql_field('city')}, '') AS city
+FROM d
+WHERE len(fields) = len(header) AND {_sql_field('visa_free')} IS NOT NULL
+  AND {strip_sql(_sql_field('visa_free'))} = ''
+"""

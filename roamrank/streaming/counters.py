@@ -57,3 +57,25 @@ def search_counts_stream(spark: SparkSession, stream: DataFrame, state_dir: str)
     if out is None:
         return spark.createDataFrame([], "tab string, day date, query_norm string, searches bigint")
     return out
+
+
+# DuckDB statements of the final results over the whole tables, used as independent checks.
+
+FETCH_HEALTH_HOURLY_SQL = """
+SELECT kind, date_trunc('hour', fetched_at) AS window_start, count(*) AS attempts,
+  count(*) FILTER (WHERE status = 200) AS ok, count(*) FILTER (WHERE status = 429) AS rate_limited,
+  count(*) FILTER (WHERE status IS NOT NULL AND status NOT IN (200, 429)) AS http_errors,
+  count(*) FILTER (WHERE status IS NULL) AS raised
+FROM (SELECT DISTINCT ON (attempt_id) * FROM fetch_log) GROUP BY ALL
+"""
+
+_NORM_QUERY = (
+    "lower(coalesce(regexp_replace(query, '^[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+|[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}"
+    "\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+$', '', 'g'), ''))"
+)
+
+SEARCH_COUNTS_SQL = f"""
+SELECT tab, CAST(asked_at AS DATE) AS day, {_NORM_QUERY} AS query_norm, count(*) AS searches
+FROM searches GROUP BY ALL
+"""
