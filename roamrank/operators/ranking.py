@@ -43,6 +43,31 @@ def region_filter_value(region: str | None) -> str | None:
     return None if r == "" or r.lower() == "global" else r.lower()
 
 
+def filter_budget(rows: DataFrame, max_budget: float) -> DataFrame:
+    """Rows whose unrounded monthly cost is within the budget (null cost is dropped)."""
+    return rows.where(F.col("monthly_cost") <= F.lit(float(max_budget)))
+
+
+def filter_region(rows: DataFrame, region: str | None) -> DataFrame:
+    """Rows of one region, compared case-insensitively; blank or 'global' keeps every row."""
+    target = region_filter_value(region)
+    if target is None or "region" not in rows.columns:
+        return rows
+    return rows.where(F.lower("region") == F.lit(target))
+
+
+def filter_speed(rows: DataFrame, min_speed: float | None) -> DataFrame:
+    """Rows at or above the minimum speed; at 0 (or below) the test is off and null speeds stay."""
+    if not min_speed or float(min_speed) <= 0:
+        return rows
+    return rows.where(F.col("avg_internet_mbps") >= F.lit(float(min_speed)))
+
+
+def filter_visa(rows: DataFrame, visa_free_only: bool) -> DataFrame:
+    """Visa-free rows only, when asked."""
+    return rows.where(F.col("visa_free")) if visa_free_only else rows
+
+
 def recommend(
     scored: DataFrame,
     max_budget: float = 2000.0,
@@ -59,14 +84,10 @@ def recommend(
     per dataset (for example per snapshot key).
     """
     keys = keys or []
-    rows = scored.where(F.col("monthly_cost") <= F.lit(float(max_budget)))
-    target = region_filter_value(region)
-    if target is not None:
-        rows = rows.where(F.lower("region") == F.lit(target))
-    if min_speed and float(min_speed) > 0:
-        rows = rows.where(F.col("avg_internet_mbps") >= F.lit(float(min_speed)))
-    if visa_free_only:
-        rows = rows.where(F.col("visa_free"))
+    rows = filter_budget(scored, max_budget)
+    rows = filter_region(rows, region)
+    rows = filter_speed(rows, min_speed)
+    rows = filter_visa(rows, visa_free_only)
     if keys:
         w = Window.partitionBy(*keys).orderBy(*_order())
         ranked = rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
@@ -117,3 +138,19 @@ def recommend_for_plans(params: DataFrame, scored: DataFrame, top_n: int = DEFAU
     top = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
     tagged = per_plan.join(top, setting_keys, "inner")
     return _project(tagged, ["plan_pos", F.col("rank").cast("int").alias("rank")])
+
+
+# Column names of the six-column results report.
+REPORT_COLUMNS = [
+    ("city", "City"),
+    ("country", "Country"),
+    ("visa_free", "Visa-Free"),
+    ("monthly_cost", "Monthly Cost (USD)"),
+    ("avg_internet_mbps", "Avg Internet (Mbps)"),
+    ("nomad_score", "Score"),
+]
+
+
+def results_report(results: DataFrame) -> DataFrame:
+    """The six report columns of a ranked result, in rank order."""
+    return results.orderBy("rank").select(*[F.col(c).alias(name) for c, name in REPORT_COLUMNS])

@@ -174,6 +174,34 @@ def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.recommend(destination_catalog_rows(spark, data_dir))
 
 
+def filter_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows within a 2000 USD monthly budget."""
+    return ranking.filter_budget(destination_catalog_rows(spark, data_dir), 2000.0)
+
+
+def filter_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows in Europe."""
+    return ranking.filter_region(destination_catalog_rows(spark, data_dir), "Europe")
+
+
+def filter_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows with at least 25 Mbps."""
+    return ranking.filter_speed(destination_catalog_rows(spark, data_dir), 25.0)
+
+
+def filter_visa(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visa-free catalog rows."""
+    return ranking.filter_visa(destination_catalog_rows(spark, data_dir), True)
+
+
+def results_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship result as the six-column report, written as CSV with a header and read back."""
+    report = ranking.results_report(recommend(spark, data_dir))
+    path = store_path(spark, data_dir, "results_report")
+    report.coalesce(1).write.mode("overwrite").option("header", "true").csv(path)
+    return spark.read.option("header", "true").schema(report.schema).csv(path)
+
+
 def plan_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed parameters of every saved plan."""
     return plan_params_mod.plan_params(_t(spark, data_dir).plans)
