@@ -44,14 +44,19 @@ def first_by(df: DataFrame, keys: list[str], order_cols: list[str], value_cols:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's shared checkpoint folder and continue from the stored copy.
+    """Write ``df`` as a table in the session's shared checkpoint folder and continue from it.
 
     Used where a result is read more than once (whole-dataset statistics that
     are joined back, several summaries of one result), so the expensive
     upstream work such as page parsing runs once and the plan stays small.
-    The stored copy survives the loss of an executor.
+    One write job, no recomputation, and the stored copy survives the loss of
+    an executor.
     """
+    import uuid
+
     from roamrank.session import state_root
 
-    state_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{state_root(spark)}/_materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

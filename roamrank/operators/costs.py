@@ -45,7 +45,8 @@ def metric_match(price_rows_df: DataFrame, metric_rules: DataFrame) -> DataFrame
     The rule table is small and fixed, so it is broadcast (after a size check)
     into a nested-loop join that runs map-side; only the matches are shuffled.
     """
-    rules, _ = broadcast_if_small(metric_rules.select("metric", "keywords"), MAX_RULES)
+    bounded_rows(metric_rules.select("metric"), MAX_RULES, "metric_rules")
+    rules = F.broadcast(metric_rules.select("metric", "keywords"))
     cond = F.forall(F.col("keywords"), lambda k: F.col("label").contains(k))
     matched = price_rows_df.where(F.col("price").isNotNull()).join(rules, cond, "inner")
     best = matched.groupBy("attempt_id", "metric").agg(F.min(F.struct("row_pos", "price")).alias("m"))

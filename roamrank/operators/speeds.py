@@ -99,27 +99,39 @@ def runs_without_speeds(fetch_log: DataFrame) -> DataFrame:
     return runs.join(with_rows, "run_id", "left_anti")
 
 
-def latest_speed_page(fetch_log: DataFrame, probe: int = 8) -> DataFrame:
-    """The usable speed page with the greatest fetched_at (ties: greater attempt_id), as one row.
+def latest_speed_page_id(fetch_log: DataFrame, probe: int = 8):
+    """attempt_id of the usable speed page with the greatest fetched_at (ties: greater attempt_id), or None.
 
-    The newest ``probe`` pages are checked first (a bounded top-k), so usually
-    only a handful of pages are parsed; when none of them is usable every page
-    is checked.
+    The newest ``probe`` pages are checked first (a bounded top-k whose few
+    rows come back to the driver), so usually only a handful of pages are
+    parsed; when none of them is usable every page is checked.
     """
     candidates = good_pages(fetch_log, "speed").select("attempt_id", "fetched_at").dropDuplicates(["attempt_id"])
     newest = candidates.orderBy(F.desc("fetched_at"), F.desc("attempt_id")).limit(probe)
     bodies = good_pages(fetch_log, "speed").join(F.broadcast(newest.select("attempt_id")), "attempt_id", "left_semi")
-    usable_ids = pages.table_counts(bodies).where(F.col("n_tables") >= MIN_TABLES).select("attempt_id").distinct()
-    usable = newest.join(usable_ids, "attempt_id", "left_semi")
-    if usable.limit(1).count() == 0:
+    counted = pages.table_counts(bodies).join(newest, "attempt_id")
+    best = counted.where(F.col("n_tables") >= MIN_TABLES).orderBy(F.desc("fetched_at"), F.desc("attempt_id")).limit(1).collect()
+    if not best:
         usable = usable_speed_pages(fetch_log)
-    usable = usable.withColumn("_all", F.lit(1))
-    return latest_by(usable, ["_all"], ["fetched_at", "attempt_id"], ["attempt_id"]).select("attempt_id")
+        best = usable.orderBy(F.desc("fetched_at"), F.desc("attempt_id")).limit(1).collect()
+    return best[0]["attempt_id"] if best else None
+
+
+def latest_speed_page(fetch_log: DataFrame) -> DataFrame:
+    """The latest usable speed page as a one-row (attempt_id) DataFrame (empty when there is none)."""
+    page_id = latest_speed_page_id(fetch_log)
+    spark = fetch_log.sparkSession
+    return spark.createDataFrame([] if page_id is None else [(page_id,)], "attempt_id bigint")
 
 
 def catalog_speeds(fetch_log: DataFrame) -> DataFrame:
-    """(network, country, mbps) of the latest usable speed page."""
-    page = latest_speed_page(fetch_log)
-    return network_rows(fetch_log, page).select("network", "row_pos", "country", "mbps")
+    """(network, country, mbps) of the latest usable speed page.
+
+    The page is picked first and then read by its id, a filter the Parquet
+    scan can use to skip row groups.
+    """
+    page_id = latest_speed_page_id(fetch_log)
+    rows = fetch_log.where(F.col("attempt_id") == F.lit(page_id)) if page_id is not None else fetch_log.limit(0)
+    return network_rows(rows).select("network", "row_pos", "country", "mbps")
 
 

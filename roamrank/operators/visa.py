@@ -90,9 +90,15 @@ def home_passport_page(fetch_log: DataFrame, passport: str = HOME_PASSPORT) -> D
 
 
 def home_visa_sections(fetch_log: DataFrame, passport: str = HOME_PASSPORT) -> DataFrame:
-    """Sections of the home passport's latest page, shaped like visa_ingest rows (run_id is null)."""
-    page = home_passport_page(fetch_log, passport)
-    sections = _sections_of(fetch_log, page)
+    """Sections of the home passport's latest page, shaped like visa_ingest rows (run_id is null).
+
+    The page id (one row) is looked up first and the page is then read by id,
+    a filter the Parquet scan can use to skip row groups.
+    """
+    found = home_passport_page(fetch_log, passport).collect()
+    page_id = found[0]["attempt_id"] if found else None
+    rows = fetch_log.where(F.col("attempt_id") == F.lit(page_id)) if page_id is not None else fetch_log.limit(0)
+    sections = visa_sections(good_pages(rows, "visa"))
     return sections.select(
         F.lit(None).cast("bigint").alias("run_id"),
         F.lit(passport).alias("passport"),
