@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamrank.functions.numbers import cents_exact, price_parse
+from roamrank.functions.sql_text import WS_RE2, strip_sql
 from roamrank.operators.common import bounded_rows, broadcast_if_small
-from roamrank.operators.fetch import fetch_outcome_narrow
+from roamrank.operators.fetch import FETCH_OUTCOME_SQL, fetch_outcome_narrow
 from roamrank.sources import pages
 from roamrank.sources.tables import good_pages
 
@@ -129,3 +130,72 @@ def price_history(fetch_log: DataFrame, metric_rules: DataFrame) -> DataFrame:
     )
     per_attempt = matches.select("attempt_id", "metric", "price").unionByName(food)
     return outcome.join(per_attempt, "attempt_id", "inner").select("run_id", "city", "metric", "fetched_at", "price")
+
+
+# DuckDB statements of the same results over fetch_log and metric_rules, used as independent checks.
+# They read the cost pages with regular expressions (rows, cells, tags, the entities the pages use)
+# instead of a tree builder, so they also check the parser on the stored pages.
+
+_ENTITIES = [("&nbsp;", " "), ("&euro;", "€"), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")]
+
+
+def _cell_text_sql(expr: str) -> str:
+    ws = WS_RE2
+    out = f"regexp_replace({expr}, '{ws}*<[^>]*>{ws}*', '', 'g')"
+    for ent, ch in _ENTITIES:
+        out = f"replace({out}, '{ent}', '{ch.replace(chr(39), chr(39) * 2)}')"
+    return strip_sql(out)
+
+
+HTML_LABEL_ROWS_SQL = f"""
+WITH p AS (SELECT DISTINCT attempt_id, html FROM fetch_log WHERE kind = 'cost' AND status = 200 AND html IS NOT NULL),
+r AS (
+  SELECT attempt_id, unnest(list_transform(regexp_extract_all(html, '(?s)<tr[^>]*>(.*?)</tr>', 1),
+                                           lambda x, i: {{'i': i, 'tr': x}})) AS t
+  FROM p),
+c AS (SELECT attempt_id, t.i AS i, regexp_extract_all(t.tr, '(?s)<td[^>]*>(.*?)</td>', 1) AS tds FROM r),
+k AS (SELECT *, row_number() OVER (PARTITION BY attempt_id ORDER BY i) AS row_pos FROM c WHERE len(tds) >= 2)
+SELECT attempt_id, CAST(row_pos AS INTEGER) AS row_pos, lower({_cell_text_sql('tds[1]')}) AS label,
+  {_cell_text_sql('tds[2]')} AS value_text
+FROM k
+"""
+
+_PRICED_SQL = f"""
+WITH l AS ({HTML_LABEL_ROWS_SQL}),
+e AS (SELECT *, regexp_extract(replace(value_text, ',', ''), '[-+]?[0-9]*\\.?[0-9]+', 0) AS found FROM l)
+SELECT attempt_id, row_pos, label, value_text, CASE WHEN found <> '' THEN CAST(found AS DOUBLE) END AS price FROM e
+"""
+
+PRICE_PARSE_SQL = f"SELECT attempt_id, row_pos, value_text, price FROM ({_PRICED_SQL})"
+
+METRIC_MATCH_SQL = f"""
+WITH pr AS ({_PRICED_SQL})
+SELECT attempt_id, metric, CAST(min(row_pos) AS INTEGER) AS row_pos, arg_min(price, row_pos) AS price
+FROM pr JOIN metric_rules ON list_bool_and(list_transform(keywords, lambda k: contains(label, k)))
+WHERE price IS NOT NULL
+GROUP BY attempt_id, metric
+"""
+
+COST_TABLE_SQL = f"""
+WITH m AS ({METRIC_MATCH_SQL}),
+o AS (SELECT *, CASE WHEN ok THEN chosen_id END AS chosen_attempt_id FROM ({FETCH_OUTCOME_SQL.replace("SELECT run_id, entity AS city,", "SELECT attempt_id AS chosen_id, run_id, entity AS city,")})),
+w AS (
+  SELECT attempt_id,
+    max(price) FILTER (WHERE metric = 'rent') AS rent, max(price) FILTER (WHERE metric = 'utilities') AS utilities,
+    max(price) FILTER (WHERE metric = 'internet') AS internet, max(price) FILTER (WHERE metric = 'transport') AS transport,
+    max(price) FILTER (WHERE metric = 'milk') AS milk, max(price) FILTER (WHERE metric = 'bread') AS bread,
+    max(price) FILTER (WHERE metric = 'rice') AS rice, max(price) FILTER (WHERE metric = 'eggs') AS eggs,
+    max(price) FILTER (WHERE metric = 'chicken') AS chicken, max(price) FILTER (WHERE metric = 'apples') AS apples
+  FROM m GROUP BY attempt_id),
+f AS (
+  SELECT *, (milk IS NOT NULL)::INT + (bread IS NOT NULL)::INT + (rice IS NOT NULL)::INT + (eggs IS NOT NULL)::INT
+            + (chicken IS NOT NULL)::INT + (apples IS NOT NULL)::INT AS used,
+    0.0 + coalesce(milk * 8.0, 0.0) + coalesce(bread * 8.0, 0.0) + coalesce(rice * 3.0, 0.0) + coalesce(eggs * 2.0, 0.0)
+        + coalesce(chicken * 3.0, 0.0) + coalesce(apples * 4.0, 0.0) AS subtotal
+  FROM w)
+SELECT o.run_id, o.city, f.rent AS rent_1br_city_center_usd, f.utilities AS utilities_basic_usd,
+  f.internet AS internet_60mbps_usd, f.transport AS transport_monthly_pass_usd,
+  CASE WHEN f.used >= 3 THEN CAST(printf('%.2f', f.subtotal * (6.0 / f.used)) AS DOUBLE) END AS food_estimate_usd,
+  o.source, o.src_order
+FROM o LEFT JOIN f ON o.ok AND f.attempt_id = o.chosen_attempt_id
+"""

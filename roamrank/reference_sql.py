@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from roamrank.functions.labels import REGION_CANONICAL_SQL
 from roamrank.operators.approx import TOP_SEARCHES_SQL
+from roamrank.operators.costs import COST_TABLE_SQL, HTML_LABEL_ROWS_SQL, METRIC_MATCH_SQL, PRICE_PARSE_SQL
 from roamrank.operators.fetch import (
     FETCH_HEALTH_SQL,
     FETCH_LOG_VALIDATE_SQL,
@@ -31,6 +32,10 @@ from roamrank.sources.snapshots import (
 from roamrank.streaming.counters import FETCH_HEALTH_HOURLY_SQL, SEARCH_COUNTS_SQL
 
 BY_QUERY: dict[str, str] = {
+    "html_label_rows": HTML_LABEL_ROWS_SQL,
+    "price_parse": PRICE_PARSE_SQL,
+    "metric_match": METRIC_MATCH_SQL,
+    "cost_table": COST_TABLE_SQL,
     "fetch_outcome": FETCH_OUTCOME_SQL,
     "fetch_health": FETCH_HEALTH_SQL,
     "fetch_log_validate": FETCH_LOG_VALIDATE_SQL,
