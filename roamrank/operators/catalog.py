@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roamrank.functions.sql_text import strip_sql
 from roamrank.operators import costs, enrich, scoring, speeds, visa
 from roamrank.operators.common import latest_by, materialize
 from roamrank.operators.fetch import fetch_outcome_narrow
@@ -108,3 +109,76 @@ def destination_catalog(
     free_set = visa.visa_free_set(home).select("country")
     speed_rows = speeds.catalog_speeds(fetch_log)
     return merge_and_score(cost_rows, free_set, speed_rows, places, countries, [], weights)
+
+
+# DuckDB statement of the catalog over the input tables, used as an independent check.  It reuses
+# the regex readings of the pages and restates every merge and scoring rule in SQL.
+
+def _d(x) -> str:
+    return f"CAST({x} AS DOUBLE)"
+
+
+def _canon_sql(s: str) -> str:
+    from roamrank.functions.labels import REGION_RULES
+
+    t = f"lower({s})"
+    whens = " ".join(f"WHEN contains({t}, '{needle}') THEN '{name}'" for needle, name in REGION_RULES)
+    return f"CASE {whens} WHEN {s} = '' THEN 'Other' ELSE {s} END"
+
+
+DESTINATION_CATALOG_SQL = f"""
+WITH o AS ({costs.OUTCOME_WITH_ID_SQL}),
+latest AS (
+  SELECT * FROM o QUALIFY row_number() OVER (PARTITION BY city ORDER BY ok DESC, fetched_at DESC, src_order DESC) = 1),
+prices AS ({costs.WIDE_PRICES_SQL}),
+cost_rows AS (
+  SELECT l.src_order, l.city, p.rent_1br_city_center_usd, p.utilities_basic_usd, p.internet_60mbps_usd,
+    p.transport_monthly_pass_usd, p.food_estimate_usd, l.source
+  FROM latest l LEFT JOIN prices p ON l.ok AND p.attempt_id = l.chosen_attempt_id),
+n AS (
+  SELECT count(rent_1br_city_center_usd) AS n1, count(utilities_basic_usd) AS n2, count(internet_60mbps_usd) AS n3,
+    count(transport_monthly_pass_usd) AS n4, count(food_estimate_usd) AS n5 FROM cost_rows),
+costed AS (
+  SELECT c.*,
+    CASE WHEN n1 = 0 THEN {_d(0)} ELSE rent_1br_city_center_usd END + CASE WHEN n2 = 0 THEN {_d(0)} ELSE utilities_basic_usd END
+    + CASE WHEN n3 = 0 THEN {_d(0)} ELSE internet_60mbps_usd END + CASE WHEN n4 = 0 THEN {_d(0)} ELSE transport_monthly_pass_usd END
+    + CASE WHEN n5 = 0 THEN {_d(0)} ELSE food_estimate_usd END AS monthly_cost
+  FROM cost_rows c, n),
+pc AS (SELECT city, arg_min(country, place_id) AS country FROM places GROUP BY city),
+usable AS (
+  SELECT attempt_id, fetched_at FROM (SELECT DISTINCT attempt_id, fetched_at, html FROM fetch_log
+    WHERE kind = 'speed' AND status = 200 AND html IS NOT NULL)
+  WHERE len(regexp_extract_all(html, '(?s)<table[^>]*>(.*?)</table>', 1)) >= 5),
+speed_page AS (SELECT attempt_id FROM usable ORDER BY fetched_at DESC, attempt_id DESC LIMIT 1),
+sp AS (SELECT network, country, mbps FROM ({speeds.SPEED_CLEAN_SQL}) WHERE attempt_id IN (SELECT attempt_id FROM speed_page)),
+home_page AS (
+  SELECT attempt_id FROM fetch_log WHERE kind = 'visa' AND status = 200 AND entity = 'United States'
+  ORDER BY fetched_at DESC, attempt_id DESC LIMIT 1),
+vf AS (
+  SELECT DISTINCT unnest(countries) AS country FROM ({visa.VISA_SECTIONS_SQL})
+  WHERE attempt_id IN (SELECT attempt_id FROM home_page) AND contains(lower(category), 'visa-free')),
+merged AS (
+  SELECT c.*, pc.country,
+    CASE WHEN {strip_sql('pc.country')} IN ('United States', 'United States of America', 'USA', 'US') THEN true
+         ELSE vf.country IS NOT NULL END AS visa_free,
+    m.mbps AS mobile_mbps, f.mbps AS fixed_mbps
+  FROM costed c LEFT JOIN pc ON pc.city = c.city
+  LEFT JOIN vf ON vf.country = pc.country
+  LEFT JOIN (SELECT country, mbps FROM sp WHERE network = 'mobile') m ON m.country = pc.country
+  LEFT JOIN (SELECT country, mbps FROM sp WHERE network = 'fixed') f ON f.country = pc.country),
+avg AS (SELECT *, coalesce((mobile_mbps + fixed_mbps) / {_d(2)}, mobile_mbps, fixed_mbps) AS avg_internet_mbps FROM merged),
+st AS (SELECT min(monthly_cost) AS lo, max(monthly_cost) AS hi, max(avg_internet_mbps) AS top FROM avg),
+scored AS (
+  SELECT a.*, CAST(CASE WHEN visa_free THEN 100 ELSE 50 END AS INTEGER) AS visa_score,
+    (hi - monthly_cost) / CASE WHEN hi = lo THEN {_d(1)} ELSE hi - lo END * {_d(100)} AS cost_score,
+    avg_internet_mbps / CASE WHEN top = 0 THEN {_d(1)} ELSE top END * {_d(100)} AS speed_score
+  FROM avg a, st),
+cr AS (SELECT country, arg_min(region, country_id) AS region_raw FROM countries GROUP BY country)
+SELECT s.src_order, s.city, s.rent_1br_city_center_usd, s.utilities_basic_usd, s.internet_60mbps_usd,
+  s.transport_monthly_pass_usd, s.food_estimate_usd, s.source, s.monthly_cost, s.country, s.visa_free,
+  s.mobile_mbps, s.fixed_mbps, s.avg_internet_mbps,
+  {_canon_sql("coalesce(nullif(" + strip_sql("cr.region_raw") + ", ''), 'Other')")} AS region,
+  s.visa_score, s.cost_score, s.speed_score,
+  s.visa_score * {_d(0.25)} + s.cost_score * {_d(0.4)} + s.speed_score * {_d(0.35)} AS nomad_score
+FROM scored s LEFT JOIN cr ON cr.country = s.country
+"""

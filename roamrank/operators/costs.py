@@ -176,9 +176,10 @@ WHERE price IS NOT NULL
 GROUP BY attempt_id, metric
 """
 
-COST_TABLE_SQL = f"""
+# Wide prices per good cost page (four monthly prices and the food estimate), and the
+# cost outcome with the chosen attempt's id.
+WIDE_PRICES_SQL = f"""
 WITH m AS ({METRIC_MATCH_SQL}),
-o AS (SELECT *, CASE WHEN ok THEN chosen_id END AS chosen_attempt_id FROM ({FETCH_OUTCOME_SQL.replace("SELECT run_id, entity AS city,", "SELECT attempt_id AS chosen_id, run_id, entity AS city,")})),
 w AS (
   SELECT attempt_id,
     max(price) FILTER (WHERE metric = 'rent') AS rent, max(price) FILTER (WHERE metric = 'utilities') AS utilities,
@@ -190,12 +191,25 @@ w AS (
 f AS (
   SELECT *, (milk IS NOT NULL)::INT + (bread IS NOT NULL)::INT + (rice IS NOT NULL)::INT + (eggs IS NOT NULL)::INT
             + (chicken IS NOT NULL)::INT + (apples IS NOT NULL)::INT AS used,
-    0.0 + coalesce(milk * 8.0, 0.0) + coalesce(bread * 8.0, 0.0) + coalesce(rice * 3.0, 0.0) + coalesce(eggs * 2.0, 0.0)
-        + coalesce(chicken * 3.0, 0.0) + coalesce(apples * 4.0, 0.0) AS subtotal
+    CAST(0 AS DOUBLE) + coalesce(milk * CAST(8 AS DOUBLE), 0) + coalesce(bread * CAST(8 AS DOUBLE), 0)
+        + coalesce(rice * CAST(3 AS DOUBLE), 0) + coalesce(eggs * CAST(2 AS DOUBLE), 0)
+        + coalesce(chicken * CAST(3 AS DOUBLE), 0) + coalesce(apples * CAST(4 AS DOUBLE), 0) AS subtotal
   FROM w)
-SELECT o.run_id, o.city, f.rent AS rent_1br_city_center_usd, f.utilities AS utilities_basic_usd,
-  f.internet AS internet_60mbps_usd, f.transport AS transport_monthly_pass_usd,
-  CASE WHEN f.used >= 3 THEN CAST(printf('%.2f', f.subtotal * (6.0 / f.used)) AS DOUBLE) END AS food_estimate_usd,
-  o.source, o.src_order
+SELECT attempt_id, rent AS rent_1br_city_center_usd, utilities AS utilities_basic_usd, internet AS internet_60mbps_usd,
+  transport AS transport_monthly_pass_usd,
+  CASE WHEN used >= 3 THEN CAST(printf('%.2f', subtotal * (CAST(6 AS DOUBLE) / used)) AS DOUBLE) END AS food_estimate_usd
+FROM f
+"""
+
+OUTCOME_WITH_ID_SQL = (
+    "SELECT *, CASE WHEN ok THEN chosen_id END AS chosen_attempt_id FROM ("
+    + FETCH_OUTCOME_SQL.replace("SELECT run_id, entity AS city,", "SELECT attempt_id AS chosen_id, run_id, entity AS city,")
+    + ")"
+)
+
+COST_TABLE_SQL = f"""
+WITH o AS ({OUTCOME_WITH_ID_SQL}), f AS ({WIDE_PRICES_SQL})
+SELECT o.run_id, o.city, f.rent_1br_city_center_usd, f.utilities_basic_usd, f.internet_60mbps_usd,
+  f.transport_monthly_pass_usd, f.food_estimate_usd, o.source, o.src_order
 FROM o LEFT JOIN f ON o.ok AND f.attempt_id = o.chosen_attempt_id
 """

@@ -154,3 +154,23 @@ REPORT_COLUMNS = [
 def results_report(results: DataFrame) -> DataFrame:
     """The six report columns of a ranked result, in rank order."""
     return results.orderBy("rank").select(*[F.col(c).alias(name) for c, name in REPORT_COLUMNS])
+
+
+def _round2_sql(c: str) -> str:
+    return f"round_even({c} * CAST(100 AS DOUBLE), 0) / CAST(100 AS DOUBLE)"
+
+
+def recommend_sql(catalog_sql: str, max_budget: float = 2000.0, min_speed: float = 25.0, visa_free_only: bool = True,
+                  top_n: int = DEFAULT_TOP_N) -> str:
+    """DuckDB statement of the flagship over a catalog statement (any region), used as an independent check."""
+    speed = f"AND avg_internet_mbps >= CAST({float(min_speed)} AS DOUBLE)" if min_speed and min_speed > 0 else ""
+    visa = "AND visa_free" if visa_free_only else ""
+    cols = ", ".join(_round2_sql(c) + f" AS {c}" if c in ROUNDED else c for c in RESULT_COLUMNS)
+    return f"""
+WITH c AS ({catalog_sql}),
+k AS (
+  SELECT * FROM c WHERE monthly_cost <= CAST({float(max_budget)} AS DOUBLE) {speed} {visa}
+  ORDER BY nomad_score DESC NULLS LAST, src_order ASC LIMIT {int(top_n)})
+SELECT CAST(row_number() OVER (ORDER BY nomad_score DESC NULLS LAST, src_order ASC) AS INTEGER) AS rank, {cols}
+FROM k
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamrank.functions.numbers import strict_double
+from roamrank.functions.sql_text import WS_RE2
 from roamrank.operators.common import latest_by
 from roamrank.sources import pages
 from roamrank.sources.tables import good_pages
@@ -135,3 +136,43 @@ def catalog_speeds(fetch_log: DataFrame) -> DataFrame:
     return network_rows(rows).select("network", "row_pos", "country", "mbps")
 
 
+
+
+# DuckDB statement of the same rows over fetch_log, used as an independent check.  It reads the
+# speed tables with regular expressions (tables, header cells, body rows, cells) instead of a tree.
+
+def _collapse_sql(expr: str) -> str:
+    text = f"replace(replace(regexp_replace({expr}, '<[^>]*>', '', 'g'), '&nbsp;', ' '), '&amp;', '&')"
+    return f"trim(regexp_replace({text}, '{WS_RE2}+', ' ', 'g'))"
+
+
+SPEED_CLEAN_SQL = f"""
+WITH p AS (SELECT DISTINCT attempt_id, html FROM fetch_log WHERE kind = 'speed' AND status = 200 AND html IS NOT NULL),
+t AS (SELECT attempt_id, regexp_extract_all(html, '(?s)<table[^>]*>(.*?)</table>', 1) AS tables FROM p),
+x AS (
+  SELECT attempt_id, 'mobile' AS network, tables[3] AS tb FROM t WHERE len(tables) >= 5
+  UNION ALL SELECT attempt_id, 'fixed', tables[5] FROM t WHERE len(tables) >= 5),
+h AS (
+  SELECT *, list_transform(regexp_extract_all(tb, '(?s)<th[^>]*>(.*?)</th>', 1), lambda c: {_collapse_sql('c')}) AS hdr0
+  FROM x),
+h2 AS (
+  SELECT *, list_transform(hdr0, lambda c, i: CASE WHEN list_position(hdr0, c) < i THEN c || '.1' ELSE c END) AS hdr FROM h),
+r AS (
+  SELECT attempt_id, network, hdr,
+    unnest(list_transform(list_filter(regexp_extract_all(tb, '(?s)<tr[^>]*>(.*?)</tr>', 1), lambda r: contains(r, '<td')),
+                          lambda x, i: {{'i': i, 'tr': x}})) AS row
+  FROM h2),
+c AS (
+  SELECT attempt_id, network, row.i AS row_pos, hdr,
+    list_transform(regexp_extract_all(row.tr, '(?s)<td[^>]*>(.*?)</td>', 1), lambda c: {_collapse_sql('c')}) AS cells
+  FROM r),
+v AS (
+  SELECT attempt_id, network, row_pos, cells[list_position(hdr, 'Country')] AS country,
+    cells[list_position(hdr, 'Mbps')] AS mbps_text, cells[list_position(hdr, '#.1')] AS rank_change
+  FROM c)
+SELECT attempt_id, network, CAST(row_pos AS INTEGER) AS row_pos, country,
+  CAST(mbps_text AS DOUBLE) AS mbps, rank_change
+FROM v
+WHERE coalesce(country, '') <> '' AND coalesce(rank_change, '') <> ''
+  AND regexp_full_match(coalesce(mbps_text, ''), '[-+]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][-+]?[0-9]+)?')
+"""

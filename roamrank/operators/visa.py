@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamrank.functions.labels import visa_flag_columns, visa_note
+from roamrank.functions.sql_text import strip_sql
 from roamrank.operators.common import broadcast_if_small, latest_by
 from roamrank.sources import pages
 from roamrank.sources.tables import good_pages
@@ -118,3 +119,26 @@ def visa_access_by_passport(fetch_log: DataFrame) -> DataFrame:
     )
     best = exploded.groupBy("passport", "country").agg(F.min(F.struct("section_pos", "category")).alias("s"))
     return best.select("passport", "country", F.col("s.category").alias("category"), visa_note(F.col("s.category")).alias("note"))
+
+
+# DuckDB statement of the same sections over fetch_log, used as an independent check.  Each
+# pb-4 heading takes the first countriesList block that follows it in the page text.
+
+VISA_SECTIONS_SQL = f"""
+WITH p AS (SELECT DISTINCT attempt_id, html FROM fetch_log WHERE kind = 'visa' AND status = 200 AND html IS NOT NULL),
+s AS (SELECT attempt_id, string_split_regex(html, '<h2 class="pb-4">') AS parts FROM p),
+k AS (
+  SELECT attempt_id, parts, unnest(range(2, len(parts) + 1)) AS n FROM s WHERE len(parts) >= 2),
+h AS (
+  SELECT attempt_id, n, {strip_sql("regexp_replace(regexp_extract(parts[n], '(?s)^(.*?)</h2>', 1), '<[^>]*>', '', 'g')")} AS category,
+    regexp_extract(array_to_string(parts[n:], ''), '(?s)<div class="countriesList">(.*?)</div>', 1) AS box,
+    regexp_matches(array_to_string(parts[n:], ''), '<div class="countriesList">') AS has_box
+  FROM k),
+kept AS (SELECT *, row_number() OVER (PARTITION BY attempt_id ORDER BY n) AS pos FROM h WHERE has_box),
+lists AS (
+  SELECT attempt_id, category, pos,
+    list_transform(regexp_extract_all(box, '(?s)<span class="country-name">(.*?)</span>', 1), lambda c: {strip_sql('c')}) AS countries
+  FROM kept)
+SELECT attempt_id, category, CAST(min(pos) AS INTEGER) AS section_pos, arg_max(countries, pos) AS countries
+FROM lists GROUP BY attempt_id, category
+"""

@@ -1,16 +1,19 @@
 """DuckDB SQL that states the result of some jobs directly over the input tables.
 
 Each statement lives beside the code of its job; this module only names
-them.  The tests run every statement over the same Parquet tables
+them.  Page-reading jobs are stated with regular expressions over the stored
+pages, an independent reading of the same HTML.  The tests run every statement over the same Parquet tables
 (registered as views under their table names) and compare it with the Spark
-job.  Jobs whose result SQL cannot state (HTML parsing, sketches, streams
-with state) are checked against hand-built inputs instead.
+job.  Jobs whose result SQL cannot state (sketches, stateful streams,
+stored versions) are checked against hand-built inputs instead.
 """
 
 from __future__ import annotations
 
 from roamrank.functions.labels import REGION_CANONICAL_SQL
 from roamrank.operators.approx import TOP_SEARCHES_SQL
+from roamrank.operators.catalog import DESTINATION_CATALOG_SQL
+from roamrank.operators.ranking import recommend_sql
 from roamrank.operators.costs import COST_TABLE_SQL, HTML_LABEL_ROWS_SQL, METRIC_MATCH_SQL, PRICE_PARSE_SQL
 from roamrank.operators.fetch import (
     FETCH_HEALTH_SQL,
@@ -19,6 +22,8 @@ from roamrank.operators.fetch import (
     FETCH_RELIABILITY_SQL,
     SOURCE_URLS_SQL,
 )
+from roamrank.operators.speeds import SPEED_CLEAN_SQL
+from roamrank.operators.visa import VISA_SECTIONS_SQL
 from roamrank.plans.lookup import PLAN_LOOKUP_SQL, PLAN_SEARCH_SQL
 from roamrank.plans.params import BUDGET_PARSE_SQL, PLAN_PARAMS_SQL, PLAN_VALIDITY_SQL
 from roamrank.plans.store import PLAN_CREATE_SQL, PLAN_DELETE_SQL, PLAN_RENAME_SQL, PLAN_UPSERT_SQL
@@ -32,10 +37,14 @@ from roamrank.sources.snapshots import (
 from roamrank.streaming.counters import FETCH_HEALTH_HOURLY_SQL, SEARCH_COUNTS_SQL
 
 BY_QUERY: dict[str, str] = {
+    "destination_catalog": DESTINATION_CATALOG_SQL,
+    "recommend": recommend_sql(DESTINATION_CATALOG_SQL),
     "html_label_rows": HTML_LABEL_ROWS_SQL,
     "price_parse": PRICE_PARSE_SQL,
     "metric_match": METRIC_MATCH_SQL,
     "cost_table": COST_TABLE_SQL,
+    "speed_clean": SPEED_CLEAN_SQL,
+    "visa_sections": VISA_SECTIONS_SQL,
     "fetch_outcome": FETCH_OUTCOME_SQL,
     "fetch_health": FETCH_HEALTH_SQL,
     "fetch_log_validate": FETCH_LOG_VALIDATE_SQL,

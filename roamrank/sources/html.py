@@ -244,12 +244,15 @@ def visa_sections(html: str | None) -> list[tuple[str, int, list[str]]]:
 
     Each h2 with class pb-4 takes the first later sibling div of class
     countriesList, else the first later sibling of its parent with that class;
-    headings with neither are skipped.  A repeated category keeps its first
-    position and its last list.
+    headings with neither are skipped.  Positions count the kept headings,
+    repeats included; a repeated category keeps its first position and its
+    last list.
     """
     root = parse(html)
     order: list[str] = []
+    first_pos: dict[str, int] = {}
     lists: dict[str, list[str]] = {}
+    kept = 0
     for h2 in root.iter("h2"):
         if "pb-4" not in h2.classes():
             continue
@@ -258,12 +261,14 @@ def visa_sections(html: str | None) -> list[tuple[str, int, list[str]]]:
             box = _next_sibling_list(h2.parent)
         if box is None:
             continue
+        kept += 1
         title = h2.stripped_text()
         countries = [s.text().strip() for s in box.iter("span") if "country-name" in s.classes()]
         if title not in lists:
             order.append(title)
+            first_pos[title] = kept
         lists[title] = countries
-    return [(title, i, lists[title]) for i, title in enumerate(order, start=1)]
+    return [(title, first_pos[title], lists[title]) for title in order]
 
 
 def _next_sibling_list(node: Element) -> Element | None:

@@ -122,6 +122,8 @@ def test_visa_sections_rules():
         ("Orphan heading", 3, ["D"]),
         ("eTA required", 4, ["D"]),
     ]
+    repeated = visa_page([("A", ["x"]), ("A", ["y"]), ("B", ["z"])])
+    assert H.visa_sections(repeated) == [("A", 1, ["y"]), ("B", 3, ["z"])]
 
 
 def test_visa_ingest_and_free_set(spark):
