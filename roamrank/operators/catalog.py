@@ -182,3 +182,77 @@ SELECT s.src_order, s.city, s.rent_1br_city_center_usd, s.utilities_basic_usd, s
   s.visa_score * {_d(0.25)} + s.cost_score * {_d(0.4)} + s.speed_score * {_d(0.35)} AS nomad_score
 FROM scored s LEFT JOIN cr ON cr.country = s.country
 """
+
+
+_COMBINED_CTES = f"""
+cost_rows AS ({costs.COST_TABLE_SQL}),
+n AS (
+  SELECT run_id, count(rent_1br_city_center_usd) AS n1, count(utilities_basic_usd) AS n2, count(internet_60mbps_usd) AS n3,
+    count(transport_monthly_pass_usd) AS n4, count(food_estimate_usd) AS n5 FROM cost_rows GROUP BY run_id),
+costed AS (
+  SELECT c.*,
+    CASE WHEN n1 = 0 THEN {_d(0)} ELSE rent_1br_city_center_usd END + CASE WHEN n2 = 0 THEN {_d(0)} ELSE utilities_basic_usd END
+    + CASE WHEN n3 = 0 THEN {_d(0)} ELSE internet_60mbps_usd END + CASE WHEN n4 = 0 THEN {_d(0)} ELSE transport_monthly_pass_usd END
+    + CASE WHEN n5 = 0 THEN {_d(0)} ELSE food_estimate_usd END AS monthly_cost
+  FROM cost_rows c JOIN n USING (run_id)),
+pc AS (SELECT city, arg_min(country, place_id) AS country FROM places GROUP BY city),
+speed_page AS (SELECT run_id, min(attempt_id) AS attempt_id FROM fetch_log WHERE kind = 'speed' AND status = 200 GROUP BY run_id),
+sp AS (SELECT p.run_id, s.network, s.country, s.mbps FROM ({speeds.SPEED_CLEAN_SQL}) s JOIN speed_page p USING (attempt_id)),
+visa_page AS (SELECT run_id, min(attempt_id) AS attempt_id FROM fetch_log WHERE kind = 'visa' AND status = 200 GROUP BY run_id),
+vf AS (
+  SELECT DISTINCT p.run_id, unnest(v.countries) AS country FROM ({visa.VISA_SECTIONS_SQL}) v JOIN visa_page p USING (attempt_id)
+  WHERE contains(lower(v.category), 'visa-free')),
+merged AS (
+  SELECT c.*, pc.country,
+    CASE WHEN {strip_sql('pc.country')} IN ('United States', 'United States of America', 'USA', 'US') THEN true
+         ELSE vf.country IS NOT NULL END AS visa_free,
+    m.mbps AS mobile_mbps, f.mbps AS fixed_mbps
+  FROM costed c LEFT JOIN pc ON pc.city = c.city
+  LEFT JOIN vf ON vf.run_id = c.run_id AND vf.country = pc.country
+  LEFT JOIN (SELECT run_id, country, mbps FROM sp WHERE network = 'mobile') m ON m.run_id = c.run_id AND m.country = pc.country
+  LEFT JOIN (SELECT run_id, country, mbps FROM sp WHERE network = 'fixed') f ON f.run_id = c.run_id AND f.country = pc.country),
+avg AS (SELECT *, coalesce((mobile_mbps + fixed_mbps) / {_d(2)}, mobile_mbps, fixed_mbps) AS avg_internet_mbps FROM merged),
+st AS (SELECT run_id, min(monthly_cost) AS lo, max(monthly_cost) AS hi, max(avg_internet_mbps) AS top FROM avg GROUP BY run_id),
+scored AS (
+  SELECT a.*, CAST(CASE WHEN visa_free THEN 100 ELSE 50 END AS INTEGER) AS visa_score,
+    (hi - monthly_cost) / CASE WHEN hi = lo THEN {_d(1)} ELSE hi - lo END * {_d(100)} AS cost_score,
+    avg_internet_mbps / CASE WHEN top = 0 THEN {_d(1)} ELSE top END * {_d(100)} AS speed_score
+  FROM avg a JOIN st USING (run_id)),
+cr AS (SELECT country, arg_min(region, country_id) AS region_raw FROM countries GROUP BY country),
+dates AS (SELECT run_id, CAST(min(fetched_at) AS DATE) AS snapshot_date FROM fetch_log GROUP BY run_id)
+"""
+
+COMBINED_SCORED_SQL = f"""
+WITH {_COMBINED_CTES}
+SELECT s.run_id, d.snapshot_date, s.src_order, s.city, s.rent_1br_city_center_usd, s.utilities_basic_usd,
+  s.internet_60mbps_usd, s.transport_monthly_pass_usd, s.food_estimate_usd, s.source, s.monthly_cost, s.country,
+  s.visa_free, s.mobile_mbps, s.fixed_mbps, s.avg_internet_mbps,
+  {_canon_sql("coalesce(nullif(" + strip_sql("cr.region_raw") + ", ''), 'Other')")} AS region,
+  s.visa_score, s.cost_score, s.speed_score,
+  s.visa_score * {_d(0.25)} + s.cost_score * {_d(0.4)} + s.speed_score * {_d(0.35)} AS nomad_score
+FROM scored s LEFT JOIN cr ON cr.country = s.country LEFT JOIN dates d ON d.run_id = s.run_id
+"""
+
+
+
+# The merge steps of one run, each stated from the same pieces.
+MONTHLY_COST_SQL = f"WITH {_COMBINED_CTES} SELECT run_id, city, monthly_cost FROM costed"
+JOIN_CITY_COUNTRY_SQL = f"WITH {_COMBINED_CTES} SELECT c.run_id, c.city, pc.country FROM costed c LEFT JOIN pc ON pc.city = c.city"
+JOIN_VISA_FREE_SQL = f"""WITH {_COMBINED_CTES}
+SELECT c.run_id, c.city, pc.country, vf.country IS NOT NULL AS visa_free
+FROM costed c LEFT JOIN pc ON pc.city = c.city LEFT JOIN vf ON vf.run_id = c.run_id AND vf.country = pc.country"""
+HOME_VISA_OVERRIDE_SQL = f"""WITH {_COMBINED_CTES}
+SELECT c.run_id, c.city, pc.country,
+  CASE WHEN {strip_sql('pc.country')} IN ('United States', 'United States of America', 'USA', 'US') THEN true
+       ELSE vf.country IS NOT NULL END AS visa_free
+FROM costed c LEFT JOIN pc ON pc.city = c.city LEFT JOIN vf ON vf.run_id = c.run_id AND vf.country = pc.country"""
+JOIN_SPEEDS_SQL = f"WITH {_COMBINED_CTES} SELECT run_id, city, country, mobile_mbps, fixed_mbps FROM merged"
+REGION_FILL_SQL = f"""WITH {_COMBINED_CTES}
+SELECT c.run_id, c.city, pc.country, {_canon_sql("coalesce(nullif(" + strip_sql("cr.region_raw") + ", ''), 'Other')")} AS region
+FROM costed c LEFT JOIN pc ON pc.city = c.city LEFT JOIN cr ON cr.country = pc.country"""
+DESTINATION_SCORES_SQL = (
+    f"SELECT run_id, city, avg_internet_mbps, visa_score, cost_score, speed_score, nomad_score FROM ({COMBINED_SCORED_SQL})"
+)
+SPEED_INGEST_SQL = f"WITH {_COMBINED_CTES} SELECT p.run_id, s.network, s.row_pos, s.country, s.mbps, s.rank_change " \
+    f"FROM ({speeds.SPEED_CLEAN_SQL}) s JOIN speed_page p USING (attempt_id)"
+VISA_FREE_SET_SQL = f"WITH {_COMBINED_CTES} SELECT run_id, country FROM vf"

@@ -174,3 +174,23 @@ k AS (
 SELECT CAST(row_number() OVER (ORDER BY nomad_score DESC NULLS LAST, src_order ASC) AS INTEGER) AS rank, {cols}
 FROM k
 """
+
+
+def recommend_for_plans_sql(catalog_sql: str, params_sql: str, top_n: int = DEFAULT_TOP_N) -> str:
+    """DuckDB statement of every valid plan's top N over a catalog statement, used as an independent check."""
+    cols = ", ".join(_round2_sql(f"c.{c}") + f" AS {c}" if c in ROUNDED else f"c.{c}" for c in RESULT_COLUMNS)
+    return f"""
+WITH c AS ({catalog_sql}),
+p AS (
+  SELECT plan_pos, budget, min_speed, visa_free_only,
+    CASE WHEN coalesce(region, '') = '' OR lower(region) = 'global' THEN NULL ELSE lower(region) END AS region
+  FROM ({params_sql}) WHERE valid),
+j AS (
+  SELECT p.plan_pos, c.*,
+    row_number() OVER (PARTITION BY p.plan_pos ORDER BY c.nomad_score DESC NULLS LAST, c.src_order ASC) AS rn
+  FROM p JOIN c ON c.monthly_cost <= p.budget
+    AND (p.region IS NULL OR lower(c.region) = p.region)
+    AND (p.min_speed <= 0 OR c.avg_internet_mbps >= p.min_speed)
+    AND (NOT p.visa_free_only OR c.visa_free))
+SELECT c.plan_pos, CAST(c.rn AS INTEGER) AS rank, {cols} FROM j c WHERE c.rn <= {int(top_n)}
+"""

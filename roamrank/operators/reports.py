@@ -127,3 +127,47 @@ def country_speeds(scored: DataFrame) -> DataFrame:
     )
 
 
+
+
+# DuckDB statements over a per-plan result statement, used as independent checks.
+
+def _mean_sql(c: str) -> str:
+    return f"CAST(sum(CAST({c} AS DECIMAL(38,10))) AS DOUBLE) / count({c})"
+
+
+def country_speeds_sql(catalog_sql: str) -> str:
+    return (f"SELECT country, {_mean_sql('mobile_mbps')} AS mobile_mbps, {_mean_sql('fixed_mbps')} AS fixed_mbps "
+            f"FROM ({catalog_sql}) WHERE country IS NOT NULL GROUP BY country")
+
+
+def best_destination_sql(results_sql: str) -> str:
+    return f"SELECT plan_pos, city, country, nomad_score FROM ({results_sql}) WHERE rank = 1"
+
+
+def _top_sql(results_sql: str, value: str, out: str, descending: bool) -> str:
+    order = f"{out} DESC" if descending else f"{out} ASC"
+    return f"""
+WITH m AS (
+  SELECT plan_pos, country, {_mean_sql(value)} AS {out} FROM ({results_sql})
+  WHERE country IS NOT NULL AND {value} IS NOT NULL GROUP BY plan_pos, country)
+SELECT plan_pos, CAST(row_number() OVER (PARTITION BY plan_pos ORDER BY {order}, country) AS INTEGER) AS pos, country, {out}
+FROM m QUALIFY pos <= 5
+"""
+
+
+def cheapest_countries_sql(results_sql: str) -> str:
+    return _top_sql(results_sql, "monthly_cost", "mean_monthly_cost", False)
+
+
+def fastest_countries_sql(results_sql: str) -> str:
+    return _top_sql(results_sql, "avg_internet_mbps", "mean_mbps", True)
+
+
+def visa_share_sql(results_sql: str) -> str:
+    return f"""
+WITH a AS (SELECT plan_pos, count(*) FILTER (WHERE visa_free) AS f, count(*) AS n FROM ({results_sql}) GROUP BY plan_pos)
+SELECT plan_pos, f AS visa_free_count, n - f AS visa_count,
+  CAST(round_even(CAST(100 AS DOUBLE) * f / n, 0) AS INTEGER) AS visa_free_pct,
+  CAST(round_even(CAST(100 AS DOUBLE) * (n - f) / n, 0) AS INTEGER) AS visa_pct
+FROM a
+"""

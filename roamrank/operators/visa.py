@@ -142,3 +142,59 @@ lists AS (
 SELECT attempt_id, category, CAST(min(pos) AS INTEGER) AS section_pos, arg_max(countries, pos) AS countries
 FROM lists GROUP BY attempt_id, category
 """
+
+
+def _note_sql(c: str) -> str:
+    from roamrank.functions.labels import VISA_NOTE_RULES
+
+    t = f"lower({c})"
+    whens = " ".join(
+        "WHEN " + " OR ".join(f"contains({t}, '{n}')" for n in needles) + f" THEN '{label}'" for needles, label in VISA_NOTE_RULES
+    )
+    return f"CASE {whens} ELSE '-' END"
+
+
+_RUN_VISA_PAGE = "SELECT run_id, arg_min(entity, attempt_id) AS passport, min(attempt_id) AS attempt_id FROM fetch_log " \
+    "WHERE kind = 'visa' AND status = 200 GROUP BY run_id"
+
+VISA_INGEST_SQL = f"""
+SELECT p.run_id, p.passport, v.category, v.section_pos, v.countries, contains(lower(v.category), 'visa-free') AS visa_free_section
+FROM ({VISA_SECTIONS_SQL}) v JOIN ({_RUN_VISA_PAGE}) p USING (attempt_id)
+"""
+
+VISA_FLAGS_SQL = f"""
+WITH i AS ({VISA_INGEST_SQL}),
+e AS (SELECT run_id, category, unnest(list_transform(countries, lambda c, k: {{'pos': k, 'country': c}})) AS x FROM i)
+SELECT run_id, category, CAST(x.pos AS INTEGER) AS pos, x.country,
+  contains(lower(category), 'visa-free') AS visa_free, contains(lower(category), 'visa on arrival') AS visa_on_arrival,
+  contains(lower(category), 'eta') OR contains(lower(category), 'electronic') AS eta_required,
+  contains(lower(category), 'e-visa') AS evisa_required, contains(lower(category), 'requiring visas') AS visa_required
+FROM e
+"""
+
+VISA_NOTE_SQL = f"SELECT DISTINCT category, {_note_sql('category')} AS note FROM ({VISA_INGEST_SQL})"
+
+_HOME_PAGE = ("SELECT attempt_id FROM fetch_log WHERE kind = 'visa' AND status = 200 AND entity = 'United States' "
+              "ORDER BY fetched_at DESC, attempt_id DESC LIMIT 1")
+
+HOME_FLAT_SQL = f"""
+SELECT category, CAST(x.pos AS INTEGER) AS pos, x.country AS raw_country FROM (
+  SELECT category, unnest(list_transform(countries, lambda c, k: {{'pos': k, 'country': c}})) AS x
+  FROM ({VISA_SECTIONS_SQL}) WHERE attempt_id IN ({_HOME_PAGE}))
+"""
+
+EXPLORE_VISA_SQL = f"""
+SELECT category, pos, CASE WHEN raw_country = '' THEN '-' ELSE raw_country END AS country, {_note_sql('category')} AS note
+FROM ({HOME_FLAT_SQL})
+"""
+
+VISA_ACCESS_BY_PASSPORT_SQL = f"""
+WITH latest AS (
+  SELECT entity AS passport, attempt_id FROM fetch_log WHERE kind = 'visa' AND status = 200
+  QUALIFY row_number() OVER (PARTITION BY entity ORDER BY fetched_at DESC, attempt_id DESC) = 1),
+e AS (
+  SELECT l.passport, v.section_pos, v.category, unnest(v.countries) AS country
+  FROM ({VISA_SECTIONS_SQL}) v JOIN latest l USING (attempt_id))
+SELECT passport, country, arg_min(category, section_pos) AS category, {_note_sql('arg_min(category, section_pos)')} AS note
+FROM e GROUP BY passport, country
+"""

@@ -12,8 +12,12 @@ from __future__ import annotations
 
 from roamrank.functions.labels import REGION_CANONICAL_SQL
 from roamrank.operators.approx import TOP_SEARCHES_SQL
-from roamrank.operators.catalog import DESTINATION_CATALOG_SQL
-from roamrank.operators.ranking import recommend_sql
+from roamrank.operators import catalog as _catalog
+from roamrank.operators import explore as _explore
+from roamrank.operators import reports as _reports
+from roamrank.operators import visa as _visa
+from roamrank.operators.catalog import COMBINED_SCORED_SQL, DESTINATION_CATALOG_SQL
+from roamrank.operators.ranking import recommend_for_plans_sql, recommend_sql
 from roamrank.operators.costs import COST_TABLE_SQL, HTML_LABEL_ROWS_SQL, METRIC_MATCH_SQL, PRICE_PARSE_SQL
 from roamrank.operators.fetch import (
     FETCH_HEALTH_SQL,
@@ -38,6 +42,7 @@ from roamrank.streaming.counters import FETCH_HEALTH_HOURLY_SQL, SEARCH_COUNTS_S
 
 BY_QUERY: dict[str, str] = {
     "destination_catalog": DESTINATION_CATALOG_SQL,
+    "combined_scored": COMBINED_SCORED_SQL,
     "recommend": recommend_sql(DESTINATION_CATALOG_SQL),
     "html_label_rows": HTML_LABEL_ROWS_SQL,
     "price_parse": PRICE_PARSE_SQL,
@@ -69,3 +74,34 @@ BY_QUERY: dict[str, str] = {
     "snapshot_retention": SNAPSHOT_RETENTION_SQL,
     "snapshot_visa_blank": SNAPSHOT_VISA_BLANK_SQL,
 }
+
+_PLANS = recommend_for_plans_sql(DESTINATION_CATALOG_SQL, PLAN_PARAMS_SQL)
+_SPEEDS = _reports.country_speeds_sql(DESTINATION_CATALOG_SQL)
+
+BY_QUERY.update(
+    {
+        "monthly_cost": _catalog.MONTHLY_COST_SQL,
+        "join_city_country": _catalog.JOIN_CITY_COUNTRY_SQL,
+        "join_visa_free": _catalog.JOIN_VISA_FREE_SQL,
+        "home_visa_override": _catalog.HOME_VISA_OVERRIDE_SQL,
+        "join_speeds": _catalog.JOIN_SPEEDS_SQL,
+        "region_fill": _catalog.REGION_FILL_SQL,
+        "destination_scores": _catalog.DESTINATION_SCORES_SQL,
+        "speed_ingest": _catalog.SPEED_INGEST_SQL,
+        "visa_free_set": _catalog.VISA_FREE_SET_SQL,
+        "visa_ingest": _visa.VISA_INGEST_SQL,
+        "visa_flags": _visa.VISA_FLAGS_SQL,
+        "visa_note": _visa.VISA_NOTE_SQL,
+        "explore_visa": _visa.EXPLORE_VISA_SQL,
+        "visa_access_by_passport": _visa.VISA_ACCESS_BY_PASSPORT_SQL,
+        "country_speeds": _SPEEDS,
+        "explore_speed": _SPEEDS,
+        "speed_side_by_side": _explore.speed_side_by_side_sql(_SPEEDS),
+        "explore_cost": _explore.explore_cost_sql(DESTINATION_CATALOG_SQL),
+        "recommend_for_plans": _PLANS,
+        "best_destination": _reports.best_destination_sql(_PLANS),
+        "cheapest_countries": _reports.cheapest_countries_sql(_PLANS),
+        "fastest_countries": _reports.fastest_countries_sql(_PLANS),
+        "visa_share": _reports.visa_share_sql(_PLANS),
+    }
+)

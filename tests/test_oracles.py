@@ -9,6 +9,8 @@ from tests.compare import assert_same, duck
 QUERY_FUNCTIONS = {
     "fetch_health_stream": q.fetch_health_stream,
     "search_counts_stream": q.search_counts_stream,
+    "speed_ingest": q.speed_ingest,
+    "visa_ingest": q.visa_ingest,
 }
 
 
