@@ -75,9 +75,16 @@ def catalog_upsert(
     home_at = fresh.where(F.col("kind") == "visa").select("attempt_id", F.col("fetched_at").alias("page_at")).dropDuplicates(["attempt_id"])
     home = home.join(home_at, "attempt_id")
     sections = visa.visa_free_set(visa.home_visa_sections(fresh)).select("country")
-    # The home page is one row at most; attach its fetch time to each visa-free country.
-    stamp = home.select(F.lit(1).alias("_one"), "page_at", F.col("attempt_id").alias("page_id"))
-    visa_new = sections.withColumn("_one", F.lit(1)).join(F.broadcast(stamp), "_one").drop("_one")
+    # The home page is one row at most; its fetch time and id stamp each visa-free country.
+    stamp = home.select("page_at", "attempt_id").collect()
+    if stamp:
+        visa_new = sections.select(
+            "country", F.lit(stamp[0]["page_at"]).cast("timestamp_ntz").alias("page_at"),
+            F.lit(stamp[0]["attempt_id"]).cast("bigint").alias("page_id"),
+        )
+    else:
+        visa_new = sections.limit(0).select("country", F.lit(None).cast("timestamp_ntz").alias("page_at"),
+                                            F.lit(None).cast("bigint").alias("page_id"))
     visa_old = common.latest_version(spark, visa_path)
     visa_all = visa_new if visa_old is None else visa_old.unionByName(visa_new)
     newest_v = visa_all.groupBy(F.lit(1).alias("_all")).agg(F.max(F.struct("page_at", "page_id")).alias("p"))

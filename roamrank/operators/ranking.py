@@ -112,28 +112,43 @@ def plan_filter_sets(params: DataFrame) -> DataFrame:
     )
 
 
+def destination_pools(scored: DataFrame) -> DataFrame:
+    """Each destination once per pool it can serve: (any visa, global), (any visa, its region),
+    and the same two for visa-free-only settings when it is visa-free.  At most four rows each."""
+    region_l = F.coalesce(F.lower("region"), F.lit(""))
+    pools = F.array(
+        F.struct(F.lit(False).alias("p_visa"), F.lit("").alias("p_region")),
+        F.struct(F.lit(False).alias("p_visa"), region_l.alias("p_region")),
+        F.when(F.col("visa_free"), F.struct(F.lit(True).alias("p_visa"), F.lit("").alias("p_region"))),
+        F.when(F.col("visa_free"), F.struct(F.lit(True).alias("p_visa"), region_l.alias("p_region"))),
+    )
+    rows = scored.select("src_order", *RESULT_COLUMNS, F.explode(F.array_distinct(F.filter(pools, lambda x: x.isNotNull()))).alias("p"))
+    return rows.select("*", F.col("p.p_visa").alias("p_visa"), F.col("p.p_region").alias("p_region")).drop("p")
+
+
 def recommend_for_plans(params: DataFrame, scored: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Top ``top_n`` destinations for every valid plan in one job, tagged with plan_pos.
 
-    Plans are reduced to their distinct filter settings first.  The settings
-    are joined to the destinations with the filter as the join condition
-    (broadcast when the settings table is checked small); the per-setting
-    top-N is computed with a row_number limit that Spark pre-applies on each
-    map task before the shuffle, and the result is joined back to the plans.
+    Plans are reduced to their distinct filter settings.  Visa and region are
+    turned into a pool key, so settings meet only the destinations of their
+    pool through an equi-join (the settings side is broadcast when checked
+    small); budget and speed stay as the join's residual filter.  The
+    per-setting top-N is a row_number limit that Spark pre-applies on each map
+    task before the shuffle, and the result is joined back to the plans.
     """
     per_plan = plan_filter_sets(params)
-    settings = per_plan.select("f_budget", "f_speed", "f_visa", "f_region").distinct()
+    setting_keys = ["f_budget", "f_speed", "f_visa", "f_region"]
+    settings = per_plan.select(*setting_keys).distinct()
     n = settings.limit(BROADCAST_MAX_ROWS + 1).count()
     side = F.broadcast(settings) if n <= BROADCAST_MAX_ROWS else settings
-    dest = scored.select("src_order", "region", *[c for c in RESULT_COLUMNS]).withColumn("_region_l", F.lower("region"))
+    dest = destination_pools(scored)
     cond = (
-        (dest["monthly_cost"] <= side["f_budget"])
-        & ((side["f_region"] == "") | (dest["_region_l"] == side["f_region"]))
+        (dest["p_visa"] == side["f_visa"])
+        & (dest["p_region"] == side["f_region"])
+        & (dest["monthly_cost"] <= side["f_budget"])
         & ((side["f_speed"] <= 0) | (dest["avg_internet_mbps"] >= side["f_speed"]))
-        & (~side["f_visa"] | dest["visa_free"])
     )
     pairs = dest.join(side, cond, "inner")
-    setting_keys = ["f_budget", "f_speed", "f_visa", "f_region"]
     w = Window.partitionBy(*setting_keys).orderBy(*_order())
     top = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
     tagged = per_plan.join(top, setting_keys, "inner")

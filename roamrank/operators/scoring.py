@@ -21,8 +21,18 @@ def _with_dataset_key(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, list
 
 
 def _join_stats(rows: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
-    # One row per dataset: few enough to broadcast; AQE confirms with runtime sizes.
-    return rows.join(F.broadcast(stats) if keys == ["_dataset"] else stats, keys, "left")
+    """Attach per-dataset statistics to every row of the dataset.
+
+    With real keys this is an equi-join (one stats row per dataset).  For a
+    single dataset the one stats row is read on the driver and applied as
+    literals, so the plan has no join against a constant key.
+    """
+    if keys != ["_dataset"]:
+        return rows.join(stats, keys, "left")
+    row = stats.drop("_dataset").first()
+    values = row.asDict() if row is not None else {c: None for c in stats.columns if c != "_dataset"}
+    types = dict(stats.dtypes)
+    return rows.withColumns({c: F.lit(v).cast(types[c]) for c, v in values.items()})
 
 
 def monthly_cost(rows: DataFrame, keys: list[str], missing: str = "dataset") -> DataFrame:

@@ -37,16 +37,20 @@ def plan_compare(requests: DataFrame, plans: DataFrame) -> DataFrame:
     exact name.  Unknown A falls back to the first plan, unknown B to A, and
     when both are unknown the request shows nothing.
     """
-    firsts = plans.orderBy("plan_pos").limit(2).select("plan_pos", "name")
-    firsts = firsts.withColumn("_k", F.lit(0)).groupBy("_k").agg(F.sort_array(F.collect_list(F.struct("plan_pos", "name"))).alias("_two"))
-    first_pos = F.col("_two")[0]["plan_pos"]
-    first_name = F.col("_two")[0]["name"]
-    second_name = F.coalesce(F.try_element_at(F.col("_two"), F.lit(2))["name"], first_name)
-
-    req = requests.withColumn("_k", F.lit(0)).join(F.broadcast(firsts), "_k")
-    a_text = F.when(F.coalesce(strip("plan_a"), F.lit("")) == "", first_name).otherwise(strip("plan_a"))
-    b_text = F.when(F.coalesce(strip("plan_b"), F.lit("")) == "", second_name).otherwise(strip("plan_b"))
-    req = req.select("request_id", a_text.alias("a_name"), b_text.alias("b_name"), first_pos.alias("first_pos"))
+    # The first two plans in store order (at most two rows) give the defaults.
+    firsts = plans.orderBy("plan_pos").limit(2).select("plan_pos", "name").collect()
+    if not firsts:
+        return requests.sparkSession.createDataFrame(
+            [], "request_id bigint, pos int, filter_key string, value_a string, value_b string"
+        )
+    first_pos, first_name = firsts[0]["plan_pos"], firsts[0]["name"]
+    second_name = firsts[1]["name"] if len(firsts) > 1 else first_name
+
+    a_text = F.when(F.coalesce(strip("plan_a"), F.lit("")) == "", F.lit(first_name)).otherwise(strip("plan_a"))
+    b_text = F.when(F.coalesce(strip("plan_b"), F.lit("")) == "", F.lit(second_name)).otherwise(strip("plan_b"))
+    req = requests.select(
+        "request_id", a_text.alias("a_name"), b_text.alias("b_name"), F.lit(first_pos).cast("bigint").alias("first_pos")
+    )
 
     by_name = _first_by_text(plans, "name")
     req = req.join(by_name.select(F.col("name").alias("a_name"), F.col("_name_pos").alias("a_found")), "a_name", "left")
