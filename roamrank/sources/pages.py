@@ -6,12 +6,19 @@ JVM.  Pages are parsed where they are read, with no shuffle of page bodies.
 
 from __future__ import annotations
 
+import sys
+
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-
 from roamrank.sources import html as H
 
+# Executors receive the parser and these batch functions by value, so a
+# cluster needs no copy of this package on its Python path to parse pages.
+cloudpickle.register_pickle_by_value(H)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LABEL_ROWS_SCHEMA = "attempt_id bigint, row_pos int, label string, value_text string"
 TABLE_ROWS_SCHEMA = (
     "attempt_id bigint, n_tables int, table_pos int, row_pos int, headers array<string>, cells array<string>"
