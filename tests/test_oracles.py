@@ -3,7 +3,7 @@
 import pytest
 
 from roamrank import queries as q
-from roamrank.reference_sql import BY_QUERY
+from roamrank.sql_statements import BY_QUERY
 from tests.compare import assert_same, duck
 
 QUERY_FUNCTIONS = {

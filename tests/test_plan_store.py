@@ -1,4 +1,7 @@
-"""The plan store edits against a plain sequential replay, and compare/lookup on small plans."""
+"""The plan store edits against a plain sequential replay, and compare/lookup on small plans.
+
+The small plans and edits built here are made up for the tests.
+"""
 
 import datetime as dt
 
