@@ -65,6 +65,7 @@ def catalog_upsert(
     )
     speed_old = common.latest_version(spark, speed_path)
     speed_all = speed_new if speed_old is None else speed_old.unionByName(speed_new)
+    # One row: the newest page among the stored and the new one.
     newest = speed_all.groupBy(F.lit(1).alias("_all")).agg(F.max(F.struct("page_at", "page_id")).alias("p"))
     speed_state = speed_all.join(
         F.broadcast(newest.select(F.col("p.page_at").alias("page_at"), F.col("p.page_id").alias("page_id"))), ["page_at", "page_id"], "left_semi"
@@ -87,6 +88,7 @@ def catalog_upsert(
                                             F.lit(None).cast("bigint").alias("page_id"))
     visa_old = common.latest_version(spark, visa_path)
     visa_all = visa_new if visa_old is None else visa_old.unionByName(visa_new)
+    # One row: the newest home passport page among the stored and the new one.
     newest_v = visa_all.groupBy(F.lit(1).alias("_all")).agg(F.max(F.struct("page_at", "page_id")).alias("p"))
     visa_state = visa_all.join(
         F.broadcast(newest_v.select(F.col("p.page_at").alias("page_at"), F.col("p.page_id").alias("page_id"))), ["page_at", "page_id"], "left_semi"

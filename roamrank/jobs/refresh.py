@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roamrank.jobs import snapshot_store as store
 from roamrank.operators import catalog, costs, fetch, speeds, visa
+from roamrank.operators.common import broadcast_if_small
 
 DAILY_COLUMNS = ["run_id", "snapshot_date", "src_order", "city", "monthly_cost", "country", "visa_free",
                  "avg_internet_mbps", "region", "nomad_score"]
@@ -84,9 +85,13 @@ def daily_refresh(
         reuse = reuse.join(valid_runs.select("run_id"), "run_id", "left_semi")
     to_build = passing if reuse is None else passing.join(reuse.select("run_id").distinct(), "run_id", "left_anti")
 
-    log = fetch_log.join(F.broadcast(to_build), "run_id", "left_semi") if to_build.limit(1).count() else None
-    if log is not None:
+    if to_build.limit(1).count():
+        runs_side, small = broadcast_if_small(to_build)
+        # Runs are scored independently, so picking them before or after scoring gives the same rows.
+        log = fetch_log.join(runs_side, "run_id", "left_semi") if small else fetch_log
         built = catalog.combined_scored(log, metric_rules, places, countries)
+        if not small:
+            built = built.join(to_build, "run_id", "left_semi")
         store.snapshot_write(spark, built, snap_path)
         store.write_partitions(visa.visa_ingest(log), f"{store_dir}/visa_lists", ["run_id"])
         older = store.live_store(spark, snap_path).join(
@@ -123,7 +128,10 @@ def snapshot_backfill(
     done = store.read_store(spark, path)
     todo = passing if done is None else passing.join(done.select("run_id").distinct(), "run_id", "left_anti")
     if todo.limit(1).count() > 0:
-        log = fetch_log.join(F.broadcast(todo), "run_id", "left_semi")
+        runs_side, small = broadcast_if_small(todo)
+        log = fetch_log.join(runs_side, "run_id", "left_semi") if small else fetch_log
         built = catalog.combined_scored(log, metric_rules, places, countries)
+        if not small:
+            built = built.join(todo, "run_id", "left_semi")
         store.write_partitions(built, path, ["run_id", "snapshot_date"])
     return spark.read.parquet(path).join(passing, "run_id", "left_semi").select(*BACKFILL_COLUMNS)

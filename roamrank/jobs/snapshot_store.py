@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamrank.operators import enrich, ranking
+from roamrank.operators.common import broadcast_if_small
 from roamrank.schemas import SNAPSHOT_COLUMN_NAMES
 from roamrank.sources import snapshots as S
 
@@ -52,7 +53,8 @@ def snapshot_write(spark: SparkSession, scored: DataFrame, path: str) -> DataFra
     stored = spark.read.parquet(path)
     # Partition columns come back typed from the folder names; keep the key as text.
     stored = stored.withColumn("snapshot_key", F.col("snapshot_key").cast("string"))
-    return stored.join(F.broadcast(written), ["snapshot_key", "snapshot_date"], "left_semi").select(*STORE_COLUMNS)
+    days, _ = broadcast_if_small(written)
+    return stored.join(days, ["snapshot_key", "snapshot_date"], "left_semi").select(*STORE_COLUMNS)
 
 
 def expire_days(spark: SparkSession, path: str, expired: DataFrame) -> None:

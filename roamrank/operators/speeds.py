@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roamrank.functions.numbers import strict_double
 from roamrank.functions.sql_text import WS_RE2
-from roamrank.operators.common import latest_by
+from roamrank.operators.common import broadcast_if_small, latest_by
 from roamrank.sources import pages
 from roamrank.sources.tables import good_pages
 
@@ -55,7 +55,10 @@ def network_rows(fetch_log: DataFrame, attempt_ids: DataFrame | None = None) ->
     """speed_clean rows of good speed pages (only the tables that carry speeds are materialised)."""
     speed_pages = good_pages(fetch_log, "speed")
     if attempt_ids is not None:
-        speed_pages = speed_pages.join(F.broadcast(attempt_ids.select("attempt_id").distinct()), "attempt_id", "left_semi")
+        ids, small = broadcast_if_small(attempt_ids.select("attempt_id").distinct())
+        if not small:
+            return speed_clean(html_tables(speed_pages, set(NETWORK_TABLES.values()))).join(ids, "attempt_id", "left_semi")
+        speed_pages = speed_pages.join(ids, "attempt_id", "left_semi")
     keep = set(NETWORK_TABLES.values())
     return speed_clean(html_tables(speed_pages, keep))
 
