@@ -114,3 +114,50 @@ def cached_latest(spark: SparkSession, path: str) -> DataFrame:
     return out
 
 
+
+
+def _snapshot_latest_sql() -> str:
+    from roamrank.functions.labels import REGION_RULES
+    from roamrank.functions.sql_text import strip_sql
+    from roamrank.sources.snapshots import SNAPSHOT_CATALOG_SQL, SNAPSHOT_READ_CSV_SQL, SNAPSHOT_VALIDATE_SQL
+
+    filled = (f"coalesce(CASE WHEN {strip_sql('r.region')} <> '' THEN r.region END, "
+              f"nullif({strip_sql('cr.region_raw')}, ''), 'Other')")
+    s = strip_sql(filled)
+    t = f"lower({s})"
+    whens = " ".join(f"WHEN contains({t}, '{needle}') THEN '{name}'" for needle, name in REGION_RULES)
+    canon = f"CASE {whens} WHEN {s} = '' THEN 'Other' ELSE {s} END"
+    return f"""
+WITH cat AS ({SNAPSHOT_CATALOG_SQL}),
+v AS ({SNAPSHOT_VALIDATE_SQL}),
+newest AS (SELECT snapshot_key, arg_max(file_name, snapshot_date) AS file_name FROM cat GROUP BY snapshot_key),
+good AS (SELECT n.snapshot_key, c.snapshot_date FROM newest n JOIN v USING (file_name) JOIN cat c USING (file_name) WHERE v.valid),
+r AS (SELECT * FROM ({SNAPSHOT_READ_CSV_SQL}) JOIN good USING (snapshot_key, snapshot_date)),
+cr AS (SELECT country, arg_min(region, country_id) AS region_raw FROM countries GROUP BY country)
+SELECT r.snapshot_key, r.snapshot_date, r.src_order, r.city, r.rent_1br_city_center_usd, r.internet_60mbps_usd,
+  r.transport_monthly_pass_usd, r.monthly_cost, r.country,
+  CASE WHEN {strip_sql('r.country')} IN ('United States', 'United States of America', 'USA', 'US') THEN true
+       ELSE r.visa_free END AS visa_free,
+  r.avg_internet_mbps, {canon} AS region, r.visa_score, r.nomad_score
+FROM r LEFT JOIN cr ON cr.country = r.country
+"""
+
+
+_LATEST_WITH_PRICES_SQL = _snapshot_latest_sql()
+
+SNAPSHOT_LATEST_SQL = (
+    "SELECT snapshot_key, snapshot_date, src_order, city, monthly_cost, country, visa_free, avg_internet_mbps, "
+    f"region, visa_score, nomad_score FROM ({_LATEST_WITH_PRICES_SQL})"
+)
+
+SNAPSHOT_RECOMMEND_SQL = f"""
+WITH l AS ({_LATEST_WITH_PRICES_SQL}),
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_key ORDER BY nomad_score DESC NULLS LAST, src_order ASC) AS rn
+  FROM l WHERE monthly_cost <= CAST(2000 AS DOUBLE) AND avg_internet_mbps >= CAST(25 AS DOUBLE) AND visa_free)
+SELECT snapshot_key, CAST(rn AS INTEGER) AS rank, city, country,
+  {', '.join(f"round_even({c} * CAST(100 AS DOUBLE), 0) / CAST(100 AS DOUBLE) AS {c}" if c != 'visa_free' and c not in ('city', 'country') else c
+             for c in ['nomad_score', 'monthly_cost', 'avg_internet_mbps', 'visa_free', 'rent_1br_city_center_usd',
+                       'internet_60mbps_usd', 'transport_monthly_pass_usd'])}
+FROM k WHERE rn <= 100
+"""

@@ -11,6 +11,7 @@ stored versions) are checked against hand-built inputs instead.
 from __future__ import annotations
 
 from roamrank.functions.labels import REGION_CANONICAL_SQL
+from roamrank.jobs.snapshot_store import SNAPSHOT_LATEST_SQL, SNAPSHOT_RECOMMEND_SQL
 from roamrank.operators.approx import TOP_SEARCHES_SQL
 from roamrank.operators import catalog as _catalog
 from roamrank.operators import explore as _explore
@@ -103,5 +104,8 @@ BY_QUERY.update(
         "cheapest_countries": _reports.cheapest_countries_sql(_PLANS),
         "fastest_countries": _reports.fastest_countries_sql(_PLANS),
         "visa_share": _reports.visa_share_sql(_PLANS),
+        "snapshot_latest": SNAPSHOT_LATEST_SQL,
+        "snapshot_recommend": SNAPSHOT_RECOMMEND_SQL,
     }
 )
+
