@@ -47,7 +47,6 @@ def components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     links = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent")).where("node > parent")
-    links = saved(links.mapInArrow(_stars, "node long, parent long"))
     while True:
         links = saved(links.repartition("node").mapInArrow(_stars, "node long, parent long"))
         nodes, rows = links.agg(F.countDistinct("node"), F.count("*")).first()

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from roamrank.llm import mixing, packing, sharding, tokens, warc
 from roamrank.llm.near_duplicates import near_duplicates
+from roamrank.llm.nearest_neighbours import nearest_neighbours
 from roamrank.llm.shared import saved, shared_folder
+from roamrank.llm.similar_vectors import similar_vectors
+from roamrank.llm.toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,3 +65,21 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document a mix of its sources takes."""
     sized = saved(_table(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count().alias("size")))
     return mixing.mix_sources(sized).select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of all documents; a fifth of the ids is held out of training, so that accuracy can be measured."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    labels = _table(spark, data_dir, "labels").where(~held_out)
+    scored = score_toxicity(_table(spark, data_dir, "documents"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings by inner product of every twentieth id."""
+    return nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("id") % 20 == 0)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more."""
+    return similar_vectors(_table(spark, data_dir, "embeddings"))

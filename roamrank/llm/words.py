@@ -47,12 +47,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts in order, and the n + 1 offsets of each text's words."""
+def hash_words(texts: pa.Array, is_space: np.ndarray = _is_space) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in order, and the n + 1 offsets of each text's words.
+
+    `is_space` tells for each of the 256 bytes whether it separates words.
+    """
     data, offsets = text_bytes(texts)
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = ~_is_space[data]
+    inside = ~is_space[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     edges = offsets[:-1][np.diff(offsets) > 0]
