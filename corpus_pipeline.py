@@ -1,10 +1,69 @@
-"""Prepare a corpus for training."""
+"""Prepare a corpus for training, stage by stage.
+
+Each stage is a function (spark, docs, sf_dir) -> DataFrame over all that the stage before it kept.  All but
+the last return the columns of the documents.  `run` writes each stage's result as Parquet into the shared
+folder and reads it back for the next, so a lost executor costs no earlier stage.
+"""
 
 from __future__ import annotations
 
-STAGES = []
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from roamrank.llm.mixing import mixed_documents
+from roamrank.llm.near_duplicates import near_duplicates
+from roamrank.llm.packing import pack_sequences, token_pieces
+from roamrank.llm.queries import vocabulary
+from roamrank.llm.secrets import find_secrets, without_secrets
+from roamrank.llm.shared import shared_folder
+from roamrank.llm.toxicity import train_toxicity
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the toxicity models, trained from the folder's labels, do not reject."""
+    scored = train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")).score(docs)
+    return scored.where("predicted = 0").select(*docs.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group whose runs of five words agree by 80 % or more, the one with the smallest id.
+
+    Of rows that repeat an id one stays; rows without an id stay.
+    """
+    kept = near_duplicates(docs, width=5, percent=80).where("kept and doc_id is not null").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns).unionByName(docs.where("doc_id is null"))
+
+
+def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, with the credentials in their texts replaced."""
+    return without_secrets(docs, find_secrets(docs))
+
+
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents as often as a mix of their sources by weight takes them."""
+    return mixed_documents(docs)
+
+
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The place of every document's tokens in training sequences of 1,024."""
+    return pack_sequences(token_pieces(docs, vocabulary("byte_bpe_50k.json")))
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near duplicates", drop_near_duplicates),
+    ("secrets", hide_secrets),
+    ("source mix", mix),
+    ("packing", pack),
+]
 
 
-def run(spark, sf_dir):
-    """Apply the stages to the documents of a data folder."""
-    raise NotImplementedError
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents of a data folder."""
+    folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for number, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
+        docs = spark.read.parquet(f"{folder}/{number}")
+    return docs

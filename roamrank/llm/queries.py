@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from roamrank.llm import mixing, packing, sharding, tokens, warc
 from roamrank.llm.near_duplicates import near_duplicates
 from roamrank.llm.nearest_neighbours import nearest_neighbours
+from roamrank.llm.secrets import find_secrets
 from roamrank.llm.shared import saved, shared_folder
 from roamrank.llm.similar_vectors import similar_vectors
-from roamrank.llm.toxicity import score_toxicity
+from roamrank.llm.toxicity import train_toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,8 +72,8 @@ def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of all documents; a fifth of the ids is held out of training, so that accuracy can be measured."""
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
     labels = _table(spark, data_dir, "labels").where(~held_out)
-    scored = score_toxicity(_table(spark, data_dir, "documents"), labels)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return train_toxicity(docs, labels).score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +84,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.95 or more."""
     return similar_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in all documents: where they stand and how sure the forest is; values are masked."""
+    found = find_secrets(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "start", F.length("value").alias("length"), F.concat(F.substring("value", 1, 4), F.lit("...")).alias("masked"), "probability")
