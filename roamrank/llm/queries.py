@@ -34,7 +34,10 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         system.create_dir(path, recursive=True)
     archives = warc.write_archives(_table(spark, data_dir, "pages"), f"{folder}/streams")
     records = warc.read_records(warc.normalise(archives, f"{folder}/members"), f"{folder}/members")
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    report = saved(records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
+    system, path = warc.file_system(folder)
+    system.delete_dir(path)
+    return report
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

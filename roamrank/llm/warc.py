@@ -133,9 +133,9 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
 
     Beside each new archive lies `<archive>.index`, a JSON line per record: its file, offset, length,
     type and record id.  The same rows are returned, with whole paths.  Archives of any size are read in
-    pieces; one that ends inside a record raises an error.
+    pieces, each by a task of its own; one that ends inside a record raises an error.
     """
-    return saved(archives.repartition("path").mapInArrow(partial(_split, folder=folder), RECORD))
+    return saved(archives.repartition(max(1, archives.count())).mapInArrow(partial(_split, folder=folder), RECORD))
 
 
 def _read(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
