@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamrank.operators import catalog, speeds, visa
-from roamrank.operators.common import broadcast_if_small, latest_by
+from roamrank.operators.common import latest_by
 from roamrank.schemas import PRICE_COLUMNS
 from roamrank.streaming import common
 
@@ -40,8 +40,7 @@ def catalog_upsert(
     done = _merged_runs(spark, runs_path)
     fresh = new_log
     if done is not None:
-        ids, small = broadcast_if_small(done.select("run_id"))
-        fresh = fresh.join(ids, "run_id", "left_anti")
+        fresh = fresh.join(done.select("run_id"), "run_id", "left_anti")
     new_runs = fresh.select("run_id").distinct()
     if new_runs.limit(1).count() == 0:
         current = common.latest_version(spark, out_path)
@@ -95,12 +94,12 @@ def catalog_upsert(
     )
     common.write_version(visa_state, visa_path, version)
 
-    merged = new_runs if done is None else done.select("run_id").unionByName(new_runs).distinct()
-    common.write_version(merged, runs_path, version)
-
     cost_rows = spark.read.parquet(f"{cost_path}/v={version}").select("city", *PRICE_COLUMNS, "source", "src_order")
     free_set = spark.read.parquet(f"{visa_path}/v={version}").select("country")
     speed_rows = spark.read.parquet(f"{speed_path}/v={version}").select("network", "row_pos", "country", "mbps")
     scored = catalog.merge_and_score(cost_rows, free_set, speed_rows, places, countries, [])
     common.write_version(scored, out_path, version)
+    # The runs count as merged only now: after an earlier stop, a rerun merges them again with the same result.
+    merged = new_runs if done is None else done.select("run_id").unionByName(new_runs).distinct()
+    common.write_version(merged, runs_path, version)
     return spark.read.parquet(f"{out_path}/v={version}").select(*OUTPUT_COLUMNS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roamrank.jobs import snapshot_store as store
 from roamrank.operators import catalog, costs, fetch, speeds, visa
-from roamrank.operators.common import broadcast_if_small
+from roamrank.schemas import SNAPSHOT_COLUMNS
 
 DAILY_COLUMNS = ["run_id", "snapshot_date", "src_order", "city", "monthly_cost", "country", "visa_free",
                  "avg_internet_mbps", "region", "nomad_score"]
@@ -15,6 +15,12 @@ BACKFILL_COLUMNS = ["run_id", "snapshot_date", "src_order", "city", "monthly_cos
                     "avg_internet_mbps", "region", "cost_score", "speed_score", "nomad_score"]
 
 
+def _no_rows(spark: SparkSession, columns: list[str]) -> DataFrame:
+    """An empty snapshot table with the usual column types."""
+    kinds = dict(SNAPSHOT_COLUMNS) | {"run_id": "bigint", "snapshot_date": "date", "src_order": "bigint"}
+    return spark.createDataFrame([], ", ".join(f"{c} {kinds[c]}" for c in columns))
+
+
 def cost_ingest(spark: SparkSession, fetch_log: DataFrame, metric_rules: DataFrame, out_dir: str) -> DataFrame:
     """Cost table of every run, written partitioned by run, with each run's fetch_health beside it."""
     outcome = fetch.fetch_outcome_narrow(fetch_log)
@@ -28,8 +34,11 @@ def cost_ingest(spark: SparkSession, fetch_log: DataFrame, metric_rules: DataFra
 
 def speed_ingest(spark: SparkSession, fetch_log: DataFrame, out_dir: str) -> DataFrame:
     """Speed rows of every run; runs without a usable speed page are written to a report table."""
-    speeds.runs_without_speeds(fetch_log).write.mode("overwrite").parquet(f"{out_dir}/runs_without_speeds")
-    return speeds.speed_ingest(fetch_log)
+    speeds.speed_ingest(fetch_log).write.mode("overwrite").parquet(f"{out_dir}/speeds")
+    stored = spark.read.parquet(f"{out_dir}/speeds")
+    missing = fetch_log.select("run_id").distinct().join(stored.select("run_id"), "run_id", "left_anti")
+    missing.write.mode("overwrite").parquet(f"{out_dir}/runs_without_speeds")
+    return stored
 
 
 def visa_ingest(spark: SparkSession, fetch_log: DataFrame, out_dir: str) -> DataFrame:
@@ -86,12 +95,8 @@ def daily_refresh(
     to_build = passing if reuse is None else passing.join(reuse.select("run_id").distinct(), "run_id", "left_anti")
 
     if to_build.limit(1).count():
-        runs_side, small = broadcast_if_small(to_build)
-        # Runs are scored independently, so picking them before or after scoring gives the same rows.
-        log = fetch_log.join(runs_side, "run_id", "left_semi") if small else fetch_log
+        log = fetch_log.join(to_build, "run_id", "left_semi")
         built = catalog.combined_scored(log, metric_rules, places, countries)
-        if not small:
-            built = built.join(to_build, "run_id", "left_semi")
         store.snapshot_write(spark, built, snap_path)
         store.write_partitions(visa.visa_ingest(log), f"{store_dir}/visa_lists", ["run_id"])
         older = store.live_store(spark, snap_path).join(
@@ -101,9 +106,7 @@ def daily_refresh(
 
     final = store.live_store(spark, snap_path)
     if final is None:
-        return spark.createDataFrame([], "run_id bigint, snapshot_date date").select(
-            "run_id", "snapshot_date", *[F.lit(None).alias(c) for c in DAILY_COLUMNS[2:]]
-        )
+        return _no_rows(spark, DAILY_COLUMNS)
     final = final.withColumn("run_id", F.col("snapshot_key").cast("bigint"))
     return final.join(passing, "run_id", "left_semi").where(F.col("snapshot_date") == day).select(*DAILY_COLUMNS)
 
@@ -128,10 +131,10 @@ def snapshot_backfill(
     done = store.read_store(spark, path)
     todo = passing if done is None else passing.join(done.select("run_id").distinct(), "run_id", "left_anti")
     if todo.limit(1).count() > 0:
-        runs_side, small = broadcast_if_small(todo)
-        log = fetch_log.join(runs_side, "run_id", "left_semi") if small else fetch_log
-        built = catalog.combined_scored(log, metric_rules, places, countries)
-        if not small:
-            built = built.join(todo, "run_id", "left_semi")
+        built = catalog.combined_scored(fetch_log.join(todo, "run_id", "left_semi"), metric_rules, places, countries)
         store.write_partitions(built, path, ["run_id", "snapshot_date"])
-    return spark.read.parquet(path).join(passing, "run_id", "left_semi").select(*BACKFILL_COLUMNS)
+    stored = store.read_store(spark, path)
+    if stored is None:
+        return _no_rows(spark, BACKFILL_COLUMNS)
+    # The type of a partition column is guessed from folder names.
+    return stored.withColumn("run_id", F.col("run_id").cast("bigint")).join(passing, "run_id", "left_semi").select(*BACKFILL_COLUMNS)

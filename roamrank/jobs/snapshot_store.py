@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamrank.operators import enrich, ranking
-from roamrank.operators.common import broadcast_if_small
 from roamrank.schemas import SNAPSHOT_COLUMN_NAMES
 from roamrank.sources import snapshots as S
 
@@ -28,9 +27,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write ``df`` replacing only the partitions it holds, one file per partition."""
+    """Write ``df`` replacing only the partitions it holds; a large partition is spread over several tasks and files."""
     (
-        df.repartition(*partition_cols).write.mode("overwrite")
+        df.hint("rebalance", *partition_cols).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
@@ -53,8 +52,7 @@ def snapshot_write(spark: SparkSession, scored: DataFrame, path: str) -> DataFra
     stored = spark.read.parquet(path)
     # Partition columns come back typed from the folder names; keep the key as text.
     stored = stored.withColumn("snapshot_key", F.col("snapshot_key").cast("string"))
-    days, _ = broadcast_if_small(written)
-    return stored.join(days, ["snapshot_key", "snapshot_date"], "left_semi").select(*STORE_COLUMNS)
+    return stored.join(written, ["snapshot_key", "snapshot_date"], "left_semi").select(*STORE_COLUMNS)
 
 
 def expire_days(spark: SparkSession, path: str, expired: DataFrame) -> None:

@@ -5,26 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast explicitly.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a small rule table, failing loudly when it is not small."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; it is expected to be a small rule table")
-    return rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """Broadcast ``df`` only after checking its row count; otherwise leave the join to the planner."""
-    n = df.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(df), True
-    return df, False
-
-
 def latest_by(df: DataFrame, keys: list[str], order_cols: list[str], value_cols: list[str]) -> DataFrame:
     """Per key, the row with the greatest ``order_cols`` (compared in order), as a partial aggregate.
 

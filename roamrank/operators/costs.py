@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from roamrank.functions.numbers import cents_exact, price_parse
 from roamrank.functions.sql_text import WS_RE2, strip_sql
-from roamrank.operators.common import bounded_rows, broadcast_if_small
 from roamrank.operators.fetch import FETCH_OUTCOME_SQL, fetch_outcome_narrow
 from roamrank.sources import pages
 from roamrank.sources.tables import good_pages
@@ -27,8 +26,6 @@ FOOD_ORDER = ["milk", "bread", "rice", "eggs", "chicken", "apples"]
 FOOD_MIN_ITEMS = 3
 FOOD_BASKET_SIZE = 6
 
-MAX_RULES = 1000
-
 
 def html_label_rows(cost_pages: DataFrame) -> DataFrame:
     """(attempt_id, row_pos, label, value_text) of good cost pages; repeated pages count once."""
@@ -43,34 +40,28 @@ def price_rows(label_rows: DataFrame) -> DataFrame:
 def metric_match(price_rows_df: DataFrame, metric_rules: DataFrame) -> DataFrame:
     """Per (attempt_id, metric): the first row whose label holds all keywords and whose price parses.
 
-    The rule table is small and fixed, so it is broadcast (after a size check)
-    into a nested-loop join that runs map-side; only the matches are shuffled.
+    Every label is held against every rule; only the matches are shuffled.
     """
-    bounded_rows(metric_rules.select("metric"), MAX_RULES, "metric_rules")
-    rules = F.broadcast(metric_rules.select("metric", "keywords"))
+    rules = metric_rules.select("metric", "keywords")
     cond = F.forall(F.col("keywords"), lambda k: F.col("label").contains(k))
     matched = price_rows_df.where(F.col("price").isNotNull()).join(rules, cond, "inner")
     best = matched.groupBy("attempt_id", "metric").agg(F.min(F.struct("row_pos", "price")).alias("m"))
     return best.select("attempt_id", "metric", F.col("m.row_pos").alias("row_pos"), F.col("m.price").alias("price"))
 
 
-def _basket_items(metric_rules: DataFrame) -> list[tuple[str, int]]:
-    rows = bounded_rows(metric_rules.where(F.col("quantity").isNotNull()).select("metric", "quantity"), MAX_RULES, "metric_rules")
-    qty = {r["metric"]: r["quantity"] for r in rows}
-    ordered = [m for m in FOOD_ORDER if m in qty] + sorted(m for m in qty if m not in FOOD_ORDER)
-    return [(m, qty[m]) for m in ordered]
-
-
 def prices_by_attempt(matches: DataFrame, metric_rules: DataFrame) -> DataFrame:
     """One wide row per attempt_id: the four monthly prices, basket size used and food estimate."""
-    items = _basket_items(metric_rules)
+    quantities = metric_rules.where(F.col("quantity").isNotNull()).select("metric", "quantity")
+    # Items are added up in a fixed order, so that rounding never depends on how rows arrive.
+    place = F.array_position(F.array(*map(F.lit, FOOD_ORDER)), F.col("metric"))
+    item = F.struct(
+        F.when(place > 0, place).otherwise(len(FOOD_ORDER) + 1).alias("place"), "metric", (F.col("price") * F.col("quantity").cast("double")).alias("cost")
+    )
     aggs = [F.max(F.when(F.col("metric") == m, F.col("price"))).alias(col) for m, col in COST_METRIC_COLUMNS]
-    aggs += [F.max(F.when(F.col("metric") == m, F.col("price"))).alias(f"_item_{m}") for m, _ in items]
-    wide = matches.groupBy("attempt_id").agg(*aggs)
-    used = sum((F.col(f"_item_{m}").isNotNull().cast("int") for m, _ in items), F.lit(0))
-    subtotal = F.lit(0.0)
-    for m, q in items:
-        subtotal = subtotal + F.coalesce(F.col(f"_item_{m}") * F.lit(float(q)), F.lit(0.0))
+    items = F.sort_array(F.collect_list(F.when(F.col("quantity").isNotNull(), item))).alias("_items")
+    wide = matches.join(quantities, "metric", "left").groupBy("attempt_id").agg(*aggs, items)
+    used = F.size("_items")
+    subtotal = F.aggregate("_items", F.lit(0.0), lambda total, i: total + i["cost"])
     scale = F.lit(float(FOOD_BASKET_SIZE)) / used.cast("double")
     food = F.when(used >= FOOD_MIN_ITEMS, cents_exact(subtotal * scale))
     return wide.select(
@@ -89,16 +80,11 @@ def food_basket(matches: DataFrame, metric_rules: DataFrame, page_ids: DataFrame
 def parsed_prices(fetch_log: DataFrame, metric_rules: DataFrame, attempt_ids: DataFrame | None = None) -> DataFrame:
     """Wide prices per good cost page, optionally only for the pages in ``attempt_ids``.
 
-    When the wanted pages are a checked-small set they are picked by a
-    broadcast semi-join before parsing; otherwise every good page is parsed
-    where it is read and only the small parsed rows are joined later.  Page
-    bodies never cross a shuffle either way.
+    The wanted pages are picked before they are parsed.
     """
     cost_pages = good_pages(fetch_log, "cost")
     if attempt_ids is not None:
-        ids, small = broadcast_if_small(attempt_ids.select("attempt_id").distinct())
-        if small:
-            cost_pages = cost_pages.join(ids, "attempt_id", "left_semi")
+        cost_pages = cost_pages.join(attempt_ids.select("attempt_id"), "attempt_id", "left_semi")
     matches = metric_match(price_rows(html_label_rows(cost_pages)), metric_rules)
     return prices_by_attempt(matches, metric_rules)
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from roamrank.functions.numbers import round2
 from roamrank.functions.text import strip
-from roamrank.operators.common import BROADCAST_MAX_ROWS
 
 RESULT_COLUMNS = [
     "city",
@@ -131,24 +130,21 @@ def recommend_for_plans(params: DataFrame, scored: DataFrame, top_n: int = DEFAU
 
     Plans are reduced to their distinct filter settings.  Visa and region are
     turned into a pool key, so settings meet only the destinations of their
-    pool through an equi-join (the settings side is broadcast when checked
-    small); budget and speed stay as the join's residual filter.  The
+    pool through an equi-join; budget and speed stay as the join's residual filter.  The
     per-setting top-N is a row_number limit that Spark pre-applies on each map
     task before the shuffle, and the result is joined back to the plans.
     """
     per_plan = plan_filter_sets(params)
     setting_keys = ["f_budget", "f_speed", "f_visa", "f_region"]
     settings = per_plan.select(*setting_keys).distinct()
-    n = settings.limit(BROADCAST_MAX_ROWS + 1).count()
-    side = F.broadcast(settings) if n <= BROADCAST_MAX_ROWS else settings
     dest = destination_pools(scored)
     cond = (
-        (dest["p_visa"] == side["f_visa"])
-        & (dest["p_region"] == side["f_region"])
-        & (dest["monthly_cost"] <= side["f_budget"])
-        & ((side["f_speed"] <= 0) | (dest["avg_internet_mbps"] >= side["f_speed"]))
+        (dest["p_visa"] == settings["f_visa"])
+        & (dest["p_region"] == settings["f_region"])
+        & (dest["monthly_cost"] <= settings["f_budget"])
+        & ((settings["f_speed"] <= 0) | (dest["avg_internet_mbps"] >= settings["f_speed"]))
     )
-    pairs = dest.join(side, cond, "inner")
+    pairs = dest.join(settings, cond, "inner")
     w = Window.partitionBy(*setting_keys).orderBy(*_order())
     top = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
     tagged = per_plan.join(top, setting_keys, "inner")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roamrank.functions.numbers import strict_double
 from roamrank.functions.sql_text import WS_RE2
-from roamrank.operators.common import broadcast_if_small, latest_by
+from roamrank.operators.common import latest_by
 from roamrank.sources import pages
 from roamrank.sources.tables import good_pages
 
@@ -55,10 +55,7 @@ def network_rows(fetch_log: DataFrame, attempt_ids: DataFrame | None = None) ->
     """speed_clean rows of good speed pages (only the tables that carry speeds are materialised)."""
     speed_pages = good_pages(fetch_log, "speed")
     if attempt_ids is not None:
-        ids, small = broadcast_if_small(attempt_ids.select("attempt_id").distinct())
-        if not small:
-            return speed_clean(html_tables(speed_pages, set(NETWORK_TABLES.values()))).join(ids, "attempt_id", "left_semi")
-        speed_pages = speed_pages.join(ids, "attempt_id", "left_semi")
+        speed_pages = speed_pages.join(attempt_ids.select("attempt_id"), "attempt_id", "left_semi")
     keep = set(NETWORK_TABLES.values())
     return speed_clean(html_tables(speed_pages, keep))
 
@@ -96,49 +93,14 @@ def speed_ingest(fetch_log: DataFrame) -> DataFrame:
     )
 
 
-def runs_without_speeds(fetch_log: DataFrame) -> DataFrame:
-    """Runs that have no usable speed page (reported beside speed_ingest)."""
-    runs = fetch_log.select("run_id").distinct()
-    with_rows = speed_ingest(fetch_log).select("run_id").distinct()
-    return runs.join(with_rows, "run_id", "left_anti")
-
-
-def latest_speed_page_id(fetch_log: DataFrame, probe: int = 8):
-    """attempt_id of the usable speed page with the greatest fetched_at (ties: greater attempt_id), or None.
-
-    The newest ``probe`` pages are checked first (a bounded top-k whose few
-    rows come back to the driver), so usually only a handful of pages are
-    parsed; when none of them is usable every page is checked.
-    """
-    candidates = good_pages(fetch_log, "speed").select("attempt_id", "fetched_at").dropDuplicates(["attempt_id"])
-    newest = candidates.orderBy(F.desc("fetched_at"), F.desc("attempt_id")).limit(probe)
-    bodies = good_pages(fetch_log, "speed").join(F.broadcast(newest.select("attempt_id")), "attempt_id", "left_semi")
-    counted = pages.table_counts(bodies).join(newest, "attempt_id")
-    best = counted.where(F.col("n_tables") >= MIN_TABLES).orderBy(F.desc("fetched_at"), F.desc("attempt_id")).limit(1).collect()
-    if not best:
-        usable = usable_speed_pages(fetch_log)
-        best = usable.orderBy(F.desc("fetched_at"), F.desc("attempt_id")).limit(1).collect()
-    return best[0]["attempt_id"] if best else None
-
-
 def latest_speed_page(fetch_log: DataFrame) -> DataFrame:
-    """The latest usable speed page as a one-row (attempt_id) DataFrame (empty when there is none)."""
-    page_id = latest_speed_page_id(fetch_log)
-    spark = fetch_log.sparkSession
-    return spark.createDataFrame([] if page_id is None else [(page_id,)], "attempt_id bigint")
+    """(attempt_id) of the usable speed page with the greatest fetched_at (ties: greater attempt_id), if there is one."""
+    return usable_speed_pages(fetch_log).orderBy(F.desc("fetched_at"), F.desc("attempt_id")).limit(1).select("attempt_id")
 
 
 def catalog_speeds(fetch_log: DataFrame) -> DataFrame:
-    """(network, country, mbps) of the latest usable speed page.
-
-    The page is picked first and then read by its id, a filter the Parquet
-    scan can use to skip row groups.
-    """
-    page_id = latest_speed_page_id(fetch_log)
-    rows = fetch_log.where(F.col("attempt_id") == F.lit(page_id)) if page_id is not None else fetch_log.limit(0)
-    return network_rows(rows).select("network", "row_pos", "country", "mbps")
-
-
+    """(network, country, mbps) of the latest usable speed page."""
+    return network_rows(fetch_log, latest_speed_page(fetch_log)).select("network", "row_pos", "country", "mbps")
 
 
 # DuckDB statement of the same rows over fetch_log, used as an independent check.  It reads the

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roamrank.functions.labels import visa_flag_columns, visa_note
 from roamrank.functions.sql_text import strip_sql
-from roamrank.operators.common import broadcast_if_small, latest_by
+from roamrank.operators.common import latest_by
 from roamrank.sources import pages
 from roamrank.sources.tables import good_pages
 
@@ -25,12 +25,7 @@ def visa_sections(visa_pages: DataFrame) -> DataFrame:
 
 def _sections_of(fetch_log: DataFrame, chosen: DataFrame) -> DataFrame:
     """Sections of the chosen pages only: the chosen ids (one per run or passport) pick pages before parsing."""
-    ids, small = broadcast_if_small(chosen.select("attempt_id").distinct())
-    bodies = good_pages(fetch_log, "visa")
-    if small:
-        bodies = bodies.join(ids, "attempt_id", "left_semi")
-        return visa_sections(bodies)
-    return visa_sections(bodies).join(ids, "attempt_id", "left_semi")
+    return visa_sections(good_pages(fetch_log, "visa").join(chosen.select("attempt_id"), "attempt_id", "left_semi"))
 
 
 def run_visa_pages(fetch_log: DataFrame) -> DataFrame:

@@ -102,7 +102,7 @@ def plans_export_json(plans: DataFrame, ids: list[str] | None = None) -> DataFra
         ),
         {"ignoreNullFields": "false"},
     )
-    filters = F.when(parse_filters().isNotNull(), strip("filters_json")).otherwise(F.lit("null"))
+    filters = F.when(parse_filters().isNotNull(), F.regexp_replace(strip("filters_json"), r"[\r\n]+", " ")).otherwise(F.lit("null"))
     body = F.concat(F.expr("substring(_head, 1, length(_head) - 1)"), F.lit(',"filters":'), filters, F.lit("}"))
     return rows.withColumn("_head", head).select("plan_pos", body.alias("json")).orderBy("plan_pos")
 

@@ -21,12 +21,15 @@ def parse_filters(c="filters_json"):
     replaced by its token as written in the text.
     """
     col = F.col(c) if isinstance(c, str) else c
-    parsed = F.from_json(col, FILTERS_TYPE)
+    whole = col.rlike(r"\}\s*$")
+    parsed = F.when(whole, F.from_json(col, FILTERS_TYPE, {"allowSingleQuotes": "false"}))
 
     def as_written(k, v):
         pattern = F.concat(F.lit('"\\Q'), k, F.lit('\\E"\\s*:\\s*(-?[0-9][0-9.eE+\\-]*)'))
         token = F.call_function("regexp_extract", col, pattern, F.lit(1))
-        return F.when(v.isNotNull() & (token != ""), token).otherwise(v)
+        # An object inside may have a key of the same name, with a number of its own.
+        same = token.try_cast("double") == v.try_cast("double")
+        return F.when(same, token).otherwise(v)
 
     return F.transform_values(parsed, as_written)
 

@@ -44,11 +44,13 @@ class Element:
 
     def fragments(self):
         """Text nodes under this element in document order, script and style excluded."""
-        for child in self.children:
-            if isinstance(child, str):
-                yield child
-            elif child.tag not in RAW_TEXT_TAGS:
-                yield from child.fragments()
+        stack = self.children[::-1]
+        while stack:
+            node = stack.pop()
+            if isinstance(node, str):
+                yield node
+            elif node.tag not in RAW_TEXT_TAGS:
+                stack.extend(reversed(node.children))
 
     def text(self) -> str:
         return "".join(self.fragments())
@@ -86,6 +88,7 @@ class _Builder:
     def __init__(self):
         self.root = Element("#document", {}, None)
         self.stack = [self.root]
+        self.apart = False  # whether markup stands between the last text and the next
 
     def _close_until(self, tags, stop_at=("table",)):
         """Close the innermost open element in ``tags`` unless a ``stop_at`` element is nearer."""
@@ -115,15 +118,17 @@ class _Builder:
             if self.stack[i].tag == tag:
                 del self.stack[i:]
                 return
+        self.apart = True
 
     def text(self, data):
         if not data:
             return
         children = self.stack[-1].children
-        if children and isinstance(children[-1], str):
+        if children and isinstance(children[-1], str) and not self.apart:
             children[-1] += data
         else:
             children.append(data)
+        self.apart = False
 
     def feed(self, page: str):
         pos, n = 0, len(page)
@@ -138,6 +143,7 @@ class _Builder:
             pos = m.end()
             tag = m.group(2)
             if tag is None:
+                self.apart = True
                 continue
             tag = tag.lower()
             if m.group(1):

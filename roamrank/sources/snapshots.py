@@ -18,8 +18,10 @@ from roamrank.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_REQUIRED
 PREFIX = "combined_"
 SUFFIX = ".csv"
 
-# One CSV field after a separating comma: a double-quoted field with "" escapes, or plain text.
-_FIELD_PATTERN = ',("(?:[^"]|"")*"|[^,"]*)'
+# One CSV field after a separating comma: a double-quoted part with "" escapes and what follows it, or plain
+# text, which may hold quotes.  The possessive loops take one step per escape, however long the field.
+_QUOTED = '"([^"]*+(?:""[^"]*+)*+)"([^,]*+)'
+_FIELD_PATTERN = f",({_QUOTED}|[^,]*+)"
 
 
 def snapshot_catalog(lines: DataFrame) -> DataFrame:
@@ -48,13 +50,17 @@ def parsed_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     return dl.where(F.col("line_no") > 1).join(header, "file_name", "left")
 
 
+def _part(field, group: int):
+    return F.call_function("regexp_extract", field, F.lit(f"^{_QUOTED}$"), F.lit(group))
+
+
 def fields_of(text):
     raw = F.regexp_extract_all(F.concat(F.lit(","), F.col(text) if isinstance(text, str) else text), F.lit(_FIELD_PATTERN), 1)
     return F.transform(
         raw,
         lambda f: F.when(
-            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-            F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"')),
+            f.rlike(f"^{_QUOTED}$"),
+            F.concat(F.replace(_part(f, 1), F.lit('""'), F.lit('"')), _part(f, 2)),
         ).otherwise(f),
     )
 
@@ -71,9 +77,9 @@ def _typed(name: str, kind: str):
         return strict_double(v)
     if kind == "int":
         d = strict_double(v)
-        return F.when(d == F.floor(d), d.cast("int"))
+        return F.when(d == F.floor(d), d.try_cast("int"))
     if kind == "boolean":
-        return F.coalesce(F.lower(strip(v)) == "true", F.lit(False))
+        return F.coalesce(F.lower(v) == "true", F.lit(False))
     return v
 
 
@@ -236,7 +242,7 @@ def _sql_typed(name: str, kind: str) -> str:
     if kind == "int":
         return f"CASE WHEN {num} = floor({num}) THEN CAST({num} AS INTEGER) END"
     if kind == "boolean":
-        return f"coalesce(lower({strip_sql(v)}) = 'true', false)"
+        return f"coalesce(lower({v}) = 'true', false)"
     return v
 
 

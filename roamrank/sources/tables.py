@@ -48,27 +48,13 @@ def distinct_fetch_rows(fetch_log: DataFrame, kind: str) -> DataFrame:
 
 
 def good_pages(fetch_log: DataFrame, kind: str) -> DataFrame:
-    """Status-200 pages with a body: (attempt_id, run_id, entity, fetched_at, html), repeats kept."""
+    """Status-200 pages with a body: (attempt_id, run_id, entity, fetched_at, html), repeats kept.
+
+    Pages are dealt evenly by attempt_id: parsing a page costs far more than moving it, a table may come in
+    few large row groups, and joins that pick pages by attempt_id need no further shuffle.
+    """
+    parts = int(fetch_log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pages = fetch_log.where(
         (F.col("kind") == kind) & (F.col("status") == 200) & F.col("html").isNotNull()
     ).select("attempt_id", "run_id", "entity", "fetched_at", "html")
-    return spread_for_parsing(pages)
-
-
-def spread_for_parsing(pages: DataFrame) -> DataFrame:
-    """Give page parsing at least one task per core.
-
-    A large table is read in many splits and is left alone, so page bodies are
-    parsed where they are read.  A small one (a few row groups) would put every
-    page in one Python task; it is hash-partitioned by attempt_id over the
-    session's cores instead.  The split count is taken from the plan only when
-    it has no exchange, so checking it never runs a job.
-    """
-    qe = pages._jdf.queryExecution()
-    plan = qe.sparkPlan().toString()
-    if "Exchange" in plan or "Subquery" in plan or pages.isStreaming:
-        return pages
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if qe.toRdd().getNumPartitions() >= cores:
-        return pages
-    return pages.repartition(cores, "attempt_id")
+    return pages.repartition(parts, "attempt_id")
