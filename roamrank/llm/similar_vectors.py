@@ -70,12 +70,20 @@ def similar(a: dict, b: dict, cosine: float) -> np.ndarray:
         up_a, up_b = above[0][centres_a], above[1][centres_b]
         rows, columns = np.flatnonzero(open_pairs.any(axis=1)[up_a]), np.flatnonzero(open_pairs.any(axis=0)[up_b])
         found = np.zeros((len(centres_a), len(centres_b)), dtype=bool)
-        last = node_a is points[0][2]
+        left, right, least = x[centres_a], y[centres_b], np.full(len(centres_a), cosine)
+        if node_a is not points[0][2]:
+            # Distance <= p + q, p being a's radius and the threshold and q b's radius, is dot + pq + q^2/2 >= 1 - p^2/2.
+            p, q = reach_a + far, reach_b
+            left = np.column_stack([left, p, np.ones(len(p))]).astype(np.float32)
+            right = np.column_stack([right, q, q * q / 2]).astype(np.float32)
+            least = (1 - p * p / 2 - 1e-5).astype(np.float32)
+        right = right[columns].T
         for k in range(0, len(rows), ROWS):
             some = rows[k : k + ROWS]
-            dots = x[centres_a[some]] @ y[centres_b[columns]].T
-            near = dots >= cosine if last else _distance(dots) <= reach_a[some, None] + reach_b[columns] + far + 1e-9
-            found[np.ix_(some, columns)] = near & open_pairs[np.ix_(up_a[some], up_b[columns])]
+            i, j = np.nonzero(left[some] @ right >= least[some, None])
+            i, j = some[i], columns[j]
+            kept = open_pairs[up_a[i], up_b[j]]
+            found[i[kept], j[kept]] = True
         open_pairs, above = found, [node_a, node_b]
     return open_pairs
 
