@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roamrank.functions.numbers import round2
 from roamrank.functions.text import strip
+from roamrank.operators.common import materialize
 
 RESULT_COLUMNS = [
     "city",
@@ -125,28 +126,51 @@ def destination_pools(scored: DataFrame) -> DataFrame:
     return rows.select("*", F.col("p.p_visa").alias("p_visa"), F.col("p.p_region").alias("p_region")).drop("p")
 
 
+def score_cuts(scored: DataFrame, first: int) -> list[float]:
+    """Falling scores that part the rows into bands of about ``first``, then four times as many each."""
+    total, shares = scored.count(), []
+    while first < total:
+        shares.append(1 - first / total)
+        first *= 4
+    cuts = scored.approxQuantile("nomad_score", shares, 0.001) if shares else []
+    return sorted(set(cuts), reverse=True)
+
+
 def recommend_for_plans(params: DataFrame, scored: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Top ``top_n`` destinations for every valid plan in one job, tagged with plan_pos.
 
     Plans are reduced to their distinct filter settings.  Visa and region are
     turned into a pool key, so settings meet only the destinations of their
-    pool through an equi-join; budget and speed stay as the join's residual filter.  The
-    per-setting top-N is a row_number limit that Spark pre-applies on each map
-    task before the shuffle, and the result is joined back to the plans.
+    pool through an equi-join.  Destinations are taken in bands of falling
+    score, and a setting leaves once it has ``top_n`` rows, so a wide setting
+    never meets the whole catalog; only settings with few matches see every band.
     """
     per_plan = plan_filter_sets(params)
     setting_keys = ["f_budget", "f_speed", "f_visa", "f_region"]
-    settings = per_plan.select(*setting_keys).distinct()
+    scored = materialize(scored)
     dest = destination_pools(scored)
-    cond = (
-        (dest["p_visa"] == settings["f_visa"])
-        & (dest["p_region"] == settings["f_region"])
-        & (dest["monthly_cost"] <= settings["f_budget"])
-        & ((settings["f_speed"] <= 0) | (dest["avg_internet_mbps"] >= settings["f_speed"]))
-    )
-    pairs = dest.join(settings, cond, "inner")
     w = Window.partitionBy(*setting_keys).orderBy(*_order())
-    top = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
+    waiting, found, upper = materialize(per_plan.select(*setting_keys).distinct()), None, None
+    for lower in [*score_cuts(scored, 4 * top_n), None]:
+        band = dest
+        if upper is not None:
+            band = band.where(F.col("nomad_score").isNull() | (F.col("nomad_score") <= upper))
+        if lower is not None:
+            band = band.where(F.col("nomad_score") > lower)
+        cond = (
+            (F.col("p_visa") == F.col("f_visa"))
+            & (F.col("p_region") == F.col("f_region"))
+            & (F.col("monthly_cost") <= F.col("f_budget"))
+            & ((F.col("f_speed") <= 0) | (F.col("avg_internet_mbps") >= F.col("f_speed")))
+        )
+        best = band.join(waiting, cond).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
+        best = materialize(best.drop("rank"))
+        found = best if found is None else found.unionByName(best)
+        if lower is not None:
+            served = found.groupBy(*setting_keys).count().where(F.col("count") >= top_n)
+            waiting = waiting.join(served, setting_keys, "left_anti")
+            upper = lower
+    top = found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
     tagged = per_plan.join(top, setting_keys, "inner")
     return _project(tagged, ["plan_pos", F.col("rank").cast("int").alias("rank")])
 
