@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamrank.functions.numbers import budget_parse, strict_double
@@ -13,6 +13,18 @@ DEFAULT_MIN_SPEED = 25.0
 FILTERS_TYPE = "map<string,string>"
 
 
+def read_plans_file(spark: SparkSession, path: str) -> DataFrame:
+    """The plans of a JSON file, a list of objects with id, name, created_at and filters, as a table of plans.
+
+    `plan_pos` is the place in the list, from 0; filters keep their JSON text.
+    """
+    rows = spark.read.schema("id string, name string, created_at string, filters string").option("multiLine", True).json(path)
+    return rows.select(
+        F.monotonically_increasing_id().alias("plan_pos"), "id", "name",
+        F.expr("try_cast(created_at as timestamp_ntz)").alias("created_at"), F.col("filters").alias("filters_json"),
+    )
+
+
 def parse_filters(c="filters_json"):
     """The top-level keys of a JSON object with their values as text; null when not a JSON object.
 

@@ -7,7 +7,6 @@ operators of this package; parameters keep their documented defaults.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -554,28 +553,28 @@ def snapshot_visa_blank(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- streams -----------------------------------------------------------------------------------
 
 
-def _fresh_state(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A new state folder for one stream run (progress is kept inside it)."""
-    return store_path(spark, data_dir, f"streams/{name}/{uuid.uuid4().hex}")
+def _stream_state(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The folder of a stream's progress and results; a later run goes on from there and reads only new files."""
+    return store_path(spark, data_dir, f"streams/{name}")
 
 
 def cost_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     stream = stream_common.stream_table(spark, data_dir, "fetch_log", "fetch_log.parquet")
-    return cost_latest.cost_stream_latest(spark, stream, t.metric_rules, _fresh_state(spark, data_dir, "cost_latest"))
+    return cost_latest.cost_stream_latest(spark, stream, t.metric_rules, _stream_state(spark, data_dir, "cost_latest"))
 
 
 def fetch_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = stream_common.stream_table(spark, data_dir, "fetch_log", "fetch_log.parquet")
-    return counters.fetch_health_stream(spark, stream, _fresh_state(spark, data_dir, "fetch_health"))
+    return counters.fetch_health_stream(spark, stream, _stream_state(spark, data_dir, "fetch_health"))
 
 
 def search_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = stream_common.stream_table(spark, data_dir, "searches", "searches.parquet")
-    return counters.search_counts_stream(spark, stream, _fresh_state(spark, data_dir, "search_counts"))
+    return counters.search_counts_stream(spark, stream, _stream_state(spark, data_dir, "search_counts"))
 
 
 def plan_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     stream = stream_common.stream_table(spark, data_dir, "plan_changes", "plan_changes.parquet")
-    return plan_changes_mod.plan_changes_stream(spark, t.plans, stream, _fresh_state(spark, data_dir, "plan_changes"))
+    return plan_changes_mod.plan_changes_stream(spark, t.plans, stream, _stream_state(spark, data_dir, "plan_changes"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
@@ -49,5 +48,5 @@ def store_path(spark: SparkSession, data_dir: str, name: str) -> str:
     Jobs that must be idempotent or resumable write here, so a rerun on the same
     input finds what an earlier run stored.
     """
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{state_root(spark)}/roamrank/{digest}/{name}"

@@ -7,7 +7,7 @@ name, and the files are then validated, ranked by date and compared.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roamrank.functions.numbers import strict_double
@@ -24,6 +24,20 @@ _QUOTED = '"([^"]*+(?:""[^"]*+)*+)"([^,]*+)'
 _FIELD_PATTERN = f",({_QUOTED}|[^,]*+)"
 
 
+def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines (file_name, line_no, text) of the CSV files in a folder, as the functions below take them.
+
+    A file is one key's destinations of one day and is split into lines by one task.  Blank lines are left
+    out, and a line break ends a line within quotes too.
+    """
+    files = spark.read.option("pathGlobFilter", "*.csv").text(folder, wholetext=True)
+    lines = files.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.posexplode(F.split(F.regexp_replace("value", r"^\x{FEFF}", ""), "\r\n|\n|\r")).alias("pos", "text"),
+    )
+    return lines.where("text != ''").select("file_name", (F.col("pos") + 1).alias("line_no"), "text")
+
+
 def snapshot_catalog(lines: DataFrame) -> DataFrame:
     """Snapshot files with their key and date from the name; other names are ignored."""
     files = lines.dropDuplicates(["file_name", "line_no"]).groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
