@@ -2,7 +2,8 @@
 
 The store keeps three small states beside the scored catalog: each city's
 chosen cost row, the newest usable speed page's rows, and the newest home
-passport page's visa-free set, each with the fetch time that ranks it.  A
+passport page's visa-free set, each with the fetch time that ranks it; pages
+are recorded apart from their rows.  A
 batch of new runs is reduced to the same three states, merged by keeping the
 newer entry, and the whole catalog is scored again.  Merged run ids are
 recorded after the states are written, so a rerun after a stop skips them
@@ -27,6 +28,23 @@ def _merged_runs(spark: SparkSession, path: str) -> DataFrame | None:
     return common.latest_version(spark, path)
 
 
+def _keep_newest_page(spark: SparkSession, path: str, version: int, page: DataFrame, rows: DataFrame) -> None:
+    """Store the newer of the stored and the new page, and the rows of that page.
+
+    The page (page_at, page_id) is kept apart from its rows, so a newest page without rows replaces older rows.
+    Only versions before ``version`` are read: a stopped attempt at this version is written anew.
+    """
+    old_page = common.previous_version(spark, f"{path}_page", version)
+    pages = page if old_page is None else old_page.unionByName(page)
+    newest = pages.groupBy(F.lit(1).alias("_all")).agg(F.max(F.struct("page_at", "page_id")).alias("p"))
+    common.write_version(newest.select("p.page_at", "p.page_id"), f"{path}_page", version)
+    old_rows = common.previous_version(spark, path, version)
+    rows = rows if old_rows is None else old_rows.unionByName(rows)
+    # One row at most, so broadcasting it is bounded.
+    newest = F.broadcast(spark.read.parquet(f"{path}_page/v={version}"))
+    common.write_version(rows.join(newest, "page_id", "left_semi"), path, version)
+
+
 def catalog_upsert(
     spark: SparkSession,
     new_log: DataFrame,
@@ -49,50 +67,28 @@ def catalog_upsert(
     version = (common.versions(spark, runs_path) or [0])[-1] + 1
 
     cost_new = catalog.catalog_cost_rows(fresh, metric_rules).select(*_COST_STATE)
-    cost_old = common.latest_version(spark, cost_path)
+    cost_old = common.previous_version(spark, cost_path, version)
     cost_all = cost_new if cost_old is None else cost_old.select(*_COST_STATE).unionByName(cost_new)
     cost_state = latest_by(cost_all, ["city"], ["ok", "fetched_at", "src_order"], _COST_STATE[1:])
     common.write_version(cost_state, cost_path, version)
 
     page = speeds.usable_speed_pages(fresh).withColumn("_all", F.lit(1))
-    page = latest_by(page, ["_all"], ["fetched_at", "attempt_id"], ["attempt_id", "fetched_at"]).drop("_all")
-    # ``page`` is one row at most (a single-group aggregate), so broadcasting it is bounded.
+    page = latest_by(page, ["_all"], ["fetched_at", "attempt_id"], ["attempt_id", "fetched_at"])
+    page = page.select(F.col("fetched_at").alias("page_at"), F.col("attempt_id").alias("page_id"))
     speed_new = (
-        speeds.network_rows(fresh, page.select("attempt_id"))
-        .join(F.broadcast(page.withColumnRenamed("fetched_at", "page_at")), "attempt_id")
-        .select("network", "row_pos", "country", "mbps", "page_at", F.col("attempt_id").alias("page_id"))
+        speeds.network_rows(fresh, page.select(F.col("page_id").alias("attempt_id")))
+        .withColumnRenamed("attempt_id", "page_id")
+        .select("network", "row_pos", "country", "mbps", "page_id")
     )
-    speed_old = common.latest_version(spark, speed_path)
-    speed_all = speed_new if speed_old is None else speed_old.unionByName(speed_new)
-    # One row: the newest page among the stored and the new one.
-    newest = speed_all.groupBy(F.lit(1).alias("_all")).agg(F.max(F.struct("page_at", "page_id")).alias("p"))
-    speed_state = speed_all.join(
-        F.broadcast(newest.select(F.col("p.page_at").alias("page_at"), F.col("p.page_id").alias("page_id"))), ["page_at", "page_id"], "left_semi"
-    )
-    common.write_version(speed_state, speed_path, version)
+    _keep_newest_page(spark, speed_path, version, page, speed_new)
 
     home = visa.home_passport_page(fresh)
-    home_at = fresh.where(F.col("kind") == "visa").select("attempt_id", F.col("fetched_at").alias("page_at")).dropDuplicates(["attempt_id"])
-    home = home.join(home_at, "attempt_id")
-    sections = visa.visa_free_set(visa.home_visa_sections(fresh)).select("country")
-    # The home page is one row at most; its fetch time and id stamp each visa-free country.
-    stamp = home.select("page_at", "attempt_id").collect()
-    if stamp:
-        visa_new = sections.select(
-            "country", F.lit(stamp[0]["page_at"]).cast("timestamp_ntz").alias("page_at"),
-            F.lit(stamp[0]["attempt_id"]).cast("bigint").alias("page_id"),
-        )
-    else:
-        visa_new = sections.limit(0).select("country", F.lit(None).cast("timestamp_ntz").alias("page_at"),
-                                            F.lit(None).cast("bigint").alias("page_id"))
-    visa_old = common.latest_version(spark, visa_path)
-    visa_all = visa_new if visa_old is None else visa_old.unionByName(visa_new)
-    # One row: the newest home passport page among the stored and the new one.
-    newest_v = visa_all.groupBy(F.lit(1).alias("_all")).agg(F.max(F.struct("page_at", "page_id")).alias("p"))
-    visa_state = visa_all.join(
-        F.broadcast(newest_v.select(F.col("p.page_at").alias("page_at"), F.col("p.page_id").alias("page_id"))), ["page_at", "page_id"], "left_semi"
-    )
-    common.write_version(visa_state, visa_path, version)
+    visa_pages = fresh.where(F.col("kind") == "visa").dropDuplicates(["attempt_id"]).join(home, "attempt_id", "left_semi")
+    page = visa_pages.select(F.col("fetched_at").alias("page_at"), F.col("attempt_id").alias("page_id"))
+    # All sections are of the one home page, whose id each visa-free country carries.
+    free = visa.visa_free_set(visa.home_visa_sections(fresh)).select("country", F.lit(1).alias("_all"))
+    visa_new = free.join(page.select("page_id", F.lit(1).alias("_all")), "_all").select("country", "page_id")
+    _keep_newest_page(spark, visa_path, version, page, visa_new)
 
     cost_rows = spark.read.parquet(f"{cost_path}/v={version}").select("city", *PRICE_COLUMNS, "source", "src_order")
     free_set = spark.read.parquet(f"{visa_path}/v={version}").select("country")
