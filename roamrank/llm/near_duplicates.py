@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamrank.llm.components import components, smallest_reachable
@@ -238,11 +238,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     groups = components(same_key_links(one_each, _first_keys)[0])
     grouped = groups.unionByName(groups.select(F.col("parent").alias("node"), "parent").distinct())
-    confirmed = saved(
-        _cells(grouped.select(F.col("node").alias("id"), F.col("parent").alias("cluster")), docs)
-        .mapInArrow(partial(_confirm, width=width, percent=percent), "id long, smallest long")
-    )
-    found = components(copies.unionByName(confirmed))
+    candidates = grouped.select(F.col("node").alias("id"), F.col("parent").alias("cluster"))
+    found = components(copies.unionByName(_confirmed(candidates, docs, width, percent)))
     component = F.coalesce("parent", "id")
     return (
         signed.select("id", "n_shingles").join(found.withColumnRenamed("node", "id"), "id", "left")
@@ -250,21 +247,39 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
-def _cells(clusters: DataFrame, docs: DataFrame) -> DataFrame:
-    """Deal each candidate group's texts into cells in which every two members of the group meet.
+def _confirmed(candidates: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (id, smallest) that connect all similar documents of each candidate group (id, cluster).
 
-    A group is cut into blocks of about BLOCK documents; every two blocks share a cell, so a task never
-    holds a whole large group.
+    A group is cut into blocks of about BLOCK documents, each with the group's first document added.  What
+    is linked with the first document after that needs no comparison among itself, so a group of near
+    copies costs work in proportion to its size.  Only the documents left apart meet all others of a group.
     """
-    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    blocks = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    placed = saved(clusters.join(saved(sizes), "cluster").withColumn("block", blocks))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    low, high = F.least("block", "other"), F.greatest("block", "other")
-    return (
-        placed.join(docs, "id")
-        .select("*", other.alias("other"))
-        .select(F.xxhash64("cluster", low, high).alias("cell"), (F.col("block") > F.col("other")).cast("int").alias("side"), "id", "text")
-        .repartition("cell")
-        .sortWithinPartitions("cell")
+    kind, confirm = "id long, smallest long", partial(_confirm, width=width, percent=percent)
+    sizes = candidates.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    placed = saved(candidates.join(sizes, "cluster"))
+    own = F.when(F.col("id") == F.col("cluster"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_block("blocks")))
+    near = placed.join(docs, "id").select("cluster", F.explode(own).alias("block"), F.lit(0).alias("side"), "id", "text")
+    near = components(_in_cells(near, "cluster", "block").mapInArrow(confirm, kind)).select(F.col("node").alias("id"), F.col("parent").alias("smallest"))
+
+    apart = F.coalesce("smallest", "id") != F.col("cluster")
+    large = saved(placed.where("blocks > 1").join(near, "id", "left").select("id", "cluster", apart.alias("apart")))
+    sizes = large.groupBy("cluster").agg(
+        F.ceil(F.count_if("apart") / BLOCK).cast("int").alias("apart_blocks"), F.ceil(F.count_if(~F.col("apart")) / BLOCK).cast("int").alias("other_blocks")
     )
+    block = F.when(F.col("apart"), _block("apart_blocks")).otherwise(F.col("apart_blocks") + _block("other_blocks"))
+    partners = F.col("apart_blocks") + F.when(F.col("apart"), F.col("other_blocks")).otherwise(0)
+    far = (
+        large.join(sizes.where("apart_blocks > 0"), "cluster").select("id", "cluster", block.alias("block"), partners.alias("partners"))
+        .join(docs, "id").select("*", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)).alias("partner"))
+        .select("cluster", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"), (F.col("block") > F.col("partner")).cast("int").alias("side"), "id", "text")
+    )
+    return near.unionByName(_in_cells(far, "cluster", "low", "high").mapInArrow(confirm, kind))
+
+
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("id"), F.greatest(F.col(blocks), F.lit(1))).cast("int")
+
+
+def _in_cells(rows: DataFrame, *key: str) -> DataFrame:
+    """Bring the texts that share a key together in one task, one key after another."""
+    return rows.select(F.xxhash64(*key).alias("cell"), "side", "id", "text").repartition("cell").sortWithinPartitions("cell")
