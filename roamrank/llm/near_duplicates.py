@@ -256,7 +256,7 @@ def _confirmed(candidates: DataFrame, docs: DataFrame, width: int, percent: int)
     """
     kind, confirm = "id long, smallest long", partial(_confirm, width=width, percent=percent)
     sizes = candidates.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = saved(candidates.join(sizes, "cluster"))
+    placed = saved(candidates.join(saved(sizes), "cluster"))
     own = F.when(F.col("id") == F.col("cluster"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_block("blocks")))
     near = placed.join(docs, "id").select("cluster", F.explode(own).alias("block"), F.lit(0).alias("side"), "id", "text")
     near = components(_in_cells(near, "cluster", "block").mapInArrow(confirm, kind)).select(F.col("node").alias("id"), F.col("parent").alias("smallest"))
@@ -269,7 +269,7 @@ def _confirmed(candidates: DataFrame, docs: DataFrame, width: int, percent: int)
     block = F.when(F.col("apart"), _block("apart_blocks")).otherwise(F.col("apart_blocks") + _block("other_blocks"))
     partners = F.col("apart_blocks") + F.when(F.col("apart"), F.col("other_blocks")).otherwise(0)
     far = (
-        large.join(sizes.where("apart_blocks > 0"), "cluster").select("id", "cluster", block.alias("block"), partners.alias("partners"))
+        large.join(saved(sizes.where("apart_blocks > 0")), "cluster").select("id", "cluster", block.alias("block"), partners.alias("partners"))
         .join(docs, "id").select("*", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)).alias("partner"))
         .select("cluster", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"), (F.col("block") > F.col("partner")).cast("int").alias("side"), "id", "text")
     )
