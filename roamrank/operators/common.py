@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roamrank.session import file_system, state_root
+
+
 def latest_by(df: DataFrame, keys: list[str], order_cols: list[str], value_cols: list[str]) -> DataFrame:
     """Per key, the row with the greatest ``order_cols`` (compared in order), as a partial aggregate.
 
@@ -30,13 +35,11 @@ def materialize(df: DataFrame) -> DataFrame:
     are joined back, several summaries of one result), so the expensive
     upstream work such as page parsing runs once and the plan stays small.
     One write job, no recomputation, and the stored copy survives the loss of
-    an executor.
+    an executor.  The copy is removed when the application ends.
     """
-    import uuid
-
-    from roamrank.session import state_root
-
     spark = df.sparkSession
     path = f"{state_root(spark)}/_materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    files, stored = file_system(spark, path)
+    files.deleteOnExit(stored)
     return spark.read.parquet(path)

@@ -561,7 +561,7 @@ def _stream_state(spark: SparkSession, data_dir: str, name: str) -> str:
 def cost_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     stream = stream_common.stream_table(spark, data_dir, "fetch_log", "fetch_log.parquet")
-    return cost_latest.cost_stream_latest(spark, stream, t.metric_rules, _stream_state(spark, data_dir, "cost_latest"))
+    return cost_latest.cost_stream_latest(spark, stream, t.metric_rules, _stream_state(spark, data_dir, "cost_latest_by_city"))
 
 
 def fetch_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -577,4 +577,4 @@ def search_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     stream = stream_common.stream_table(spark, data_dir, "plan_changes", "plan_changes.parquet")
-    return plan_changes_mod.plan_changes_stream(spark, t.plans, stream, _stream_state(spark, data_dir, "plan_changes"))
+    return plan_changes_mod.plan_changes_stream(spark, t.plans, stream, _stream_state(spark, data_dir, "plan_store_by_id"))

@@ -27,8 +27,8 @@ def state_root(spark: SparkSession) -> str:
     """The shared folder for stored tables and stream progress.
 
     This is the folder the cluster names in ``spark.checkpoint.dir`` (or the one
-    set with ``SparkContext.setCheckpointDir``).  When neither is set, the
-    session's warehouse folder is used, which is shared storage on a cluster.
+    set with ``SparkContext.setCheckpointDir``).  Only a local session may leave
+    both unset; it uses a folder in its warehouse.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -37,11 +37,19 @@ def state_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_roamrank_state"
         spark.sparkContext.setCheckpointDir(root + "/_checkpoints")
     return root.rstrip("/")
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it names it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def store_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """A stable folder for table ``name`` derived from the input folder ``data_dir``.
 
