@@ -92,4 +92,4 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in all documents: where they stand and how sure the forest is; values are masked."""
     found = find_secrets(_table(spark, data_dir, "documents"))
-    return found.select("doc_id", "start", F.length("value").alias("length"), F.concat(F.substring("value", 1, 4), F.lit("...")).alias("masked"), "probability")
+    return found.select("doc_id", "start", F.length("value").alias("length"), F.concat(F.col("value").substr(F.lit(1), F.least(F.lit(4), F.floor(F.length("value") / 4).cast("int"))), F.lit("...")).alias("masked"), "probability")

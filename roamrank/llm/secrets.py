@@ -1,6 +1,7 @@
 """Find credentials in texts, with a random forest that removes false positives.
 
-Any long run of key characters is a candidate.  The forest judges it by its length, its transitions between
+Any long run of key characters is a candidate, and whatever is assigned to a credential's name or stands
+in the user part of a URL, of any length and characters.  The forest judges it by its length, its transitions between
 kinds of characters, how much of it is made of the text's own vocabulary, the document's path, and the
 words before it; it is trained from labelled findings.
 """
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamrank.llm.shared import saved
@@ -24,9 +25,15 @@ from roamrank.llm.shared import saved
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_\-]{16,}={0,2}")
 CREDENTIAL_WORDS = re.compile(r"pass|pwd|secret|token|key|credential|auth|bearer", re.I)
 HARMLESS_WORDS = re.compile(r"sha\d*|md5|checksum|digest|commit|uuid|example|sample|dummy|placeholder|https?:", re.I)
+NAMED = re.compile(
+    r"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|(?:api|access|private|secret)key|(?-i:(?<![a-z]))key|credentials?|auth(?:orization)?)(?-i:(?![a-z]))[\w.\-]*"
+    r"[\"']?\s*(?:=>|:=|=|:)\s*(?:(?:bearer|basic)\s+)?"
+    r"(?:\"(?P<double>[^\"\n]*[^\"\s][^\"\n]*)\"|'(?P<single>[^'\n]*[^'\s][^'\n]*)'|(?P<bare>[^\s\"']\S*(?<![,;)\]}\"'])))", re.I
+)
+USER_PART = re.compile(r"://(?:[^\s/:@]*(?P<colon>:))?(?P<user>[^\s/]+)(?=@)")
 SAMPLE_PATHS = re.compile(r"test|example|sample|mock|fixture|docs?\b", re.I)
 ACCESS_KEY = r"^(AKIA|ASIA)[A-Z0-9]{12,}$"
-FEATURES = ["length", "changes", "digits", "capitals", "entropy", "coverage", "assigned", "credential_word", "harmless_word", "sample_path"]
+FEATURES = ["length", "changes", "digits", "capitals", "entropy", "coverage", "assigned", "credential_word", "harmless_word", "sample_path", "named", "quoted", "symbols"]
 FINDING = "doc_id long, start int, value string, " + ", ".join(f"{f} double" for f in FEATURES)
 
 
@@ -34,11 +41,11 @@ def _kind(c: str) -> int:
     return 0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3
 
 
-def describe(text: str, start: int, value: str, path: str) -> tuple[float, ...]:
+def describe(text: str, start: int, value: str, path: str, named: bool = False) -> tuple[float, ...]:
     """The features of one candidate, in the order of FEATURES."""
     n = len(value)
     kinds = list(map(_kind, value))
-    grams = [value[k : k + 4] for k in range(0, n - 3, 2)]
+    grams = [value[k : k + 4] for k in range(0, n - 3, 2)] or [value]
     near = text[max(0, start - 2000) : start] + "\n" + text[start + n : start + n + 2000]
     before = text[max(0, start - 40) : start]
     return (
@@ -52,19 +59,42 @@ def describe(text: str, start: int, value: str, path: str) -> tuple[float, ...]:
         float(bool(CREDENTIAL_WORDS.search(before))),
         float(bool(HARMLESS_WORDS.search(before))),
         float(bool(SAMPLE_PATHS.search(path))),
+        float(named),
+        float(before[-1:] in ("'", '"')),
+        sum(not c.isalnum() for c in value) / n,
     )
 
 
+def _spots(text: str) -> Iterator[tuple[int, str, bool]]:
+    """Start, value and whether a credential's name or a URL marks it, of all candidates; none overlap."""
+    end, marked = 0, []
+    if "://" in text:
+        marked += [(m.start("user"), m["user"], bool(m["colon"])) for m in USER_PART.finditer(text)]
+    if "=" in text or ":" in text:
+        marked += [(m.start(m.lastgroup), m[m.lastgroup], True) for m in NAMED.finditer(text)]
+    runs = [(m.start(), m[0], False) for m in CANDIDATE.finditer(text) if len(m[0]) >= 24 or not m[0].isalpha()]
+    taken: list[tuple[int, str, bool]] = []
+    for start, value, named in sorted(marked, key=lambda spot: spot[0]):
+        if start >= end:
+            taken.append((start, value, named))
+            end = start + len(value)
+    k = 0
+    for start, value, named in runs:
+        while k < len(taken) and taken[k][0] + len(taken[k][1]) <= start:
+            k += 1
+        if k == len(taken) or taken[k][0] >= start + len(value):
+            yield start, value, named
+    yield from taken
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "start", "value", *FEATURES]
     for batch in batches:
         columns: list[list] = [[] for _ in names]
         for doc_id, text, path in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "path"))):
-            for found in CANDIDATE.finditer(text or ""):
-                value = found[0]
-                if len(value) >= 24 or not value.isalpha():
-                    for column, v in zip(columns, (doc_id, found.start(), value, *describe(text, found.start(), value, path or ""))):
-                        column.append(v)
+            for start, value, named in _spots(text or ""):
+                for column, v in zip(columns, (doc_id, start, value, *describe(text, start, value, path or "", named))):
+                    column.append(v)
         kinds = [pa.int64(), pa.int32(), pa.string(), *[pa.float64()] * len(FEATURES)]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
@@ -72,7 +102,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def candidates(docs: DataFrame, path_col: str = "source") -> DataFrame:
     """Every candidate of every text, with its place and features.
 
-    Runs of letters alone count from 24 characters on, others from 16.  Null texts have none.
+    Values that a credential's name or a URL marks count at any length, other runs of letters alone from 24
+    characters on, and others from 16.  Null texts have none.
     """
     path = F.col(path_col).cast("string") if path_col in docs.columns else F.lit("")
     return docs.select(F.col("doc_id").cast("long"), "text", path.alias("path")).mapInArrow(_scan, FINDING)
@@ -81,12 +112,13 @@ def candidates(docs: DataFrame, path_col: str = "source") -> DataFrame:
 def settled(found: DataFrame) -> DataFrame:
     """Findings that need no reviewer, with their `label`, to train from where no reviewed ones exist.
 
-    A provider's access-key format, or a mix of letters and digits assigned to a credential's name, is a
-    secret (1); digits alone, as in card and account numbers, letters alone that the text's own vocabulary
+    A provider's access-key format, or a value assigned to a credential's name that is quoted or more than
+    letters, is a secret (1); so is a mix of letters and digits near such a name.  Digits alone, as in card and account numbers, letters alone that the text's own vocabulary
     makes up, and values called a checksum or an example are none (0).  Others are left out.
     """
-    secret = F.col("value").rlike(ACCESS_KEY) | ((F.col("assigned") > 0) & (F.col("credential_word") > 0) & F.col("digits").between(0.1, 0.95))
-    label = F.when(F.col("harmless_word") > 0, 0).when(secret, 1).when((F.col("digits") == 1) | (F.col("digits") == 0) & (F.col("coverage") > 0.3), 0)
+    sure = F.col("value").rlike(ACCESS_KEY) | ((F.col("named") > 0) & ((F.col("quoted") > 0) | ~F.col("value").rlike(r"^\p{L}+$")))
+    secret = ((F.col("assigned") > 0) & (F.col("credential_word") > 0) & F.col("digits").between(0.1, 0.95))
+    label = F.when(F.col("harmless_word") > 0, 0).when(sure | secret, 1).when((F.col("digits") == 1) | (F.col("digits") == 0) & (F.col("coverage") > 0.3), 0)
     return found.withColumn("label", label).where("label is not null")
 
 
@@ -112,8 +144,20 @@ def find_secrets(docs: DataFrame, reviewed: DataFrame | None = None, path_col: s
 
 
 def without_secrets(docs: DataFrame, secrets: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """The documents with each secret found in them replaced by `mark`; all rows and columns stay."""
-    own = secrets.groupBy(F.col("doc_id").alias("_owner")).agg(F.collect_set("value").alias("_secrets"))
-    clean = F.aggregate(F.sort_array("_secrets", asc=False), F.col("text"), lambda text, value: F.replace(text, value, F.lit(mark)))
+    """The documents with each secret found in them replaced by `mark`; all rows and columns stay.
+
+    A value of 16 characters or more is replaced wherever its document repeats it, a shorter one, which can be
+    an ordinary word elsewhere, only where it was found.
+    """
+    own = secrets.groupBy(F.col("doc_id").alias("_owner")).agg(F.sort_array(F.collect_set(F.struct("start", "value")), asc=False).alias("_secrets"))
+
+    def hidden(text: Column, spot: Column) -> Column:
+        start, size = spot["start"], F.length(spot["value"])
+        there = text.substr(start + 1, size) == spot["value"]
+        return F.when(there, F.concat(text.substr(F.lit(1), start), F.lit(mark), text.substr(start + size + 1, F.length(text)))).otherwise(text)
+
+    clean = F.aggregate("_secrets", F.col("text"), hidden)
+    long = F.sort_array(F.filter(F.col("_secrets.value"), lambda value: F.length(value) >= 16), asc=False)
+    clean = F.aggregate(long, clean, lambda text, value: F.replace(text, value, F.lit(mark)))
     joined = docs.join(own, docs["doc_id"].cast("long").eqNullSafe(F.col("_owner")) & F.col("_secrets").isNotNull(), "left")
     return joined.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)
