@@ -24,7 +24,8 @@ from roamrank.llm.shared import saved
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_\-]{16,}={0,2}")
 CREDENTIAL_WORDS = re.compile(r"pass|pwd|secret|token|key|credential|auth|bearer", re.I)
-HARMLESS_WORDS = re.compile(r"sha\d*|md5|checksum|digest|commit|uuid|example|sample|dummy|placeholder|https?:", re.I)
+#: A word that says what the value right after it is.
+HARMLESS_WORDS = re.compile(r"\b(?:sha-?\d*|md5|checksum|digest|commit|uuid|example|sample|dummy|placeholder)\b[\"']?\s*[:=]?\s*[\"']?$", re.I)
 NAMED = re.compile(
     r"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|(?:api|access|private|secret)key|(?-i:(?<![a-z]))key|credentials?|auth(?:orization)?)(?-i:(?![a-z]))[\w.\-]*"
     r"[\"']?\s*(?:=>|:=|=|:)\s*(?:(?:bearer|basic)\s+)?"
@@ -113,12 +114,12 @@ def settled(found: DataFrame) -> DataFrame:
     """Findings that need no reviewer, with their `label`, to train from where no reviewed ones exist.
 
     A provider's access-key format, or a value assigned to a credential's name that is quoted or more than
-    letters, is a secret (1); so is a mix of letters and digits near such a name.  Digits alone, as in card and account numbers, letters alone that the text's own vocabulary
+    letters, is a secret (1), whatever stands around it; so is a mix of letters and digits near such a name.  Digits alone, as in card and account numbers, letters alone that the text's own vocabulary
     makes up, and values called a checksum or an example are none (0).  Others are left out.
     """
     sure = F.col("value").rlike(ACCESS_KEY) | ((F.col("named") > 0) & ((F.col("quoted") > 0) | ~F.col("value").rlike(r"^\p{L}+$")))
     secret = ((F.col("assigned") > 0) & (F.col("credential_word") > 0) & F.col("digits").between(0.1, 0.95))
-    label = F.when(F.col("harmless_word") > 0, 0).when(sure | secret, 1).when((F.col("digits") == 1) | (F.col("digits") == 0) & (F.col("coverage") > 0.3), 0)
+    label = F.when(sure, 1).when(F.col("harmless_word") > 0, 0).when(secret, 1).when((F.col("digits") == 1) | (F.col("digits") == 0) & (F.col("coverage") > 0.3), 0)
     return found.withColumn("label", label).where("label is not null")
 
 
