@@ -15,6 +15,7 @@ from roamrank.llm.secrets import find_secrets
 from roamrank.llm.shared import saved, shared_folder
 from roamrank.llm.similar_vectors import similar_vectors
 from roamrank.llm.toxicity import train_toxicity
+from roamrank.llm.vector_packing import Limits, pack_examples
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,6 +61,11 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_sequences(packing.token_pieces(_table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json")))
 
 
+def pack_documents_within_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the tokens of all documents into sequences of 4,096 with at most 128 segments each."""
+    return pack_examples(_table(spark, data_dir, "documents"), vocabulary("word_bpe_49k.json"), Limits(tokens=4096, segments=128, loss_tokens=4096))
+
+
 def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of all documents, and which exceed 2,048."""
     return tokens.count_tokens(_table(spark, data_dir, "documents"), vocabulary("word_bpe_49k.json"))

@@ -7,7 +7,7 @@ of its parts.  A worker keeps the parts that it has met, up to MEMO of them, and
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache, partial
 
 import numpy as np
@@ -86,10 +86,13 @@ class ByteTokens:
         return out
 
 
-class WordCounts:
-    """Token counts of a vocabulary that lower-cases and drops white space, read from its tokenizers JSON file."""
+class WordTokens:
+    """Tokens of a vocabulary that lower-cases and drops white space, read from its tokenizers JSON file.
 
-    def __init__(self, path: str):
+    `kept` turns the ids of a piece of text into what is remembered of it: a number or bytes that add up.
+    """
+
+    def __init__(self, path: str, kept: Callable[[list[int]], int | bytes]):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
@@ -97,54 +100,65 @@ class WordCounts:
         self._tokenizer.no_padding()
         self._normal, self._merge = self._tokenizer.normalizer.normalize_str, self._tokenizer.model.tokenize
         self._bytes = _byte_characters()
-        self._words: dict[str, int] = {}
-        self._pieces: dict[str, int] = {}
+        self._kept = kept
+        self._words: dict[str, int | bytes] = {}
+        self._pieces: dict[str, int | bytes] = {}
 
-    def _count(self, text: str) -> int:
-        return len(self._tokenizer.encode(text, add_special_tokens=False).ids)
+    def _encode(self, text: str) -> int | bytes:
+        return self._kept(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _count_piece(self, piece: str) -> int:
+    def _encode_piece(self, piece: str) -> int | bytes:
         """Tokens of one pre-token; letters alone go straight to the merges."""
         plain = piece if piece.isascii() else self._normal(piece)
         if not plain.isalpha():
-            return self._count(piece)
-        return len(self._merge(plain if plain.isascii() else "".join(self._bytes[b] for b in plain.encode())))
+            return self._encode(piece)
+        tokens = self._merge(plain if plain.isascii() else "".join(self._bytes[b] for b in plain.encode()))
+        return self._kept([token.id for token in tokens])
+
+    def _learn(self, word: str) -> int | bytes:
+        """Tokens of a new word: those of its letters and of the punctuation behind them.
 
-    def _learn(self, word: str) -> int:
-        """Tokens of a new word: those of its letters and of the punctuation behind them."""
+        Letters that do not stay letters when lower-cased, such as a capital I with a dot, join the
+        punctuation behind them, so such a word is encoded as a whole.
+        """
         letters = word.rstrip(_MARKS)
         marks = word[len(letters) :]
-        if not letters.isalpha():
+        if not letters.isalpha() or not (letters.isascii() or self._normal(letters).isalpha()):
             letters, marks = word, ""
-        total = 0
+        total = self._kept([])
         for piece in (letters.lower() if letters.isascii() else letters, marks):
             if piece:
                 if piece not in self._pieces:
-                    self._pieces[piece] = self._count_piece(piece)
+                    self._pieces[piece] = self._encode_piece(piece)
                 total += self._pieces[piece]
         return total
 
-    def counts(self, texts: list[str]) -> list[int]:
-        """Tokens of each text: its words' counts, each distinct word having been encoded once, summed."""
+    def words(self, texts: list[str]) -> list[list[int | bytes]]:
+        """For each text what is kept of its words in order, each distinct word having been encoded once."""
         for known in (self._words, self._pieces):
             if len(known) > MEMO:
                 known.clear()
         words = [[] if any(c in t for c in _SEPARATORS) else t.split() for t in texts]
         for word in set().union(*words).difference(self._words):
             self._words[word] = self._learn(word)
-        return [sum(map(self._words.__getitem__, own)) if own else self._count(t) for t, own in zip(texts, words)]
+        return [list(map(self._words.__getitem__, own)) if own else [self._encode(t)] for t, own in zip(texts, words)]
+
+
+def id_bytes(ids: list[int]) -> bytes:
+    """Token ids as little-endian unsigned 32-bit integers."""
+    return np.array(ids, dtype="<u4").tobytes()
 
 
-byte_tokens, word_counts = cache(ByteTokens), cache(WordCounts)
+byte_tokens, word_tokens = cache(ByteTokens), cache(WordTokens)
 
 
 def _counted(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    counter = word_counts(path)
+    counter = word_tokens(path, len)
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             part = batch.slice(start, 500)
             texts = part.column(1).fill_null("").to_pylist()
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array([len(t.encode()) for t in texts], pa.int64()), pa.array(counter.counts(texts), pa.int64())], ["id", "n_bytes", "n_tokens"])
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array([len(t.encode()) for t in texts], pa.int64()), pa.array([sum(own) for own in counter.words(texts)], pa.int64())], ["id", "n_bytes", "n_tokens"])
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 2048, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
