@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamrank.llm.shared import saved
-from roamrank.llm.vectors import packed_blocks, unpacked, usable_vectors
+from roamrank.llm.vectors import for_each_length, packed_blocks, unpacked, usable_vectors
 
 SHARD = 8192
 QUERIES = 256
@@ -132,10 +132,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, width:
 
     Returns query_id, rank (from 1), vec_id and score, the exact inner product in double precision; ties
     go to the smaller id.  A query is not its own neighbour.  With k candidates or fewer, all are returned.
-    Rows that `usable_vectors` leaves out are neither queries nor found.  `width` is how many near rows a
-    walk keeps; a larger one finds more of the true neighbours.
+    Rows that `usable_vectors` leaves out are neither queries nor found, and a query finds only vectors of its own
+    length.  `width` is how many near rows a walk keeps; a larger one finds more of the true neighbours.
     """
     rows = saved(usable_vectors(vectors, id_col, vector_col))
+    return for_each_length(rows, partial(_nearest, is_query=is_query, k=k, width=width))
+
+
+def _nearest(rows: DataFrame, is_query: Column, k: int, width: int) -> DataFrame:
+    """The neighbours found among vectors of one length."""
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     count, longest, asked = rows.agg(F.count("*"), F.max(length), F.count_if(is_query)).first()
     shards, blocks = max(1, -(-count // SHARD)), max(1, -(-asked // QUERIES))

@@ -26,10 +26,12 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_\-]{16,}={0,2}")
 CREDENTIAL_WORDS = re.compile(r"pass|pwd|secret|token|key|credential|auth|bearer", re.I)
 #: A word that says what the value right after it is.
 HARMLESS_WORDS = re.compile(r"\b(?:sha-?\d*|md5|checksum|digest|commit|uuid|example|sample|dummy|placeholder)\b[\"']?\s*[:=]?\s*[\"']?$", re.I)
+#: A credential's name, with up to 64 more characters of an identifier, and the value assigned to it.  The loops before a
+#: quote or an equals sign are possessive or bounded, so that text without one costs no more than its length.
 NAMED = re.compile(
-    r"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|(?:api|access|private|secret)key|(?-i:(?<![a-z]))key|credentials?|auth(?:orization)?)(?-i:(?![a-z]))[\w.\-]*"
+    r"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|(?:api|access|private|secret)key|(?-i:(?<![a-z]))key|credentials?|auth(?:orization)?)(?-i:(?![a-z]))[\w.\-]{0,64}+"
     r"[\"']?\s*(?:=>|:=|=|:)\s*(?:(?:bearer|basic)\s+)?"
-    r"(?:\"(?P<double>[^\"\n]*[^\"\s][^\"\n]*)\"|'(?P<single>[^'\n]*[^'\s][^'\n]*)'|(?P<bare>[^\s\"']\S*(?<![,;)\]}\"'])))", re.I
+    r"(?:\"(?P<double>[^\S\n]*+[^\"\s][^\"\n]*+)\"|'(?P<single>[^\S\n]*+[^'\s][^'\n]*+)'|(?P<bare>[^\s\"']\S*(?<![,;)\]}\"'])))", re.I
 )
 USER_PART = re.compile(r"://(?:[^\s/:@]*(?P<colon>:))?(?P<user>[^\s/]+)(?=@)")
 SAMPLE_PATHS = re.compile(r"test|example|sample|mock|fixture|docs?\b", re.I)
@@ -48,6 +50,7 @@ def describe(text: str, start: int, value: str, path: str, named: bool = False)
     kinds = list(map(_kind, value))
     grams = [value[k : k + 4] for k in range(0, n - 3, 2)] or [value]
     near = text[max(0, start - 2000) : start] + "\n" + text[start + n : start + n + 2000]
+    known = near if n < 1000 else {near[k : k + 4] for k in range(len(near) - 3)}
     before = text[max(0, start - 40) : start]
     return (
         float(n),
@@ -55,7 +58,7 @@ def describe(text: str, start: int, value: str, path: str, named: bool = False)
         kinds.count(0) / n,
         kinds.count(2) / n,
         -sum(c / n * math.log2(c / n) for c in Counter(value).values()),
-        sum(g in near for g in grams) / len(grams),
+        sum(g in known for g in grams) / len(grams),
         float(before.rstrip(" \"'")[-1:] in ("=", ":")),
         float(bool(CREDENTIAL_WORDS.search(before))),
         float(bool(HARMLESS_WORDS.search(before))),

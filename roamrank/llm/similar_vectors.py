@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from roamrank.llm.components import components
 from roamrank.llm.shared import saved
-from roamrank.llm.vectors import matrix, packed_blocks, unpacked, usable_vectors
+from roamrank.llm.vectors import for_each_length, matrix, packed_blocks, unpacked, usable_vectors
 
 PIVOTS = 8
 BLOCK = 4096
@@ -128,14 +128,8 @@ def _compare(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.Re
             waiting = {(low, high): data}
 
 
-def similar_vectors(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """Link all vectors whose cosine in double precision is `cosine` or more.
-
-    Returns one row per row of `vectors`: the id, n_links (other vectors linked directly), component_id
-    (the smallest id reachable, itself included) and kept (whether it is that id).  Rows that
-    `usable_vectors` leaves out link with nothing.
-    """
-    rows = saved(usable_vectors(vectors, id_col, vector_col))
+def _links(rows: DataFrame, cosine: float) -> DataFrame:
+    """(id, links, root) for the linked vectors of one length; an id has a row for each block that it was compared with."""
     pivots = _unit(matrix(first["vector"])) if (first := rows.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).toArrow()).num_rows else np.zeros((1, 1))
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +155,18 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec
                     yield pa.RecordBatch.from_arrays([pa.array([min(own, other)], pa.int32()), pa.array([max(own, other)], pa.int32()), batch["data"].slice(k, 1)], ["low", "high", "data"])
 
     pairs = saved(packed_blocks(blocked, "part", cover_tree)).mapInArrow(partners, "low int, high int, data binary")
-    found = saved(pairs.repartition("low", "high").sortWithinPartitions("low", "high").mapInArrow(partial(_compare, cosine=cosine), "id long, links long, root long"))
+    return saved(pairs.repartition("low", "high").sortWithinPartitions("low", "high").mapInArrow(partial(_compare, cosine=cosine), "id long, links long, root long"))
+
+
+def similar_vectors(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+    """Link all vectors whose cosine in double precision is `cosine` or more.
+
+    Returns one row per row of `vectors`: the id, n_links (other vectors linked directly), component_id
+    (the smallest id reachable, itself included) and kept (whether it is that id).  Rows that
+    `usable_vectors` leaves out link with nothing, and vectors of different lengths do not link.
+    """
+    rows = saved(usable_vectors(vectors, id_col, vector_col))
+    found = for_each_length(rows, partial(_links, cosine=cosine))
     linked = found.groupBy("id").agg(F.sum("links").alias("n_links")).join(components(found.select("id", "root")).withColumnRenamed("node", "id"), "id", "left")
     component = F.coalesce("parent", id_col)
     return (

@@ -7,6 +7,7 @@ of its parts.  A worker keeps the parts that it has met, up to MEMO of them, and
 from __future__ import annotations
 
 import json
+import struct
 from collections.abc import Callable, Iterator
 from functools import cache, partial
 
@@ -107,13 +108,12 @@ class WordTokens:
     def _encode(self, text: str) -> int | bytes:
         return self._kept(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _encode_piece(self, piece: str) -> int | bytes:
-        """Tokens of one pre-token; letters alone go straight to the merges."""
-        plain = piece if piece.isascii() else self._normal(piece)
-        if not plain.isalpha():
-            return self._encode(piece)
-        tokens = self._merge(plain if plain.isascii() else "".join(self._bytes[b] for b in plain.encode()))
-        return self._kept([token.id for token in tokens])
+    def _merged(self, letters: str) -> int | bytes:
+        """Tokens of lower-case letters, which go straight to the merges."""
+        if letters not in self._pieces:
+            shown = letters if letters.isascii() else "".join(map(self._bytes.__getitem__, letters.encode()))
+            self._pieces[letters] = self._kept([token.id for token in self._merge(shown)])
+        return self._pieces[letters]
 
     def _learn(self, word: str) -> int | bytes:
         """Tokens of a new word: those of its letters and of the punctuation behind them.
@@ -122,31 +122,30 @@ class WordTokens:
         punctuation behind them, so such a word is encoded as a whole.
         """
         letters = word.rstrip(_MARKS)
+        plain = letters.lower() if letters.isascii() else self._normal(letters)
+        if not letters.isalpha() or not plain.isalpha():
+            return self._encode(word)
         marks = word[len(letters) :]
-        if not letters.isalpha() or not (letters.isascii() or self._normal(letters).isalpha()):
-            letters, marks = word, ""
-        total = self._kept([])
-        for piece in (letters.lower() if letters.isascii() else letters, marks):
-            if piece:
-                if piece not in self._pieces:
-                    self._pieces[piece] = self._encode_piece(piece)
-                total += self._pieces[piece]
-        return total
+        if not marks:
+            return self._merged(plain)
+        if marks not in self._pieces:
+            self._pieces[marks] = self._encode(marks)
+        return self._merged(plain) + self._pieces[marks]
 
     def words(self, texts: list[str]) -> list[list[int | bytes]]:
         """For each text what is kept of its words in order, each distinct word having been encoded once."""
         for known in (self._words, self._pieces):
             if len(known) > MEMO:
                 known.clear()
-        words = [[] if any(c in t for c in _SEPARATORS) else t.split() for t in texts]
-        for word in set().union(*words).difference(self._words):
+        words = [None if any(c in t for c in _SEPARATORS) else t.split() for t in texts]
+        for word in set().union(*filter(None, words)).difference(self._words):
             self._words[word] = self._learn(word)
-        return [list(map(self._words.__getitem__, own)) if own else [self._encode(t)] for t, own in zip(texts, words)]
+        return [[self._encode(t)] if own is None else list(map(self._words.__getitem__, own)) for t, own in zip(texts, words)]
 
 
 def id_bytes(ids: list[int]) -> bytes:
     """Token ids as little-endian unsigned 32-bit integers."""
-    return np.array(ids, dtype="<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 byte_tokens, word_tokens = cache(ByteTokens), cache(WordTokens)

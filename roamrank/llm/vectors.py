@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,16 +15,19 @@ from pyspark.sql import functions as F
 def usable_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """(id, vector) of the rows that can be compared, one per id.
 
-    Left out are null ids, vectors that are null, empty, all zero or hold null or non-finite components, and
-    those of another length than most.  Of rows that repeat an id, the smallest vector counts.
+    Left out are null ids and vectors that are null, empty, all zero or hold null or non-finite components.  Of
+    rows that repeat an id, the smallest vector counts.
     """
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    rows = (
-        vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
-        .where(F.col("id").isNotNull() & F.col("vector").isNotNull()).where(finite & F.exists("vector", lambda x: x != 0))
-    )
-    length = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("vector") == (length["n"] if length else 0)).groupBy("id").agg(F.min("vector").alias("vector"))
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    rows = rows.where(F.col("id").isNotNull() & F.col("vector").isNotNull()).where(finite & F.exists("vector", lambda x: x != 0))
+    return rows.groupBy("id").agg(F.min("vector").alias("vector"))
+
+
+def for_each_length(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What `step` makes of the vectors of each length, all together: vectors of two models cannot be compared."""
+    lengths = sorted(r["n"] for r in rows.select(F.size("vector").alias("n")).distinct().collect())
+    return reduce(DataFrame.unionByName, [step(rows.where(F.size("vector") == n)) for n in lengths] or [step(rows)])
 
 
 def matrix(column: pa.Array) -> np.ndarray:

@@ -71,6 +71,14 @@ def test_nearest_neighbours_find_most_of_the_true_ones(spark):
     assert nearest_neighbours(table.where("vec_id < 3"), F.lit(True)).count() == 6
 
 
+def test_vectors_of_each_length_are_compared_among_themselves(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.01]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.01, 0.0]), (5, [0.0, 1.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in similar_vectors(table).collect()} == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (0, 5)}
+    got = {(r["query_id"], r["rank"]): r["vec_id"] for r in nearest_neighbours(table, F.lit(True), k=5).collect()}
+    assert got == {(1, 1): 2, (2, 1): 1, (3, 1): 4, (3, 2): 5, (4, 1): 3, (4, 2): 5, (5, 1): 4, (5, 2): 3}
+
+
 def test_components_of_chains_stars_and_repeats(spark):
     links = [(k, k + 1) for k in range(50)] + [(100, k) for k in range(101, 160)] + [(7, 7), (200, 201), (201, 200)]
     got = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
