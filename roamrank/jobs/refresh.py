@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roamrank.jobs import snapshot_store as store
@@ -21,15 +21,25 @@ def _no_rows(spark: SparkSession, columns: list[str]) -> DataFrame:
     return spark.createDataFrame([], ", ".join(f"{c} {kinds[c]}" for c in columns))
 
 
+def _of_current_runs(stored: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    """Rows of the runs in the log; the store may hold runs of an earlier, longer one."""
+    return stored.join(fetch_log.select("run_id").distinct(), "run_id", "left_semi").select(*stored.columns)
+
+
+def _read_runs(spark: SparkSession, path: str, table: DataFrame) -> DataFrame:
+    """A table stored by run, with the columns and types of ``table``; empty when nothing was ever written."""
+    if not store.is_stored(spark, path):
+        return spark.createDataFrame([], table.schema)
+    return spark.read.schema(table.schema).parquet(path).select(*table.columns)
+
+
 def cost_ingest(spark: SparkSession, fetch_log: DataFrame, metric_rules: DataFrame, out_dir: str) -> DataFrame:
     """Cost table of every run, written partitioned by run, with each run's fetch_health beside it."""
     outcome = fetch.fetch_outcome_narrow(fetch_log)
     table = costs.cost_table(fetch_log, metric_rules, outcome)
     store.write_partitions(table, f"{out_dir}/cost_table", ["run_id"])
     fetch.fetch_health(outcome).write.mode("overwrite").parquet(f"{out_dir}/fetch_health")
-    return spark.read.parquet(f"{out_dir}/cost_table").select(
-        "run_id", "city", *[c for _, c in costs.COST_METRIC_COLUMNS], "food_estimate_usd", "source", "src_order"
-    )
+    return _of_current_runs(_read_runs(spark, f"{out_dir}/cost_table", table), fetch_log)
 
 
 def speed_ingest(spark: SparkSession, fetch_log: DataFrame, out_dir: str) -> DataFrame:
@@ -42,12 +52,10 @@ def speed_ingest(spark: SparkSession, fetch_log: DataFrame, out_dir: str) -> Dat
 
 
 def visa_ingest(spark: SparkSession, fetch_log: DataFrame, out_dir: str) -> DataFrame:
-    """Visa sections of every run, stored partitioned by run beside the snapshots."""
+    """Visa sections of every run, stored partitioned by run beside the snapshots; runs without a visa page have none."""
     rows = visa.visa_ingest(fetch_log)
     store.write_partitions(rows, f"{out_dir}/visa_lists", ["run_id"])
-    return spark.read.parquet(f"{out_dir}/visa_lists").select(
-        "run_id", "passport", "category", "section_pos", "countries", "visa_free_section"
-    )
+    return _of_current_runs(_read_runs(spark, f"{out_dir}/visa_lists", rows), fetch_log)
 
 
 def gated_runs(fetch_log: DataFrame) -> DataFrame:
@@ -68,8 +76,10 @@ def daily_refresh(
     """For day ``as_of``: reuse a valid stored snapshot of each run, else build, gate, score and write it.
 
     Runs gated 'rate_limit' or 'fetch_error' write nothing and are recorded as
-    failed.  Older days of a key are expired only after the day's write.  In
-    cache-only mode nothing is built or expired: the newest valid stored day
+    failed.  The visa lists come first, then the day's snapshot, and only when
+    that is stored do all earlier days expire, whatever their key; a day without
+    a stored run expires nothing.  A job stopped at any step can be repeated.
+    In cache-only mode nothing is built or expired: the newest valid stored day
     of each key is returned, and the job fails when no key has one.
     """
     snap_path = f"{store_dir}/snapshots"
@@ -83,32 +93,46 @@ def daily_refresh(
     health.withColumn("as_of", day).write.mode("overwrite").parquet(f"{store_dir}/refresh_status/as_of={as_of}")
     passing = health.where(F.col("status") == "pass").select("run_id")
 
-    stored = store.live_store(spark, snap_path)
-    reuse = None
-    if stored is not None:
-        wanted = stored.withColumn("run_id", F.col("snapshot_key").cast("bigint")).join(passing, "run_id", "left_semi")
-        reuse = wanted.where(F.col("snapshot_date") == day)
-        valid_runs = reuse.groupBy("run_id").agg(F.count("city").alias("c"), F.count("country").alias("n")).where(
-            (F.col("c") > 0) & (F.col("n") > 0)
-        )
-        reuse = reuse.join(valid_runs.select("run_id"), "run_id", "left_semi")
-    to_build = passing if reuse is None else passing.join(reuse.select("run_id").distinct(), "run_id", "left_anti")
-
-    if to_build.limit(1).count():
+    def stored_today() -> DataFrame | None:
+        stored = store.live_store(spark, snap_path)
+        if stored is not None:
+            stored = stored.where(F.col("snapshot_date") == day).withColumn("run_id", F.col("snapshot_key").cast("bigint"))
+            return stored.join(passing, "run_id", "left_semi")
+
+    to_build, reuse = passing, stored_today()
+    if reuse is not None:
+        valid = reuse.groupBy("run_id").agg(F.count("city").alias("c"), F.count("country").alias("n")).where("c > 0 and n > 0")
+        to_build = passing.join(valid, "run_id", "left_anti")
+    if not to_build.isEmpty():
         log = fetch_log.join(to_build, "run_id", "left_semi")
-        built = catalog.combined_scored(log, metric_rules, places, countries)
-        store.snapshot_write(spark, built, snap_path)
         store.write_partitions(visa.visa_ingest(log), f"{store_dir}/visa_lists", ["run_id"])
-        older = store.live_store(spark, snap_path).join(
-            built.select(F.col("run_id").cast("string").alias("snapshot_key")).distinct(), "snapshot_key", "left_semi"
-        ).where(F.col("snapshot_date") < day)
-        store.expire_days(spark, snap_path, older)
+        store.store_days(spark, catalog.combined_scored(log, metric_rules, places, countries), snap_path)
 
-    final = store.live_store(spark, snap_path)
-    if final is None:
+    final = stored_today()
+    if final is None or final.isEmpty():
         return _no_rows(spark, DAILY_COLUMNS)
-    final = final.withColumn("run_id", F.col("snapshot_key").cast("bigint"))
-    return final.join(passing, "run_id", "left_semi").where(F.col("snapshot_date") == day).select(*DAILY_COLUMNS)
+    older = store.last_entries(spark, snap_path).where((F.col("event") == "stored") & (F.col("snapshot_date") < day))
+    store.expire_days(spark, snap_path, older.withColumn("by", day))
+    return final.select(*DAILY_COLUMNS)
+
+
+def refresh_history(
+    spark: SparkSession, fetch_log: DataFrame, metric_rules: DataFrame, places: DataFrame, countries: DataFrame, store_dir: str
+) -> DataFrame:
+    """Fill an empty store as a daily refresh on each day of the log would have left it; returns the days that expired.
+
+    All passing runs are built in one job.  Each stored day expires with the next later one that stores a run.
+    Returns snapshot_key, snapshot_date, rows and expired_by.
+    """
+    path = f"{store_dir}/snapshots"
+    log = fetch_log.join(gated_runs(fetch_log).where("status = 'pass'").select("run_id"), "run_id", "left_semi")
+    store.write_partitions(visa.visa_ingest(log), f"{store_dir}/visa_lists", ["run_id"])
+    days = store.store_days(spark, catalog.combined_scored(log, metric_rules, places, countries), path)
+    # One row per calendar day, so this window holds only a list of dates.
+    later = days.select("snapshot_date").distinct().withColumn("by", F.lead("snapshot_date").over(Window.orderBy("snapshot_date")))
+    store.expire_days(spark, path, days.join(later.where("by is not null"), "snapshot_date"))
+    expired = store.last_entries(spark, path).where("event = 'expired'")
+    return expired.select("snapshot_key", "snapshot_date", "rows", F.col("by").alias("expired_by"))
 
 
 def snapshot_backfill(
@@ -138,3 +162,13 @@ def snapshot_backfill(
         return _no_rows(spark, BACKFILL_COLUMNS)
     # The type of a partition column is guessed from folder names.
     return stored.withColumn("run_id", F.col("run_id").cast("bigint")).join(passing, "run_id", "left_semi").select(*BACKFILL_COLUMNS)
+
+
+# DuckDB statement of the expired days over the input tables, used as an independent check.
+SNAPSHOT_STORE_EXPIRED_SQL = f"""
+WITH s AS (
+  SELECT run_id, snapshot_date, count(*) AS rows FROM ({catalog.COMBINED_SCORED_SQL})
+  WHERE run_id IN (SELECT run_id FROM ({fetch.FETCH_HEALTH_SQL}) WHERE status = 'pass') GROUP BY ALL),
+e AS (SELECT *, (SELECT min(n.snapshot_date) FROM s n WHERE n.snapshot_date > s.snapshot_date) AS expired_by FROM s)
+SELECT CAST(run_id AS VARCHAR) AS snapshot_key, snapshot_date, rows, expired_by FROM e WHERE expired_by IS NOT NULL
+"""

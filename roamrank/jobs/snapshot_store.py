@@ -2,21 +2,29 @@
 
 Writes replace only the partitions being written (dynamic partition
 overwrite), so writing the same input twice leaves the same store and a
-restarted job neither duplicates nor loses a day.  Days are expired by
-writing an expiry list beside the store; readers skip expired days, and
-nothing already stored is deleted.
+restarted job neither duplicates nor loses a day.
+
+A store that the daily refresh keeps has a log beside it.  A day is written
+first and then logged as stored; only after that are older days logged as
+expired and their files removed.  Readers go by each day's last entry, so a stop
+at any point leaves either the old days or the new one, never neither.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamrank.operators import enrich, ranking
-from roamrank.schemas import SNAPSHOT_COLUMN_NAMES
+from roamrank.operators.common import latest_by, materialize
+from roamrank.schemas import SNAPSHOT_COLUMN_NAMES, SNAPSHOT_COLUMNS
+from roamrank.session import file_system
 from roamrank.sources import snapshots as S
 
 STORE_COLUMNS = ["snapshot_key", "snapshot_date", "src_order", *SNAPSHOT_COLUMN_NAMES]
+LOG = "snapshot_key string, snapshot_date date, rows bigint, event string, by date, at timestamp_ntz"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -26,6 +34,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path``; one without rows leaves no partition folder."""
+    files, folder = file_system(spark, path)
+    return files.exists(folder) and any(status.isDirectory() for status in files.listStatus(folder))
+
+
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Write ``df`` replacing only the partitions it holds; a large partition is spread over several tasks and files."""
     (
@@ -55,24 +69,64 @@ def snapshot_write(spark: SparkSession, scored: DataFrame, path: str) -> DataFra
     return stored.join(written, ["snapshot_key", "snapshot_date"], "left_semi").select(*STORE_COLUMNS)
 
 
+def _day_folder(path: str, day) -> str:
+    return f"{path}/snapshot_date={day}"
+
+
+#: Day folders that this process has created, the only ones that it removes.
+_own_folders: set[str] = set()
+
+
+def log_days(days: DataFrame, path: str, event: str, by) -> None:
+    """Add an entry per (snapshot_key, snapshot_date, rows) of ``days``: 'stored', or 'expired' by the refresh of day ``by``."""
+    now = F.lit(datetime.now(timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
+    entries = days.select("snapshot_key", "snapshot_date", "rows", F.lit(event).alias("event"), by.cast("date").alias("by"), now.alias("at"))
+    entries.coalesce(1).write.mode("append").parquet(path + "_log")
+
+
+def last_entries(spark: SparkSession, path: str) -> DataFrame:
+    """The last entry of each stored day: (snapshot_key, snapshot_date, rows, event, by)."""
+    if not _exists(spark, path + "_log"):
+        return spark.createDataFrame([], LOG).drop("at")
+    log = spark.read.schema(LOG).parquet(path + "_log")
+    return latest_by(log, ["snapshot_key", "snapshot_date"], ["at"], ["rows", "event", "by"])
+
+
+def store_days(spark: SparkSession, scored: DataFrame, path: str) -> DataFrame:
+    """Write the datasets of runs as snapshots of their days, then log them as stored; returns the logged days."""
+    rows = materialize(scored.withColumn("snapshot_key", F.col("run_id").cast("string")).select(*STORE_COLUMNS))
+    days = materialize(rows.groupBy("snapshot_key", "snapshot_date").agg(F.count("*").alias("rows")))
+    folders = {_day_folder(path, r["snapshot_date"]) for r in days.select("snapshot_date").distinct().collect()}
+    _own_folders.update(folder for folder in folders if not _exists(spark, folder))
+    if folders:
+        write_partitions(rows, path, ["snapshot_date", "snapshot_key"])
+        log_days(days, path, "stored", F.col("snapshot_date"))
+    return days
+
+
 def expire_days(spark: SparkSession, path: str, expired: DataFrame) -> None:
-    """Record (snapshot_key, snapshot_date) pairs as expired beside the store."""
-    if expired.limit(1).count() == 0:
-        return
-    expired.select("snapshot_key", "snapshot_date").distinct().write.mode("append").parquet(path + "_expired")
+    """Log days (snapshot_key, snapshot_date, rows, by) as expired, then remove the files of those that this process wrote.
+
+    The files of days stored by an earlier process stay where they are, unread, for the storage's own clean-up.
+    """
+    expired = materialize(expired)
+    gone = [r["snapshot_date"] for r in expired.select("snapshot_date").distinct().collect()]
+    if gone:
+        log_days(expired, path, "expired", F.col("by"))
+    for folder in _own_folders.intersection(_day_folder(path, day) for day in gone):
+        files, stored = file_system(spark, folder)
+        files.delete(stored, True)
+        _own_folders.discard(folder)
 
 
 def live_store(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored snapshot rows of days not expired."""
-    stored = read_store(spark, path)
-    if stored is None:
+    """The stored snapshot rows of days whose last log entry says that they are stored; None before the first one."""
+    live = last_entries(spark, path).where("event = 'stored'").select("snapshot_key", "snapshot_date")
+    if live.isEmpty():
         return None
-    stored = stored.withColumn("snapshot_key", F.col("snapshot_key").cast("string"))
-    expired = read_store(spark, path + "_expired")
-    if expired is not None:
-        stored = stored.join(expired.withColumn("snapshot_key", F.col("snapshot_key").cast("string")),
-                             ["snapshot_key", "snapshot_date"], "left_anti")
-    return stored
+    kinds = {"snapshot_key": "string", "snapshot_date": "date", "src_order": "bigint"} | dict(SNAPSHOT_COLUMNS)
+    stored = spark.read.schema(", ".join(f"{c} {kinds[c]}" for c in STORE_COLUMNS)).parquet(path)
+    return stored.join(live, ["snapshot_key", "snapshot_date"], "left_semi")
 
 
 def snapshot_latest(lines: DataFrame, countries: DataFrame, home_country: str = enrich.HOME_COUNTRY) -> DataFrame:

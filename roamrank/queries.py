@@ -16,7 +16,7 @@ from roamrank.jobs import refresh
 from roamrank.operators import approx, catalog, costs, enrich, explore, fetch, formatting, ranking, reports, scoring, speeds, visa
 from roamrank.plans import lookup, store
 from roamrank.plans import params as plan_params_mod
-from roamrank.session import store_path
+from roamrank.session import new_folder, store_path
 from roamrank.sources import snapshots as S
 from roamrank.sources.tables import Tables, good_pages, table_path
 from roamrank.streaming import common as stream_common
@@ -197,7 +197,8 @@ def results_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship result as the six-column report, written as CSV with a header and read back."""
     report = ranking.results_report(recommend(spark, data_dir))
     path = store_path(spark, data_dir, "results_report")
-    report.coalesce(1).write.mode("overwrite").option("header", "true").csv(path)
+    spaces = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    report.coalesce(1).write.mode("overwrite").options(header="true", **spaces).csv(path)
     return spark.read.option("header", "true").schema(report.schema).csv(path)
 
 
@@ -484,6 +485,13 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def snapshot_store_expired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that daily refreshes over the whole log stored and later expired."""
+    t = _t(spark, data_dir)
+    folder = new_folder(spark, "refresh_history")
+    return refresh.refresh_history(spark, t.fetch_log, t.metric_rules, t.places, t.countries, folder)
+
+
 def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return refresh.snapshot_backfill(spark, t.fetch_log, t.metric_rules, t.places, t.countries, store_path(spark, data_dir, "daily"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -58,3 +59,12 @@ def store_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{state_root(spark)}/roamrank/{digest}/{name}"
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A folder of its own for one run of a job, removed when the application ends."""
+    path = f"{state_root(spark)}/_runs/{name}-{uuid.uuid4().hex}"
+    files, folder = file_system(spark, path)
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return path
