@@ -7,12 +7,13 @@ operators of this package; parameters keep their documented defaults.
 
 from __future__ import annotations
 
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamrank.functions import labels
-from roamrank.jobs import refresh
+from roamrank.jobs import page_store, refresh
 from roamrank.operators import approx, catalog, costs, enrich, explore, fetch, formatting, ranking, reports, scoring, speeds, visa
 from roamrank.plans import lookup, store
 from roamrank.plans import params as plan_params_mod
@@ -24,8 +25,16 @@ from roamrank.streaming import cost_latest, counters
 from roamrank.streaming import plan_changes as plan_changes_mod
 
 
-def _t(spark: SparkSession, data_dir: str) -> Tables:
-    return Tables(spark, data_dir)
+class StoredTables(Tables):
+    """The input tables, and the fetch log with stored page contents in place of page bodies."""
+
+    @cached_property
+    def parsed_log(self) -> DataFrame:
+        return page_store.parsed_log(self.spark, self.fetch_log, store_path(self.spark, self.data_dir, "page_store"))
+
+
+def _t(spark: SparkSession, data_dir: str) -> StoredTables:
+    return StoredTables(spark, data_dir)
 
 
 # ---- fetch bookkeeping -------------------------------------------------------------------------
@@ -57,40 +66,46 @@ def fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_label_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table rows of good cost pages as (label, value text)."""
-    return costs.html_label_rows(good_pages(_t(spark, data_dir).fetch_log, "cost"))
+    return costs.html_label_rows(good_pages(_t(spark, data_dir).parsed_log, "cost"))
 
 
 def price_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed price of every label row."""
-    rows = costs.price_rows(costs.html_label_rows(good_pages(_t(spark, data_dir).fetch_log, "cost")))
+    rows = costs.price_rows(costs.html_label_rows(good_pages(_t(spark, data_dir).parsed_log, "cost")))
     return rows.select("attempt_id", "row_pos", "value_text", "price")
 
 
 def metric_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """First matching priced row per page and metric."""
     t = _t(spark, data_dir)
-    rows = costs.price_rows(costs.html_label_rows(good_pages(t.fetch_log, "cost")))
+    rows = costs.price_rows(costs.html_label_rows(good_pages(t.parsed_log, "cost")))
     return costs.metric_match(rows, t.metric_rules)
 
 
 def food_basket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Food estimate of every good cost page."""
     t = _t(spark, data_dir)
-    pages_df = good_pages(t.fetch_log, "cost")
+    pages_df = good_pages(t.parsed_log, "cost")
     matches = costs.metric_match(costs.price_rows(costs.html_label_rows(pages_df)), t.metric_rules)
     return costs.food_basket(matches, t.metric_rules, pages_df)
 
 
+def page_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every fetched page held, and how much of it is used."""
+    t = _t(spark, data_dir)
+    return page_store.page_yields(t.parsed_log, t.metric_rules)
+
+
 def cost_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide cost row per (run, city)."""
     t = _t(spark, data_dir)
-    return costs.cost_table(t.fetch_log, t.metric_rules)
+    return costs.cost_table(t.parsed_log, t.metric_rules)
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every extracted price over the whole history."""
     t = _t(spark, data_dir)
-    return costs.price_history(t.fetch_log, t.metric_rules)
+    return costs.price_history(t.parsed_log, t.metric_rules)
 
 
 # ---- speed pages -------------------------------------------------------------------------------
@@ -98,23 +113,23 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table row of good speed pages."""
-    rows = speeds.html_tables(good_pages(_t(spark, data_dir).fetch_log, "speed"))
+    rows = speeds.html_tables(good_pages(_t(spark, data_dir).parsed_log, "speed"))
     return rows.select("attempt_id", "table_pos", "row_pos", "headers", "cells")
 
 
 def speed_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mobile and fixed country rows of usable speed pages."""
-    return speeds.network_rows(_t(spark, data_dir).fetch_log)
+    return speeds.network_rows(_t(spark, data_dir).parsed_log)
 
 
 def speed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed rows of each run's speed page."""
-    return speeds.speed_ingest(_t(spark, data_dir).fetch_log)
+    return speeds.speed_ingest(_t(spark, data_dir).parsed_log)
 
 
 def speed_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every extracted country speed over the whole history."""
-    return speeds.speed_history(_t(spark, data_dir).fetch_log)
+    return speeds.speed_history(_t(spark, data_dir).parsed_log)
 
 
 # ---- visa pages --------------------------------------------------------------------------------
@@ -122,32 +137,32 @@ def speed_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visa_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sections of every good passport page."""
-    return visa.visa_sections(good_pages(_t(spark, data_dir).fetch_log, "visa"))
+    return visa.visa_sections(good_pages(_t(spark, data_dir).parsed_log, "visa"))
 
 
 def visa_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visa sections of each run's passport page."""
-    return visa.visa_ingest(_t(spark, data_dir).fetch_log)
+    return visa.visa_ingest(_t(spark, data_dir).parsed_log)
 
 
 def visa_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flattened visa lists with access flags."""
-    return visa.visa_flags(visa.visa_ingest(_t(spark, data_dir).fetch_log))
+    return visa.visa_flags(visa.visa_ingest(_t(spark, data_dir).parsed_log))
 
 
 def visa_note(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display label of each visa category."""
-    return visa.visa_notes(visa.visa_ingest(_t(spark, data_dir).fetch_log))
+    return visa.visa_notes(visa.visa_ingest(_t(spark, data_dir).parsed_log))
 
 
 def visa_free_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visa-free countries of each run."""
-    return visa.visa_free_set(visa.visa_ingest(_t(spark, data_dir).fetch_log))
+    return visa.visa_free_set(visa.visa_ingest(_t(spark, data_dir).parsed_log))
 
 
 def visa_access_by_passport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Access category of every listed country per passport."""
-    return visa.visa_access_by_passport(_t(spark, data_dir).fetch_log)
+    return visa.visa_access_by_passport(_t(spark, data_dir).parsed_log)
 
 
 # ---- datasets ----------------------------------------------------------------------------------
@@ -156,13 +171,13 @@ def visa_access_by_passport(spark: SparkSession, data_dir: str) -> DataFrame:
 def combined_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged, scored dataset of every run."""
     t = _t(spark, data_dir)
-    return catalog.combined_scored(t.fetch_log, t.metric_rules, t.places, t.countries)
+    return catalog.combined_scored(t.parsed_log, t.metric_rules, t.places, t.countries)
 
 
 def destination_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog as a lazy DataFrame (not written)."""
     t = _t(spark, data_dir)
-    return catalog.destination_catalog(t.fetch_log, t.metric_rules, t.places, t.countries)
+    return catalog.destination_catalog(t.parsed_log, t.metric_rules, t.places, t.countries)
 
 
 # ---- recommendations ---------------------------------------------------------------------------
@@ -219,7 +234,7 @@ def recommend_for_plans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_costs(t: Tables) -> DataFrame:
-    return costs.cost_table(t.fetch_log, t.metric_rules)
+    return costs.cost_table(t.parsed_log, t.metric_rules)
 
 
 def monthly_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +251,7 @@ def join_city_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _visa_step(t: Tables) -> DataFrame:
     rows = enrich.join_city_country(_run_costs(t), t.places)
-    return enrich.join_visa_free(rows, visa.visa_free_set(visa.visa_ingest(t.fetch_log)), ["run_id"])
+    return enrich.join_visa_free(rows, visa.visa_free_set(visa.visa_ingest(t.parsed_log)), ["run_id"])
 
 
 def join_visa_free(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,7 +268,7 @@ def join_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mobile and fixed speeds of every cost row from its run's speed page."""
     t = _t(spark, data_dir)
     rows = enrich.home_visa_override(_visa_step(t))
-    rows = enrich.join_speeds(rows, speeds.speed_ingest(t.fetch_log), ["run_id"])
+    rows = enrich.join_speeds(rows, speeds.speed_ingest(t.parsed_log), ["run_id"])
     return rows.select("run_id", "city", "country", "mobile_mbps", "fixed_mbps")
 
 
@@ -313,7 +328,7 @@ def speed_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _home_flags(t: Tables) -> DataFrame:
-    return visa.visa_flags(visa.home_visa_sections(t.fetch_log))
+    return visa.visa_flags(visa.home_visa_sections(t.parsed_log))
 
 
 def explore_visa(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -460,15 +475,15 @@ def fetch_log_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return refresh.cost_ingest(spark, t.fetch_log, t.metric_rules, store_path(spark, data_dir, "ingest"))
+    return refresh.cost_ingest(spark, t.parsed_log, t.metric_rules, store_path(spark, data_dir, "ingest"))
 
 
 def speed_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh.speed_ingest(spark, _t(spark, data_dir).fetch_log, store_path(spark, data_dir, "ingest"))
+    return refresh.speed_ingest(spark, _t(spark, data_dir).parsed_log, store_path(spark, data_dir, "ingest"))
 
 
 def visa_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh.visa_ingest(spark, _t(spark, data_dir).fetch_log, store_path(spark, data_dir, "ingest"))
+    return refresh.visa_ingest(spark, _t(spark, data_dir).parsed_log, store_path(spark, data_dir, "ingest"))
 
 
 def latest_run_date(fetch_log: DataFrame):
@@ -481,7 +496,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     as_of = latest_run_date(t.fetch_log)
     return refresh.daily_refresh(
-        spark, t.fetch_log, t.metric_rules, t.places, t.countries, store_path(spark, data_dir, "daily"), str(as_of)
+        spark, t.parsed_log, t.metric_rules, t.places, t.countries, store_path(spark, data_dir, "daily"), str(as_of)
     )
 
 
@@ -489,12 +504,12 @@ def snapshot_store_expired(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days that daily refreshes over the whole log stored and later expired."""
     t = _t(spark, data_dir)
     folder = new_folder(spark, "refresh_history")
-    return refresh.refresh_history(spark, t.fetch_log, t.metric_rules, t.places, t.countries, folder)
+    return refresh.refresh_history(spark, t.parsed_log, t.metric_rules, t.places, t.countries, folder)
 
 
 def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return refresh.snapshot_backfill(spark, t.fetch_log, t.metric_rules, t.places, t.countries, store_path(spark, data_dir, "daily"))
+    return refresh.snapshot_backfill(spark, t.parsed_log, t.metric_rules, t.places, t.countries, store_path(spark, data_dir, "daily"))
 
 
 def snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:

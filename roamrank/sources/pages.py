@@ -2,6 +2,7 @@
 
 Only (attempt_id, html) crosses into Python; everything around it stays in the
 JVM.  Pages are parsed where they are read, with no shuffle of page bodies.
+Pages that come with stored contents in place of their html are not parsed again.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import sys
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roamrank.sources import html as H
 
@@ -45,6 +47,8 @@ def _label_batches(batches):
 
 def label_rows(pages: DataFrame) -> DataFrame:
     """(attempt_id, row_pos, label, value_text) for each table row with two or more td cells."""
+    if "labels" in pages.columns:
+        return pages.select("attempt_id", F.inline("labels"))
     return pages.select("attempt_id", "html").mapInArrow(_label_batches, LABEL_ROWS_SCHEMA)
 
 
@@ -81,6 +85,9 @@ def _table_batches_factory(keep):
 
 def table_rows(pages: DataFrame, keep_tables=None) -> DataFrame:
     """Body rows of every table: (attempt_id, n_tables, table_pos, row_pos, headers, cells)."""
+    if "tables" in pages.columns:
+        rows = pages.select("attempt_id", "n_tables", F.inline("tables"))
+        return rows if keep_tables is None else rows.where(F.col("table_pos").isin(*keep_tables))
     return pages.select("attempt_id", "html").mapInArrow(_table_batches_factory(keep_tables), TABLE_ROWS_SCHEMA)
 
 
@@ -95,6 +102,8 @@ def _count_batches(batches):
 
 def table_counts(pages: DataFrame) -> DataFrame:
     """(attempt_id, n_tables) for every page, including pages without tables."""
+    if "tables" in pages.columns:
+        return pages.select("attempt_id", "n_tables")
     return pages.select("attempt_id", "html").mapInArrow(_count_batches, TABLE_COUNT_SCHEMA)
 
 
@@ -117,6 +126,8 @@ def _visa_batches(batches):
 
 def visa_sections(pages: DataFrame) -> DataFrame:
     """(attempt_id, category, section_pos, countries) of each passport page."""
+    if "sections" in pages.columns:
+        return pages.select("attempt_id", F.inline("sections"))
     return pages.select("attempt_id", "html").mapInArrow(_visa_batches, VISA_SECTIONS_SCHEMA)
 
 
@@ -126,3 +137,43 @@ def once_per_attempt(rows: DataFrame, key_cols: list[str]) -> DataFrame:
 
 
 
+
+
+#: What is read from a page, by kind; the other columns stay empty.  `has_body` is false for a page without html.
+EXTRACT_COLUMNS = {
+    "cost": "labels array<struct<row_pos: int, label: string, value_text: string>>",
+    "speed": "tables array<struct<table_pos: int, row_pos: int, headers: array<string>, cells: array<string>>>",
+    "visa": "sections array<struct<category: string, section_pos: int, countries: array<string>>>",
+}
+EXTRACTS_SCHEMA = "attempt_id bigint, has_body boolean, n_tables int, " + ", ".join(EXTRACT_COLUMNS.values())
+
+
+def _extract_batches(batches):
+    text, number = pa.string(), pa.int32()
+    kinds = [
+        pa.list_(pa.struct([("row_pos", number), ("label", text), ("value_text", text)])),
+        pa.list_(pa.struct([("table_pos", number), ("row_pos", number), ("headers", pa.list_(text)), ("cells", pa.list_(text))])),
+        pa.list_(pa.struct([("category", text), ("section_pos", number), ("countries", pa.list_(text))])),
+    ]
+    for batch in batches:
+        rows = []
+        for attempt_id, kind, page in zip(*(batch.column(c).to_pylist() for c in ("attempt_id", "kind", "html"))):
+            n_tables, found = None, [None, None, None]
+            if page is not None and kind == "cost":
+                found[0] = [dict(zip(("row_pos", "label", "value_text"), row)) for row in H.label_rows(page)]
+            elif page is not None and kind == "speed":
+                n_tables, tables = H.tables(page, None)
+                found[1] = [dict(zip(("table_pos", "row_pos", "headers", "cells"), row)) for row in tables]
+            elif page is not None and kind == "visa":
+                found[2] = [dict(zip(("category", "section_pos", "countries"), row)) for row in H.visa_sections(page)]
+            rows.append((attempt_id, page is not None, n_tables, *found))
+        columns = list(zip(*rows)) or [()] * 6
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, k) for c, k in zip(columns, [pa.int64(), pa.bool_(), number, *kinds])],
+            names=["attempt_id", "has_body", "n_tables", "labels", "tables", "sections"],
+        )
+
+
+def extracts(pages: DataFrame) -> DataFrame:
+    """One row per page with everything that any job reads from a page of its kind."""
+    return pages.select("attempt_id", "kind", "html").mapInArrow(_extract_batches, EXTRACTS_SCHEMA)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamrank import schemas
+from roamrank.sources.pages import EXTRACT_COLUMNS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -51,8 +52,13 @@ def good_pages(fetch_log: DataFrame, kind: str) -> DataFrame:
     """Status-200 pages with a body: (attempt_id, run_id, entity, fetched_at, html), repeats kept.
 
     Pages are dealt evenly by attempt_id: parsing a page costs far more than moving it, a table may come in
-    few large row groups, and joins that pick pages by attempt_id need no further shuffle.
+    few large row groups, and joins that pick pages by attempt_id need no further shuffle.  A log of parsed pages
+    (see jobs/page_store.py) has their contents in place of html, and these stay where they are.
     """
+    if "html" not in fetch_log.columns:
+        own = [EXTRACT_COLUMNS[kind].split()[0], *(["n_tables"] if kind == "speed" else [])]
+        parsed = fetch_log.where((F.col("kind") == kind) & (F.col("status") == 200) & F.col("has_body"))
+        return parsed.select("attempt_id", "run_id", "entity", "fetched_at", *own)
     parts = int(fetch_log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pages = fetch_log.where(
         (F.col("kind") == kind) & (F.col("status") == 200) & F.col("html").isNotNull()

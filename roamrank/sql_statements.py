@@ -11,6 +11,7 @@ stored versions) are checked against hand-built inputs instead.
 from __future__ import annotations
 
 from roamrank.functions.labels import REGION_CANONICAL_SQL
+from roamrank.jobs.page_store import PAGE_EXTRACTS_SQL
 from roamrank.jobs.refresh import SNAPSHOT_STORE_EXPIRED_SQL
 from roamrank.jobs.snapshot_store import SNAPSHOT_LATEST_SQL, SNAPSHOT_RECOMMEND_SQL
 from roamrank.operators.approx import TOP_SEARCHES_SQL
@@ -43,6 +44,7 @@ from roamrank.sources.snapshots import (
 from roamrank.streaming.counters import FETCH_HEALTH_HOURLY_SQL, SEARCH_COUNTS_SQL
 
 BY_QUERY: dict[str, str] = {
+    "page_extracts": PAGE_EXTRACTS_SQL,
     "snapshot_store_expired": SNAPSHOT_STORE_EXPIRED_SQL,
     "destination_catalog": DESTINATION_CATALOG_SQL,
     "combined_scored": COMBINED_SCORED_SQL,
