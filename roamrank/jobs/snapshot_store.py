@@ -129,6 +129,28 @@ def live_store(spark: SparkSession, path: str) -> DataFrame | None:
     return stored.join(live, ["snapshot_key", "snapshot_date"], "left_semi")
 
 
+def load_snapshot_files(spark: SparkSession, folder: str, store: str) -> DataFrame:
+    """Store the rows of a folder's valid snapshot files by key and day; returns what the folder's files left there.
+
+    Beside the store lie the data lines whose field count differs from their header's (quarantined_lines) and the
+    files that were left out, with the reason (skipped_files).  Loading a folder again replaces the same days.
+    """
+    lines = materialize(S.read_snapshot_files(spark, folder))
+    files = S.snapshot_catalog(lines)
+    validity = materialize(S.snapshot_validate(lines, files))
+    other = lines.select("file_name").distinct().join(files, "file_name", "left_anti").select("file_name", F.lit("other_name").alias("reason"))
+    skipped = other.unionByName(validity.where("not valid").select("file_name", "reason"))
+    skipped.write.mode("overwrite").parquet(f"{store}/skipped_files")
+    S.quarantined_lines(lines, files).write.mode("overwrite").parquet(f"{store}/quarantined_lines")
+    valid = validity.where("valid").select("file_name", "snapshot_key", "snapshot_date")
+    rows = S.snapshot_read_csv(lines, files).join(valid.select("file_name"), "file_name", "left_semi").select(*STORE_COLUMNS)
+    write_partitions(rows, f"{store}/snapshots", ["snapshot_date", "snapshot_key"])
+    if not is_stored(spark, f"{store}/snapshots"):
+        return rows
+    stored = spark.read.schema(rows.schema).parquet(f"{store}/snapshots").select(*STORE_COLUMNS)
+    return stored.join(valid.select("snapshot_key", "snapshot_date").distinct(), ["snapshot_key", "snapshot_date"], "left_semi").select(*STORE_COLUMNS)
+
+
 def snapshot_latest(lines: DataFrame, countries: DataFrame, home_country: str = enrich.HOME_COUNTRY) -> DataFrame:
     """Per key, the newest snapshot file's rows when that file is valid (no fallback to older days).
 

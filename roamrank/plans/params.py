@@ -14,34 +14,57 @@ FILTERS_TYPE = "map<string,string>"
 
 
 def read_plans_file(spark: SparkSession, path: str) -> DataFrame:
-    """The plans of a JSON file, a list of objects with id, name, created_at and filters, as a table of plans.
+    """The plans of a JSON file, as a table of plans: a list of objects, or a saved state with such a list in `saved_plans`.
 
-    `plan_pos` is the place in the list, from 0; filters keep their JSON text.
+    `plan_pos` is the place in the list, from 0; filters keep their JSON text.  An unreadable file has no plans;
+    `plans/files.py` reads whole folders and tells which files those are.
     """
-    rows = spark.read.schema("id string, name string, created_at string, filters string").option("multiLine", True).json(path)
+    columns = ["id", "name", "created_at", "filters"]
+    schema = ", ".join(f"{c} string" for c in columns) + ", saved_plans array<struct<" + ", ".join(f"{c}: string" for c in columns) + ">>"
+    rows = spark.read.schema(schema).option("multiLine", True).json(path)
+    rows = rows.select(F.inline(F.coalesce("saved_plans", F.array(F.struct(*columns))))).where(F.coalesce(*columns).isNotNull())
     return rows.select(
         F.monotonically_increasing_id().alias("plan_pos"), "id", "name",
         F.expr("try_cast(created_at as timestamp_ntz)").alias("created_at"), F.col("filters").alias("filters_json"),
     )
 
 
+#: Stands after the text that is tested, to show that the text ended where its JSON did.
+_END = "end of filters"
+
+_STRING = r'"((?:[^"\\]|\\.)*+)"'
+_PLAIN = r'[^{}\[\]"]|"(?:[^"\\]|\\.)*+"'
+
+
+def _member_pattern(depth: int = 6) -> str:
+    """One top-level member of a JSON object (key, value as written), right behind the one before it."""
+    nested = rf"[{{\[](?:{_PLAIN})*+[}}\]]"
+    for _ in range(depth):
+        nested = rf"[{{\[](?:{_PLAIN}|{nested})*+[}}\]]"
+    value = rf'"(?:[^"\\]|\\.)*+"|[^\s,{{}}\[\]"]++|{nested}'
+    return rf"(?:^\s*\{{|\G\s*,)\s*{_STRING}\s*:\s*({value})"
+
+
 def parse_filters(c="filters_json"):
     """The top-level keys of a JSON object with their values as text; null when not a JSON object.
 
     Strings come back unchanged and booleans as 'true'/'false'.  The JSON
-    reader rewrites numbers ('1.50' becomes '1.5'), so a number value is
-    replaced by its token as written in the text.
+    reader rewrites numbers ('1.50' becomes '1.5') and stops reading where an
+    object ends, so numbers are replaced by their text in the same member, and
+    text behind the object makes it invalid.
     """
     col = F.col(c) if isinstance(c, str) else c
-    whole = col.rlike(r"\}\s*$")
-    parsed = F.when(whole, F.from_json(col, FILTERS_TYPE, {"allowSingleQuotes": "false"}))
+    strict = {"allowSingleQuotes": "false"}
+    parts = F.from_json(F.concat(F.lit("["), col, F.lit(f',"{_END}"]')), "array<string>", strict)
+    whole = col.rlike(r"^\s*\{") & (F.size(parts) == 2) & (F.try_element_at(parts, F.lit(2)) == _END)
+    parsed = F.when(whole, F.from_json(col, FILTERS_TYPE, strict))
+    members = F.lit(_member_pattern())
+    keys, values = (F.regexp_extract_all(col, members, F.lit(group)) for group in (1, 2))
 
     def as_written(k, v):
-        pattern = F.concat(F.lit('"\\Q'), k, F.lit('\\E"\\s*:\\s*(-?[0-9][0-9.eE+\\-]*)'))
-        token = F.call_function("regexp_extract", col, pattern, F.lit(1))
-        # An object inside may have a key of the same name, with a number of its own.
-        same = token.try_cast("double") == v.try_cast("double")
-        return F.when(same, token).otherwise(v)
+        token = F.try_element_at(values, F.array_position(keys, k).cast("int"))
+        number = F.array_contains(keys, k) & token.rlike("^-?[0-9]") & (token.try_cast("double") == v.try_cast("double"))
+        return F.when(number, token).otherwise(v)
 
     return F.transform_values(parsed, as_written)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roamrank.functions.numbers import strict_double
 from roamrank.functions.sql_text import strip_sql
 from roamrank.functions.text import strip
+from roamrank.operators.common import materialize
 from roamrank.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_REQUIRED
 
 PREFIX = "combined_"
@@ -27,15 +28,22 @@ _FIELD_PATTERN = f",({_QUOTED}|[^,]*+)"
 def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines (file_name, line_no, text) of the CSV files in a folder, as the functions below take them.
 
-    A file is one key's destinations of one day and is split into lines by one task.  Blank lines are left
-    out, and a line break ends a line within quotes too.
+    A line ends at LF or CR LF and nowhere else, also within quotes.  Large files are read in blocks by several
+    tasks: a line's number is its place in its block after the lines of all blocks before.  Empty lines count but
+    are left out, as is a byte order mark.  Names are as the file system has them.
     """
-    files = spark.read.option("pathGlobFilter", "*.csv").text(folder, wholetext=True)
-    lines = files.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.posexplode(F.split(F.regexp_replace("value", r"^\x{FEFF}", ""), "\r\n|\n|\r")).alias("pos", "text"),
-    )
-    return lines.where("text != ''").select("file_name", (F.col("pos") + 1).alias("line_no"), "text")
+    files = spark.read.option("pathGlobFilter", "*.csv").option("lineSep", "\n").text(folder)
+    # Paths come encoded, but with plus signs as they are.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    rows = materialize(files.select(name.alias("file_name"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"), "value"))
+    blocks = rows.groupBy("file_name", "block").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+    # One row per block, so this window holds only a file's list of blocks.
+    before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    placed = rows.join(blocks.withColumn("before", F.coalesce(before, F.lit(0))), ["file_name", "block"])
+    number = (F.col("before") + F.col("place") - F.col("first") + 1).cast("int")
+    text = F.regexp_replace("value", "\r$", "")
+    text = F.when(number == 1, F.regexp_replace(text, r"^\x{FEFF}", "")).otherwise(text)
+    return placed.select("file_name", number.alias("line_no"), text.alias("text")).where("text != ''")
 
 
 def snapshot_catalog(lines: DataFrame) -> DataFrame:

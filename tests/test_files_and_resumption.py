@@ -10,7 +10,8 @@ from roamrank.jobs import catalog_upsert as upsert
 from roamrank.operators import explore, ranking
 from roamrank.operators.common import materialize
 from roamrank.plans import store
-from roamrank.plans.params import plan_params, read_plans_file
+from roamrank.plans.files import load_plan_files
+from roamrank.plans.params import parse_filters, plan_params, read_plans_file
 from roamrank.sources.snapshots import read_snapshot_files, snapshot_catalog, snapshot_read_csv
 from roamrank.sources.tables import Tables
 from roamrank.streaming import common, cost_latest, counters, plan_changes
@@ -92,3 +93,45 @@ def test_newest_page_without_rows_replaces_older_rows(spark, scratch):
         assert common.latest_version(spark, path).count() == 0
     upsert._keep_newest_page(spark, path, 3, spark.range(1).selectExpr(*at.format(1, 1).split(", ")), rows)
     assert common.latest_version(spark, path).count() == 0
+
+
+def test_lines_are_numbered_over_blocks_and_names_are_kept(spark, scratch):
+    name = "combined_a b%+é_20250601.csv"
+    texts = ["city,country", *(f"c{k}\r,x" if k % 9 else "" for k in range(5000))]
+    with open(os.path.join(scratch, name), "w", newline="") as f:
+        f.write("﻿" + "\r\n".join(texts))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = {tuple(r) for r in read_snapshot_files(spark, scratch).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {(name, k, text) for k, text in enumerate(texts, 1) if text}
+
+
+def test_plan_files_of_both_shapes_load_and_bad_ones_are_listed(spark, scratch):
+    plan = '{"id": "a", "name": " A ", "created_at": "2025-10-10 16:48:49", "filters": {"budget": 1.50, "x": {"y": [2.0, "z"]}, "f": true, "n": null}}'
+    files = {
+        "list.json": f"[\n{plan},\n 5, {{}}]", "state.json": f'{{"theme": "dark", "saved_plans": [{plan}]}}', "none.json": "[]",
+        "cut.json": f"[{plan}", "other.json": '{"theme": "dark"}', "nan.json": "[NaN]", "empty.json": "", "name %é.json": f"[{plan}]",
+    }
+    for name, text in files.items():
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write(text)
+    got = load_plan_files(spark, scratch, f"{scratch}/store").collect()
+    filters = {"budget": "1.50", "x": '{"y":[2.0,"z"]}', "f": "true", "n": None}
+    assert {(r["file_name"], r["pos"], r["id"], r["name"], str(r["created_at"])) for r in got} == {
+        *((name, 1, "a", " A ", "2025-10-10 16:48:49") for name in ("list.json", "state.json", "name %é.json")), ("list.json", 3, None, None, "None")}
+    assert all(r["filters"] == (filters if r["id"] else None) for r in got)
+    bad = spark.read.parquet(f"{scratch}/store/unreadable_files")
+    assert {r["file_name"] for r in bad.collect()} == {"cut.json", "other.json", "nan.json"}
+
+
+def test_filters_are_parsed_strictly(spark):
+    texts = {
+        '{"budget":"2000"} junk}': None, '{"budget":5},{"budget":6}': None, '{"a":1}] {}': None, "[1]": None, "": None, '{"a":1': None, "{'a':1}": None,
+        '{"x":{"budget":5.0},"budget":5}': {"x": '{"budget":5.0}', "budget": "5"}, ' {"a" : 1.50, "b":true,"c":null}\n': {"a": "1.50", "b": "true", "c": None},
+        '{"budget":"}","k":[{"a":"]"}],"n":-2.0e1}': {"budget": "}", "k": '[{"a":"]"}]', "n": "-2.0e1"}, "{}": {},
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "filters_json string")
+    assert {r[0]: r[1] for r in rows.select("filters_json", parse_filters()).collect()} == texts
