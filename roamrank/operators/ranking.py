@@ -191,7 +191,7 @@ def results_report(results: DataFrame) -> DataFrame:
     return results.orderBy("rank").select(*[F.col(c).alias(name) for c, name in REPORT_COLUMNS])
 
 
-def _round2_sql(c: str) -> str:
+def round2_sql(c: str) -> str:
     return f"round_even({c} * CAST(100 AS DOUBLE), 0) / CAST(100 AS DOUBLE)"
 
 
@@ -200,7 +200,7 @@ def recommend_sql(catalog_sql: str, max_budget: float = 2000.0, min_speed: float
     """DuckDB statement of the flagship over a catalog statement (any region), used as an independent check."""
     speed = f"AND avg_internet_mbps >= CAST({float(min_speed)} AS DOUBLE)" if min_speed and min_speed > 0 else ""
     visa = "AND visa_free" if visa_free_only else ""
-    cols = ", ".join(_round2_sql(c) + f" AS {c}" if c in ROUNDED else c for c in RESULT_COLUMNS)
+    cols = ", ".join(round2_sql(c) + f" AS {c}" if c in ROUNDED else c for c in RESULT_COLUMNS)
     return f"""
 WITH c AS ({catalog_sql}),
 k AS (
@@ -213,7 +213,7 @@ FROM k
 
 def recommend_for_plans_sql(catalog_sql: str, params_sql: str, top_n: int = DEFAULT_TOP_N) -> str:
     """DuckDB statement of every valid plan's top N over a catalog statement, used as an independent check."""
-    cols = ", ".join(_round2_sql(f"c.{c}") + f" AS {c}" if c in ROUNDED else f"c.{c}" for c in RESULT_COLUMNS)
+    cols = ", ".join(round2_sql(f"c.{c}") + f" AS {c}" if c in ROUNDED else f"c.{c}" for c in RESULT_COLUMNS)
     return f"""
 WITH c AS ({catalog_sql}),
 p AS (

@@ -23,7 +23,7 @@ def visa_sections(visa_pages: DataFrame) -> DataFrame:
     return pages.once_per_attempt(pages.visa_sections(visa_pages), ["category"])
 
 
-def _sections_of(fetch_log: DataFrame, chosen: DataFrame) -> DataFrame:
+def sections_of(fetch_log: DataFrame, chosen: DataFrame) -> DataFrame:
     """Sections of the chosen pages only: the chosen ids (one per run or passport) pick pages before parsing."""
     return visa_sections(good_pages(fetch_log, "visa").join(chosen.select("attempt_id"), "attempt_id", "left_semi"))
 
@@ -38,7 +38,7 @@ def run_visa_pages(fetch_log: DataFrame) -> DataFrame:
 def visa_ingest(fetch_log: DataFrame) -> DataFrame:
     """Visa sections of each run's passport page, flagged when the category is a visa-free list."""
     chosen = run_visa_pages(fetch_log)
-    sections = _sections_of(fetch_log, chosen)
+    sections = sections_of(fetch_log, chosen)
     return chosen.join(sections, "attempt_id", "inner").select(
         "run_id",
         "passport",
@@ -108,7 +108,7 @@ def home_visa_sections(fetch_log: DataFrame, passport: str = HOME_PASSPORT) -> D
 def visa_access_by_passport(fetch_log: DataFrame) -> DataFrame:
     """Per passport and listed country: the first section (by position) that lists it, and its label."""
     chosen = latest_passport_pages(fetch_log)
-    sections = _sections_of(fetch_log, chosen)
+    sections = sections_of(fetch_log, chosen)
     exploded = chosen.join(sections, "attempt_id", "inner").select(
         "passport", "section_pos", "category", F.explode("countries").alias("country")
     )

@@ -29,20 +29,18 @@ def plan_lookup(requests: DataFrame, plans: DataFrame) -> DataFrame:
     return joined.select("request_id", "side", "ref", F.coalesce("_id_pos", "_name_pos").alias("plan_pos"))
 
 
-def plan_compare(requests: DataFrame, plans: DataFrame) -> DataFrame:
-    """Two plans' filters side by side, one row per key in display order.
+def compared_plans(requests: DataFrame, plans: DataFrame) -> DataFrame | None:
+    """(request_id, a_pos, b_pos): the stored plans that each compare request means; None when no plan is stored.
 
     A blank side defaults to the first plan (A) or the second plan (B, the
     first when only one exists); names resolve to the first plan with that
     exact name.  Unknown A falls back to the first plan, unknown B to A, and
-    when both are unknown the request shows nothing.
+    requests with both unknown are absent.
     """
     # The first two plans in store order (at most two rows) give the defaults.
     firsts = plans.orderBy("plan_pos").limit(2).select("plan_pos", "name").collect()
     if not firsts:
-        return requests.sparkSession.createDataFrame(
-            [], "request_id bigint, pos int, filter_key string, value_a string, value_b string"
-        )
+        return None
     first_pos, first_name = firsts[0]["plan_pos"], firsts[0]["name"]
     second_name = firsts[1]["name"] if len(firsts) > 1 else first_name
 
@@ -56,12 +54,20 @@ def plan_compare(requests: DataFrame, plans: DataFrame) -> DataFrame:
     req = req.join(by_name.select(F.col("name").alias("a_name"), F.col("_name_pos").alias("a_found")), "a_name", "left")
     req = req.join(by_name.select(F.col("name").alias("b_name"), F.col("_name_pos").alias("b_found")), "b_name", "left")
     req = req.where(F.col("a_found").isNotNull() | F.col("b_found").isNotNull())
-    req = req.select(
+    return req.select(
         "request_id",
         F.coalesce("a_found", "first_pos").alias("a_pos"),
         F.coalesce("b_found", "a_found", "first_pos").alias("b_pos"),
     )
 
+
+def plan_compare(requests: DataFrame, plans: DataFrame) -> DataFrame:
+    """Two plans' filters side by side, one row per key in display order; ``compared_plans`` says which two."""
+    req = compared_plans(requests, plans)
+    if req is None:
+        return requests.sparkSession.createDataFrame(
+            [], "request_id bigint, pos int, filter_key string, value_a string, value_b string"
+        )
     kv = plans.select("plan_pos", F.posexplode(parse_filters()).alias("kpos", "filter_key", "value"))
     side_a = req.join(kv.withColumnRenamed("plan_pos", "a_pos"), "a_pos").select(
         "request_id", "filter_key", F.col("value").alias("value_a"), F.col("kpos").alias("a_kpos")

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from roamrank.functions import labels
 from roamrank.jobs import page_store, refresh
-from roamrank.operators import approx, catalog, costs, enrich, explore, fetch, formatting, ranking, reports, scoring, speeds, visa
-from roamrank.plans import lookup, store
+from roamrank.operators import approx, catalog, costs, enrich, explore, fetch, formatting, passports, patterns, ranking, reports, scoring, speeds, suspects, visa
+from roamrank.operators.common import materialize
+from roamrank.plans import alerts, lookup, store
 from roamrank.plans import params as plan_params_mod
 from roamrank.session import new_folder, store_path
 from roamrank.sources import snapshots as S
@@ -108,6 +109,11 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.price_history(t.parsed_log, t.metric_rules)
 
 
+def price_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices ten times below or above their metric's median."""
+    return suspects.price_suspects(price_history(spark, data_dir))
+
+
 # ---- speed pages -------------------------------------------------------------------------------
 
 
@@ -348,6 +354,12 @@ def explore_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.explore_searches(t.searches, scored, reports.country_speeds(scored), _home_flags(t), t.plans)
 
 
+def explore_regex_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged cost and speed searches replayed as regular expressions."""
+    scored = materialize(destination_catalog_rows(spark, data_dir))
+    return patterns.explore_regex_searches(_t(spark, data_dir).searches, scored, reports.country_speeds(scored))
+
+
 def display_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report text of the flagship result."""
     return formatting.display_format(recommend(spark, data_dir))
@@ -435,6 +447,46 @@ def _plan_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_for_plans(spark, data_dir)
 
 
+def recommend_for_passports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship ranking for holders of every passport with a visa page."""
+    return passports.recommend_for_passports(destination_catalog_rows(spark, data_dir), _t(spark, data_dir).parsed_log)
+
+
+def country_name_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog countries that a source does not name exactly so."""
+    t = _t(spark, data_dir)
+    return passports.country_name_gaps(destination_catalog_rows(spark, data_dir), t.parsed_log, t.countries)
+
+
+def plan_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plans whose result the newest day changed, written as a table and read back."""
+    t = _t(spark, data_dir)
+    params = plan_params_mod.plan_params(t.plans)
+    before, after = (
+        ranking.recommend_for_plans(params, catalog.destination_catalog(log, t.metric_rules, t.places, t.countries))
+        for log in (alerts.before_newest_day(t.parsed_log), t.parsed_log)
+    )
+    path = store_path(spark, data_dir, "plan_alerts")
+    alerts.plan_alerts(before, after).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def plan_compare_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommended cities of both plans of each compare request, written as a table and read back."""
+    t = _t(spark, data_dir)
+    pairs = lookup.compared_plans(t.compare_requests, t.plans)
+    if pairs is None:
+        pairs = spark.createDataFrame([], "request_id bigint, a_pos bigint, b_pos bigint")
+    path = store_path(spark, data_dir, "plan_compare_results")
+    alerts.plan_compare_results(pairs, _plan_results(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def recommend_for_plans_budget_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid plans and their mean best score per 500 USD of budget."""
+    return alerts.budget_bands(plan_params(spark, data_dir), _plan_results(spark, data_dir))
+
+
 def best_destination(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.best_destination(_plan_results(spark, data_dir))
 

@@ -20,6 +20,8 @@ from roamrank.operators import explore as _explore
 from roamrank.operators import reports as _reports
 from roamrank.operators import visa as _visa
 from roamrank.operators.catalog import COMBINED_SCORED_SQL, DESTINATION_CATALOG_SQL
+from roamrank.operators.passports import COUNTRY_NAME_GAPS_SQL, RECOMMEND_FOR_PASSPORTS_SQL
+from roamrank.operators.suspects import PRICE_SUSPECTS_SQL
 from roamrank.operators.ranking import recommend_for_plans_sql, recommend_sql
 from roamrank.operators.costs import COST_TABLE_SQL, HTML_LABEL_ROWS_SQL, METRIC_MATCH_SQL, PRICE_PARSE_SQL
 from roamrank.operators.fetch import (
@@ -44,6 +46,9 @@ from roamrank.sources.snapshots import (
 from roamrank.streaming.counters import FETCH_HEALTH_HOURLY_SQL, SEARCH_COUNTS_SQL
 
 BY_QUERY: dict[str, str] = {
+    "recommend_for_passports": RECOMMEND_FOR_PASSPORTS_SQL,
+    "country_name_gaps": COUNTRY_NAME_GAPS_SQL,
+    "price_suspects": PRICE_SUSPECTS_SQL,
     "page_extracts": PAGE_EXTRACTS_SQL,
     "snapshot_store_expired": SNAPSHOT_STORE_EXPIRED_SQL,
     "destination_catalog": DESTINATION_CATALOG_SQL,
