@@ -1,7 +1,7 @@
 """Token ids and token counts of whole texts, with each distinct piece of text encoded once.
 
 Both vocabularies split a text at white space before they merge characters, so a text's tokens are those
-of its parts.  A worker keeps the parts that it has met, up to MEMO of them, and encodes only new ones.
+of its parts.  A worker keeps the parts that it has met, up to a fixed number, and encodes only new ones.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MEMO = 400_000
+#: A word with its ids takes some 250 bytes, so a worker keeps at most about 500 MB, words and lower-case pieces together.
+WORD_MEMO = 1_000_000
 #: Control characters that Python takes for white space and the vocabularies do not.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 _WHITE = " \t\n\v\f\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -135,7 +137,7 @@ class WordTokens:
     def words(self, texts: list[str]) -> list[list[int | bytes]]:
         """For each text what is kept of its words in order, each distinct word having been encoded once."""
         for known in (self._words, self._pieces):
-            if len(known) > MEMO:
+            if len(known) > WORD_MEMO:
                 known.clear()
         words = [None if any(c in t for c in _SEPARATORS) else t.split() for t in texts]
         for word in set().union(*filter(None, words)).difference(self._words):

@@ -78,7 +78,7 @@ class Pool:
             # The most tokens that an example can give without more loss-bearing ones than there is room for.
             reach = np.minimum(np.minimum(self.needs[:, 0], room[0]), self.needs[:, 0] - self.needs[:, 2] + room[2])
             if fits.any() and (pieces or reach.max() < size):
-                k = int(np.argmax(np.where(fits, (self.needs / self._limits**2) @ room, -1)))
+                k = int(np.argmax(np.where(fits, self.needs @ (room / self._limits**2), -1)))
                 length = int(self.needs[k, 0])
             else:
                 k = int(np.lexsort((self.needs[:, 0], reach))[-1])
