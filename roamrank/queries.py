@@ -228,12 +228,15 @@ def plan_params(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_params_mod.plan_params(_t(spark, data_dir).plans)
 
 
-def recommend_for_plans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top 100 destinations of every valid saved plan."""
-    t = _t(spark, data_dir)
-    return ranking.recommend_for_plans(plan_params_mod.plan_params(t.plans), destination_catalog_rows(spark, data_dir))
+def _plan_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ranking.recommend_for_plans(plan_params(spark, data_dir), destination_catalog_rows(spark, data_dir))
 
 
+def recommend_for_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 100 destinations of every valid saved plan; the others are written to a report table."""
+    invalid = plan_params(spark, data_dir).where("not valid").select("plan_pos", "id", "budget")
+    invalid.write.mode("overwrite").parquet(store_path(spark, data_dir, "invalid_plans"))
+    return _plan_results(spark, data_dir)
 
 
 # ---- merge steps of one run --------------------------------------------------------------------
@@ -443,10 +446,6 @@ def plans_export_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def _plan_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return recommend_for_plans(spark, data_dir)
-
-
 def recommend_for_passports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship ranking for holders of every passport with a visa page."""
     return passports.recommend_for_passports(destination_catalog_rows(spark, data_dir), _t(spark, data_dir).parsed_log)

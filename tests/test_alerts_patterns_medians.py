@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roamrank import queries as q
 from roamrank.operators import patterns, suspects
 from roamrank.plans import alerts
+from roamrank.session import store_path
 
 
 def test_pattern_searches_equal_testing_every_row(spark, monkeypatch):
@@ -81,3 +82,9 @@ def test_plan_alerts_on_the_small_tables(spark, sf0001):
     assert set(positions) <= valid and set(positions.values()) <= {1}
     bands = q.recommend_for_plans_budget_bands(spark, sf0001).collect()
     assert sum(r["plans"] for r in bands) == len(valid)
+
+
+def test_invalid_plans_are_reported(spark, sf0001):
+    ranked = {r["plan_pos"] for r in q.recommend_for_plans(spark, sf0001).select("plan_pos").collect()}
+    reported = {r["plan_pos"] for r in spark.read.parquet(store_path(spark, sf0001, "invalid_plans")).collect()}
+    assert reported == {r["plan_pos"] for r in q.plan_params(spark, sf0001).where("not valid").collect()} and not reported & ranked
