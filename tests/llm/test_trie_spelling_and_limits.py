@@ -6,7 +6,6 @@ import random
 import zlib
 
 import numpy as np
-import pytest
 from tokenizers import Tokenizer
 
 from roamrank.llm import tokens
