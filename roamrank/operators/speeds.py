@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from roamrank.functions.numbers import strict_double
 from roamrank.functions.sql_text import WS_RE2
-from roamrank.operators.common import latest_by
 from roamrank.sources import pages
 from roamrank.sources.tables import good_pages
 
