@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamrank.functions.labels import visa_flag_columns, visa_note
 from roamrank.functions.sql_text import strip_sql
-from roamrank.operators.common import latest_by
+from roamrank.operators.common import latest_by, materialize
 from roamrank.sources import pages
 from roamrank.sources.tables import good_pages
 
@@ -116,6 +116,34 @@ def visa_access_by_passport(fetch_log: DataFrame) -> DataFrame:
     return best.select("passport", "country", F.col("s.category").alias("category"), visa_note(F.col("s.category")).alias("note"))
 
 
+def visa_access_changes(fetch_log: DataFrame) -> DataFrame:
+    """Countries whose access label differs from the one on the passport's page before; null where a page lists them not.
+
+    Pages without sections are passed over, and a passport's first page changes nothing.
+    """
+    sections = materialize(visa_sections(good_pages(fetch_log, "visa")).select("attempt_id", "section_pos", "category", "countries"))
+    pages_seen = _status_200(fetch_log).select(F.col("entity").alias("passport"), "fetched_at", "attempt_id").distinct()
+    pages_seen = pages_seen.join(sections.select("attempt_id"), "attempt_id", "left_semi")
+    # The page after each one, found within its month or as the first page of a later month, so that a passport with
+    # most pages is spread over tasks.
+    page = F.struct("fetched_at", "attempt_id")
+    pages_seen = pages_seen.withColumn("month", F.date_format("fetched_at", "yyyy-MM")).withColumn("page", page)
+    months = pages_seen.groupBy("passport", "month").agg(F.min("page").alias("first"))
+    months = months.withColumn("later", F.lead("first").over(Window.partitionBy("passport").orderBy("month"))).drop("first")
+    following = F.coalesce(F.lead("page").over(Window.partitionBy("passport", "month").orderBy("page")), F.col("later"))
+    steps = pages_seen.join(months, ["passport", "month"]).select("passport", "attempt_id", following.alias("next")).where("next is not null")
+    sides = F.inline(F.array(F.struct(F.col("attempt_id").alias("shown"), F.lit(True).alias("earlier")), F.struct(F.col("next.attempt_id").alias("shown"), F.lit(False).alias("earlier"))))
+    steps = steps.select("passport", "next", sides)
+
+    listed = sections.select(F.col("attempt_id").alias("shown"), "section_pos", "category", F.explode("countries").alias("country"))
+    first = listed.groupBy("shown", "country").agg(F.min(F.struct("section_pos", "category")).alias("s"))
+    notes = first.select("shown", "country", visa_note(F.col("s.category")).alias("note"))
+    changes = steps.join(notes, "shown").groupBy(F.col("next.attempt_id").alias("attempt_id"), "country", "passport", F.col("next.fetched_at").alias("fetched_at")).agg(
+        F.max(F.when(F.col("earlier"), F.col("note"))).alias("note_before"), F.max(F.when(~F.col("earlier"), F.col("note"))).alias("note_after")
+    )
+    return changes.where(~F.col("note_before").eqNullSafe(F.col("note_after")))
+
+
 # DuckDB statement of the same sections over fetch_log, used as an independent check.  Each
 # pb-4 heading takes the first countriesList block that follows it in the page text.
 
@@ -193,3 +221,18 @@ e AS (
 SELECT passport, country, arg_min(category, section_pos) AS category, {_note_sql('arg_min(category, section_pos)')} AS note
 FROM e GROUP BY passport, country
 """
+
+VISA_ACCESS_CHANGES_SQL = f"""
+WITH v AS MATERIALIZED ({VISA_SECTIONS_SQL}),
+p AS (
+  SELECT *, lag(attempt_id) OVER (PARTITION BY entity ORDER BY fetched_at, attempt_id) AS earlier
+  FROM (SELECT DISTINCT entity, fetched_at, attempt_id FROM fetch_log WHERE kind = 'visa' AND status = 200)
+  WHERE attempt_id IN (SELECT attempt_id FROM v)),
+e AS (SELECT attempt_id, section_pos, category, unnest(countries) AS country FROM v),
+n AS (SELECT attempt_id, country, {_note_sql('arg_min(category, section_pos)')} AS note FROM e GROUP BY attempt_id, country),
+b AS (SELECT p.attempt_id, n.country, n.note FROM p JOIN n ON n.attempt_id = p.earlier),
+a AS (SELECT n.* FROM n JOIN p USING (attempt_id) WHERE p.earlier IS NOT NULL),
+c AS (SELECT attempt_id, country, b.note AS note_before, a.note AS note_after FROM a FULL JOIN b USING (attempt_id, country))
+SELECT attempt_id, country, p.entity AS passport, p.fetched_at, note_before, note_after
+FROM c JOIN p USING (attempt_id) WHERE note_before IS DISTINCT FROM note_after
+"""

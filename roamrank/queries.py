@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roamrank.functions import labels
 from roamrank.jobs import page_store, refresh
-from roamrank.operators import approx, catalog, costs, enrich, explore, fetch, formatting, passports, patterns, ranking, reports, scoring, speeds, suspects, visa
+from roamrank.operators import approx, catalog, costs, enrich, explore, fetch, formatting, nearby, passports, patterns, price_gaps, price_index, ranking, reports, scoring, speeds, suspects, tradeoffs, visa
 from roamrank.operators.common import materialize
 from roamrank.plans import alerts, lookup, store
 from roamrank.plans import params as plan_params_mod
@@ -114,6 +114,12 @@ def price_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     return suspects.price_suspects(price_history(spark, data_dir))
 
 
+def cost_index_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cost-of-living index per country over the same cities and metrics."""
+    history = materialize(price_history(spark, data_dir))
+    return price_index.cost_index_monthly(history, suspects.price_suspects(history), _t(spark, data_dir).places)
+
+
 # ---- speed pages -------------------------------------------------------------------------------
 
 
@@ -171,6 +177,11 @@ def visa_access_by_passport(spark: SparkSession, data_dir: str) -> DataFrame:
     return visa.visa_access_by_passport(_t(spark, data_dir).parsed_log)
 
 
+def visa_access_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries whose visa access changed from one page of a passport to the next."""
+    return visa.visa_access_changes(_t(spark, data_dir).parsed_log)
+
+
 # ---- datasets ----------------------------------------------------------------------------------
 
 
@@ -313,9 +324,34 @@ def destination_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def cities_to_add(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known places without prices, and how often users searched for them."""
+    t = _t(spark, data_dir)
+    cost_rows = catalog.catalog_cost_rows(t.parsed_log, t.metric_rules)
+    return price_gaps.cities_to_add(t.places, cost_rows, fetch.fetch_outcome_narrow(t.fetch_log), t.searches)
+
+
+def missing_prices_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates of missing prices; the catalog filled with them and scored anew is written as a table."""
+    scored = materialize(destination_catalog_rows(spark, data_dir))
+    estimates = materialize(price_gaps.missing_prices_estimate(scored.dropDuplicates(["city"])))
+    price_gaps.with_estimates(scored, estimates).write.mode("overwrite").parquet(store_path(spark, data_dir, "estimated_catalog"))
+    return estimates
+
+
 # ---- catalog reports ---------------------------------------------------------------------------
 
 
+def best_tradeoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Destinations that no other of their region beats on cost, speed and visa access together."""
+    return tradeoffs.best_tradeoffs(materialize(destination_catalog_rows(spark, data_dir)))
+
+
+def nearby_cheaper(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest cheaper destinations of each destination."""
+    return nearby.nearby_cheaper(nearby.located_costs(destination_catalog_rows(spark, data_dir), _t(spark, data_dir).places))
+
+
 def country_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean speeds per country of the catalog."""
     return reports.country_speeds(destination_catalog_rows(spark, data_dir))
@@ -486,6 +522,11 @@ def recommend_for_plans_budget_bands(spark: SparkSession, data_dir: str) -> Data
     return alerts.budget_bands(plan_params(spark, data_dir), _plan_results(spark, data_dir))
 
 
+def plan_relaxations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which single change of a filter helps each plan that finds nothing."""
+    return tradeoffs.plan_relaxations(plan_params(spark, data_dir), destination_catalog_rows(spark, data_dir))
+
+
 def best_destination(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.best_destination(_plan_results(spark, data_dir))
 

@@ -21,7 +21,11 @@ from roamrank.operators import reports as _reports
 from roamrank.operators import visa as _visa
 from roamrank.operators.catalog import COMBINED_SCORED_SQL, DESTINATION_CATALOG_SQL
 from roamrank.operators.passports import COUNTRY_NAME_GAPS_SQL, RECOMMEND_FOR_PASSPORTS_SQL
+from roamrank.operators.nearby import nearby_cheaper_sql
+from roamrank.operators.price_gaps import cities_to_add_sql
+from roamrank.operators.price_index import COST_INDEX_MONTHLY_SQL
 from roamrank.operators.suspects import PRICE_SUSPECTS_SQL
+from roamrank.operators.tradeoffs import best_tradeoffs_sql, plan_relaxations_sql
 from roamrank.operators.ranking import recommend_for_plans_sql, recommend_sql
 from roamrank.operators.costs import COST_TABLE_SQL, HTML_LABEL_ROWS_SQL, METRIC_MATCH_SQL, PRICE_PARSE_SQL
 from roamrank.operators.fetch import (
@@ -90,6 +94,12 @@ _SPEEDS = _reports.country_speeds_sql(DESTINATION_CATALOG_SQL)
 
 BY_QUERY.update(
     {
+        "best_tradeoffs": best_tradeoffs_sql(DESTINATION_CATALOG_SQL),
+        "plan_relaxations": plan_relaxations_sql(DESTINATION_CATALOG_SQL, PLAN_PARAMS_SQL),
+        "cities_to_add": cities_to_add_sql(DESTINATION_CATALOG_SQL),
+        "nearby_cheaper": nearby_cheaper_sql(DESTINATION_CATALOG_SQL),
+        "cost_index_monthly": COST_INDEX_MONTHLY_SQL,
+        "visa_access_changes": _visa.VISA_ACCESS_CHANGES_SQL,
         "monthly_cost": _catalog.MONTHLY_COST_SQL,
         "join_city_country": _catalog.JOIN_CITY_COUNTRY_SQL,
         "join_visa_free": _catalog.JOIN_VISA_FREE_SQL,
