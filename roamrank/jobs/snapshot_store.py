@@ -141,9 +141,10 @@ def load_snapshot_files(spark: SparkSession, folder: str, store: str) -> DataFra
     other = lines.select("file_name").distinct().join(files, "file_name", "left_anti").select("file_name", F.lit("other_name").alias("reason"))
     skipped = other.unionByName(validity.where("not valid").select("file_name", "reason"))
     skipped.write.mode("overwrite").parquet(f"{store}/skipped_files")
-    S.quarantined_lines(lines, files).write.mode("overwrite").parquet(f"{store}/quarantined_lines")
+    checked = materialize(S.checked_lines(lines, files))
+    S.bad_lines(checked).write.mode("overwrite").parquet(f"{store}/quarantined_lines")
     valid = validity.where("valid").select("file_name", "snapshot_key", "snapshot_date")
-    rows = S.snapshot_read_csv(lines, files).join(valid.select("file_name"), "file_name", "left_semi").select(*STORE_COLUMNS)
+    rows = S.good_rows(checked).join(valid.select("file_name"), "file_name", "left_semi").select(*STORE_COLUMNS)
     write_partitions(rows, f"{store}/snapshots", ["snapshot_date", "snapshot_key"])
     if not is_stored(spark, f"{store}/snapshots"):
         return rows

@@ -623,9 +623,9 @@ def snapshot_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_read_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed snapshot rows; lines with a wrong field count are written to a quarantine table."""
     lines = _t(spark, data_dir).snapshot_lines
-    cat = S.snapshot_catalog(lines)
-    S.quarantined_lines(lines, cat).write.mode("overwrite").parquet(store_path(spark, data_dir, "snapshot_quarantine"))
-    return S.snapshot_read_csv(lines, cat).drop("file_name")
+    checked = materialize(S.checked_lines(lines, S.snapshot_catalog(lines)))
+    S.bad_lines(checked).write.mode("overwrite").parquet(store_path(spark, data_dir, "snapshot_quarantine"))
+    return S.good_rows(checked).drop("file_name")
 
 
 def snapshot_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -676,7 +676,7 @@ def _stream_state(spark: SparkSession, data_dir: str, name: str) -> str:
 def cost_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     stream = stream_common.stream_table(spark, data_dir, "fetch_log", "fetch_log.parquet")
-    return cost_latest.cost_stream_latest(spark, stream, t.metric_rules, _stream_state(spark, data_dir, "cost_latest_by_city"))
+    return cost_latest.cost_stream_latest(spark, stream, t.metric_rules, _stream_state(spark, data_dir, "cost_latest_by_run"))
 
 
 def fetch_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_catalog(lines: DataFrame) -> DataFrame:
     """Snapshot files with their key and date from the name; other names are ignored."""
-    files = lines.dropDuplicates(["file_name", "line_no"]).groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
+    files = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
     name = F.col("file_name")
     core = F.expr(f"substring(file_name, {len(PREFIX) + 1}, length(file_name) - {len(PREFIX) + len(SUFFIX)})")
     files = files.where(name.startswith(PREFIX) & name.endswith(SUFFIX) & (F.length(name) > len(PREFIX) + len(SUFFIX)))
@@ -65,8 +65,11 @@ def snapshot_catalog(lines: DataFrame) -> DataFrame:
 
 
 def parsed_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Catalog lines with their fields and their file's header fields (copies removed)."""
-    dl = lines.dropDuplicates(["file_name", "line_no"]).join(catalog.select("file_name", "snapshot_key", "snapshot_date"), "file_name")
+    """Catalog lines with their fields and their file's header fields; each line number occurs once per file.
+
+    Only the short lists of files and headers are joined to the lines, so the text itself need not be shuffled.
+    """
+    dl = lines.join(catalog.select("file_name", "snapshot_key", "snapshot_date"), "file_name")
     dl = dl.withColumn("fields", fields_of("text"))
     header = dl.where(F.col("line_no") == 1).select("file_name", F.col("fields").alias("header"))
     return dl.where(F.col("line_no") > 1).join(header, "file_name", "left")
@@ -105,30 +108,37 @@ def _typed(name: str, kind: str):
     return v
 
 
-def snapshot_read_csv(lines: DataFrame, catalog: DataFrame, include_bad: bool = False) -> DataFrame:
-    """Typed snapshot rows of catalog files, columns matched by header name.
+def checked_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every data line of catalog files, typed, with ``ok`` telling whether it has as many fields as its header.
 
-    Lines whose field count differs from the header's are left out (or, with
-    ``include_bad``, returned with ``ok`` false so they can be quarantined).
+    ``good_rows`` and ``bad_lines`` take their rows from it, so lines are split once for both.
     """
-    rows = parsed_lines(lines, catalog)
-    ok = F.coalesce(F.size("fields") == F.size("header"), F.lit(False))
-    out = rows.select(
+    fields, header = F.size("fields"), F.size("header")
+    ok = F.coalesce(fields == header, F.lit(False))
+    return parsed_lines(lines, catalog).select(
         "snapshot_key",
         "snapshot_date",
         F.col("line_no").alias("src_order"),
         *[_typed(c, k).alias(c) for c, k in SNAPSHOT_COLUMNS],
         "file_name",
         ok.alias("ok"),
+        F.when(~ok, F.struct("text", fields.alias("fields"), header.alias("header_fields"))).alias("bad"),
     )
-    return out if include_bad else out.where("ok").drop("ok")
 
 
-def quarantined_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Data lines whose field count differs from their header's."""
-    rows = parsed_lines(lines, catalog)
-    bad = ~F.coalesce(F.size("fields") == F.size("header"), F.lit(False))
-    return rows.where(bad).select("file_name", "line_no", "text", F.size("fields").alias("fields"), F.size("header").alias("header_fields"))
+def good_rows(checked: DataFrame) -> DataFrame:
+    """The typed rows of lines that fit their header."""
+    return checked.where("ok").drop("ok", "bad")
+
+
+def bad_lines(checked: DataFrame) -> DataFrame:
+    """The lines whose field count differs from their header's."""
+    return checked.where("not ok").select("file_name", F.col("src_order").alias("line_no"), "bad.*")
+
+
+def snapshot_read_csv(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Typed snapshot rows of catalog files, columns matched by header name; lines that don't fit it are left out."""
+    return good_rows(checked_lines(lines, catalog))
 
 
 def snapshot_validate(lines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -139,7 +149,6 @@ def snapshot_validate(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     headers = (
         lines.where(F.col("line_no") == 1)
-        .dropDuplicates(["file_name", "line_no"])
         .select("file_name", fields_of("text").alias("header"))
     )
     required = F.array(*[F.lit(c) for c in SNAPSHOT_REQUIRED])
