@@ -10,13 +10,15 @@ from roamrank.llm.shared import numbered
 Tree = list[list[list[float]]]
 
 
-def shard_tree(shards: int, per_rack: int = 5, racks: int = 2) -> Tree:
-    """Weights of `shards` equal shards, by region and rack; a shard past full regions opens a new region."""
-    region = per_rack * racks
-    return [
-        [[1.0] * min(per_rack, shards - rack) for rack in range(first, min(first + region, shards), per_rack)]
-        for first in range(0, shards, region)
-    ]
+def shard_tree(shards: int, per_rack: int = 5, racks: int = 2, grouped: int = 40) -> Tree:
+    """Weights of `shards` equal shards, by region and rack.
+
+    The first `grouped` shards fill regions of `racks` racks.  Each one after them is a region of its own, so that
+    whatever is added later takes rows only into itself.
+    """
+    region, first = per_rack * racks, min(shards, grouped)
+    full = [[[1.0] * min(per_rack, first - rack) for rack in range(start, min(start + region, first), per_rack)] for start in range(0, first, region)]
+    return full + [[[1.0]]] * (shards - first)
 
 
 def _draw(weights: Column, *path: Column) -> Column:
