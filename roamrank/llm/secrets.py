@@ -2,8 +2,8 @@
 
 Any long run of key characters is a candidate, and whatever is assigned to a credential's name or stands
 in the user part of a URL, of any length and characters.  The forest judges it by its length, its transitions between
-kinds of characters, how much of it is made of the text's own vocabulary, the document's path, and the
-words before it; it is trained from labelled findings.
+kinds of characters, how much of it the text around it repeats, how much of it is words that several documents
+use, the document's path, and the words before it; it is trained from labelled findings.
 """
 
 from __future__ import annotations
@@ -36,8 +36,11 @@ NAMED = re.compile(
 USER_PART = re.compile(r"://(?:[^\s/:@]*(?P<colon>:))?(?P<user>[^\s/]+)(?=@)")
 SAMPLE_PATHS = re.compile(r"test|example|sample|mock|fixture|docs?\b", re.I)
 ACCESS_KEY = r"^(AKIA|ASIA)[A-Z0-9]{12,}$"
-FEATURES = ["length", "changes", "digits", "capitals", "entropy", "coverage", "assigned", "credential_word", "harmless_word", "sample_path", "named", "quoted", "symbols"]
-FINDING = "doc_id long, start int, value string, " + ", ".join(f"{f} double" for f in FEATURES)
+#: A word of the dictionary; names in camel case are split.
+WORD = r"[A-Z]?[a-z]{3,}|[A-Z]{4,}"
+SCANNED = ["length", "changes", "digits", "capitals", "entropy", "coverage", "assigned", "credential_word", "harmless_word", "sample_path", "named", "quoted", "symbols"]
+FEATURES = [*SCANNED, "dictionary"]
+FINDING = "doc_id long, start int, value string, " + ", ".join(f"{f} double" for f in SCANNED)
 
 
 def _kind(c: str) -> int:
@@ -45,7 +48,7 @@ def _kind(c: str) -> int:
 
 
 def describe(text: str, start: int, value: str, path: str, named: bool = False) -> tuple[float, ...]:
-    """The features of one candidate, in the order of FEATURES."""
+    """The features of one candidate that its own text gives, in the order of SCANNED."""
     n = len(value)
     kinds = list(map(_kind, value))
     grams = [value[k : k + 4] for k in range(0, n - 3, 2)] or [value]
@@ -92,14 +95,14 @@ def _spots(text: str) -> Iterator[tuple[int, str, bool]]:
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "start", "value", *FEATURES]
+    names = ["doc_id", "start", "value", *SCANNED]
     for batch in batches:
         columns: list[list] = [[] for _ in names]
         for doc_id, text, path in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "path"))):
             for start, value, named in _spots(text or ""):
                 for column, v in zip(columns, (doc_id, start, value, *describe(text, start, value, path or "", named))):
                     column.append(v)
-        kinds = [pa.int64(), pa.int32(), pa.string(), *[pa.float64()] * len(FEATURES)]
+        kinds = [pa.int64(), pa.int32(), pa.string(), *[pa.float64()] * len(SCANNED)]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
 
@@ -113,6 +116,31 @@ def candidates(docs: DataFrame, path_col: str = "source") -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text", path.alias("path")).mapInArrow(_scan, FINDING)
 
 
+def _batch_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    find = re.compile(WORD).findall
+    for batch in batches:
+        counts: Counter[str] = Counter()
+        for text in batch["text"].to_pylist():
+            counts.update({word.lower() for word in set(find(text or ""))})
+        yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "documents"])
+
+
+def dictionary(docs: DataFrame, least: int = 3) -> DataFrame:
+    """The words (lower-case) that at least `least` of all documents use; each batch of texts sends a word once."""
+    counted = docs.select("text").mapInArrow(_batch_words, "word string, documents long")
+    return counted.groupBy("word").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= least).select("word")
+
+
+def with_dictionary_coverage(found: DataFrame, words: DataFrame) -> DataFrame:
+    """Add `dictionary`: the share of each candidate's characters that stand in words of the dictionary."""
+    found = saved(found.withColumn("spot", F.monotonically_increasing_id()))
+    parts = found.select("spot", F.explode(F.regexp_extract_all("value", F.lit(f"({WORD})"), F.lit(1))).alias("part"))
+    parts = parts.groupBy("spot", F.lower("part").alias("word")).agg(F.sum(F.length("part")).alias("size"))
+    known = parts.join(words, "word").groupBy("spot").agg(F.sum("size").alias("known"))
+    share = F.coalesce("known", F.lit(0)) / F.greatest(F.length("value"), F.lit(1))
+    return found.join(known, "spot", "left").withColumn("dictionary", share).drop("spot", "known")
+
+
 def settled(found: DataFrame) -> DataFrame:
     """Findings that need no reviewer, with their `label`, to train from where no reviewed ones exist.
 
@@ -133,7 +161,7 @@ def find_secrets(docs: DataFrame, reviewed: DataFrame | None = None, path_col: s
     candidates are used.  The forest is trained on about `training_rows` findings of each label at most.  Where only one
     label occurs, it decides for all candidates; without labelled findings nothing is reported.
     """
-    found = saved(candidates(docs, path_col))
+    found = saved(with_dictionary_coverage(candidates(docs, path_col), dictionary(docs)))
     labelled = (settled(found) if reviewed is None else reviewed).select("label", *FEATURES)
     counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     if len(counts) < 2:
