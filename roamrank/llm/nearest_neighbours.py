@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by inner product, with a small-world graph per shard.
 
-Each shard's hierarchical graph is one row of flat neighbour arrays.  Blocks of queries walk every
-shard's graph, and Spark merges the shards' results.
+Each shard's hierarchical graph is one row of flat neighbour arrays.  Graphs and blocks of queries are
+stored once; a task reads a group of graphs and a group of blocks, walks every graph for every query and
+passes on each query's nearest only, and Spark merges the groups' results.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ from roamrank.llm.vectors import for_each_length, packed_blocks, unpacked, usabl
 
 SHARD = 8192
 QUERIES = 256
+#: Into how many groups the graphs are put; each passes on its k nearest of every query, however many graphs it has.
+GROUPS = 8
+#: Blocks of queries that a task holds at a time.
+BLOCKS = 8
 LINKS = 24
 CANDIDATES = 48
 RANDOM_LINKS = 4
@@ -53,21 +58,26 @@ def _neighbours(x: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     return np.concatenate(out).astype(np.int32)
 
 
+def _points(vectors: np.ndarray, longest: float) -> np.ndarray:
+    x = vectors / longest
+    return np.column_stack([x, np.sqrt(np.maximum(1 - (x * x).sum(axis=1), 0))]).astype(np.float32)
+
+
 def build_graph(ids: np.ndarray, vectors: np.ndarray, longest: float) -> dict:
     """A shard's graph: for each level its members and their neighbours among them, the smallest level first.
 
     One more dimension brings all vectors to the length `longest`; the nearest of such vectors to a query
     are those of the largest inner product.
     """
-    x = vectors / longest
-    x = np.column_stack([x, np.sqrt(np.maximum(1 - (x * x).sum(axis=1), 0))]).astype(np.float32)
+    x = _points(vectors, longest)
     rng = np.random.default_rng(len(ids))
     order, levels, size = rng.permutation(len(ids)), [], len(ids)
     while True:
         members = np.sort(order[:size])
         levels.insert(0, (members.astype(np.int32), _neighbours(x[members], rng)))
         if size <= 2 * LEVEL_SHARE:
-            return {"ids": ids, "vectors": vectors, "points": x, "levels": levels}
+            short = vectors.astype(np.float32)
+            return {"ids": ids, "vectors": short if (short == vectors).all() else vectors, "longest": longest, "levels": levels}
         size //= LEVEL_SHARE
 
 
@@ -103,28 +113,34 @@ def _walk(x: np.ndarray, links: np.ndarray, queries: np.ndarray, entries: np.nda
 def search_graph(graph: dict, queries: np.ndarray, width: int) -> np.ndarray:
     """For each query the places of up to `width` near vectors of the shard, repeats possible in tiny shards."""
     q = np.column_stack([queries / np.maximum(np.sqrt((queries * queries).sum(axis=1, keepdims=True)), 1e-300), np.zeros(len(queries))]).astype(np.float32)
-    found = None
+    found, points = None, _points(graph["vectors"].astype(np.float64), graph["longest"])
     for members, links in graph["levels"]:
         if found is None:
             entries = np.broadcast_to(np.arange(len(members)), (len(q), len(members)))
         else:
             entries = np.searchsorted(members, found[:, :8])
-        found = members[_walk(graph["points"][members], links, q, entries, width)]
+        found = members[_walk(points[members], links, q, entries, width)]
     return found
 
 
 def _search(batches: Iterator[pa.RecordBatch], k: int, width: int) -> Iterator[pa.RecordBatch]:
-    for graph, queries in unpacked(batches, "graph", "data"):
+    """The `k` nearest of each query over all graphs that it comes with."""
+    best: dict[int, tuple] = {}
+    for graph, block, queries in unpacked(batches, "graph", "asked", "data"):
         places = np.sort(search_graph(graph, queries["vectors"], width), axis=1)
         ids = graph["ids"][places]
-        scores = np.einsum("qd,qkd->qk", queries["vectors"], graph["vectors"][places])
+        scores = np.einsum("qd,qkd->qk", queries["vectors"], graph["vectors"][places].astype(np.float64))
         bad = ids == queries["ids"][:, None]
         bad[:, 1:] |= places[:, 1:] == places[:, :-1]
         scores[bad] = -np.inf
+        if block in best:
+            ids, scores = np.concatenate([best[block][1], ids], axis=1), np.concatenate([best[block][2], scores], axis=1)
         order = np.lexsort((ids, -scores), axis=1)[:, :k]
-        kept = np.take_along_axis(scores, order, 1) > -np.inf
-        owner = np.repeat(queries["ids"], order.shape[1]).reshape(order.shape)
-        yield pa.RecordBatch.from_arrays([pa.array(v[kept]) for v in (owner, np.take_along_axis(ids, order, 1), np.take_along_axis(scores, order, 1))], ["query_id", "vec_id", "score"])
+        best[block] = queries["ids"], np.take_along_axis(ids, order, 1), np.take_along_axis(scores, order, 1)
+    for asked, ids, scores in best.values():
+        kept = scores > -np.inf
+        owner = np.repeat(asked, ids.shape[1]).reshape(ids.shape)
+        yield pa.RecordBatch.from_arrays([pa.array(v[kept]) for v in (owner, ids, scores)], ["query_id", "vec_id", "score"])
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, width: int = 64, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -148,10 +164,14 @@ def _nearest(rows: DataFrame, is_query: Column, k: int, width: int) -> DataFrame
     def dealt(part: DataFrame, n: int, salt: str) -> DataFrame:
         return part.withColumn("part", F.pmod(F.xxhash64(F.lit(salt), "id"), F.lit(n)).cast("int"))
 
-    graphs = saved(packed_blocks(dealt(rows, shards, "shard"), "part", partial(build_graph, longest=longest)))
+    def grouped(packed: DataFrame, n: int) -> DataFrame:
+        return saved(packed.repartitionByRange(n, "block"))
+
+    graphs = grouped(packed_blocks(dealt(rows, shards, "shard"), "part", partial(build_graph, longest=longest)), min(shards, GROUPS))
     queries = packed_blocks(dealt(rows.where(is_query), blocks, "query"), "part", lambda ids, x: {"ids": ids, "vectors": x})
-    sent = queries.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "data", F.col("block").alias("asked"))
-    walks = sent.join(graphs.select(F.col("block").alias("shard"), F.col("data").alias("graph")), "shard").repartition("shard", "asked")
-    found = walks.select("graph", "data").mapInArrow(partial(_search, k=k, width=max(width, k + 1)), "query_id long, vec_id long, score double")
+    queries = grouped(queries, -(-blocks // BLOCKS))
+    # Every pair of stored groups is read by a task of its own, so neither side is shuffled or copied for the other.
+    walks = graphs.select(F.col("data").alias("graph")).hint("shuffle_replicate_nl").crossJoin(queries.select(F.col("block").alias("asked"), "data"))
+    found = walks.mapInArrow(partial(_search, k=k, width=max(width, k + 1)), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -2,10 +2,13 @@
 
 import gzip
 import json
+import pickle
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from roamrank.llm import nearest_neighbours as small_worlds
 from roamrank.llm import warc
 from roamrank.llm.components import components
 from roamrank.llm.nearest_neighbours import nearest_neighbours
@@ -71,6 +74,20 @@ def test_nearest_neighbours_find_most_of_the_true_ones(spark):
     assert nearest_neighbours(table.where("vec_id < 3"), F.lit(True)).count() == 6
 
 
+def test_a_task_passes_on_only_the_nearest_over_all_its_graphs(spark):
+    x = np.random.default_rng(5).normal(size=(600, 8))
+    longest = float(np.sqrt((x * x).sum(axis=1)).max())
+    graphs = [pickle.dumps(small_worlds.build_graph(np.arange(k, 600, 3), x[k::3], longest)) for k in range(3)]
+    asked = pickle.dumps({"ids": np.arange(20), "vectors": x[:20]})
+    batch = pa.RecordBatch.from_pydict({"graph": graphs, "asked": [0] * 3, "data": [asked] * 3})
+    got = [r for b in small_worlds._search(iter([batch]), k=5, width=64) for r in b.to_pylist()]
+    assert len(got) == 20 * 5
+    scores = x[:20] @ x.T
+    scores[np.arange(20), np.arange(20)] = -np.inf
+    right = {(q, int(v)) for q in range(20) for v in np.argsort(-scores[q])[:5]}
+    assert len(right & {(r["query_id"], r["vec_id"]) for r in got}) >= 0.9 * len(right)
+
+
 def test_vectors_of_each_length_are_compared_among_themselves(spark):
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.01]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.01, 0.0]), (5, [0.0, 1.0, 0.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
