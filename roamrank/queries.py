@@ -33,6 +33,10 @@ class StoredTables(Tables):
     def parsed_log(self) -> DataFrame:
         return page_store.parsed_log(self.spark, self.fetch_log, store_path(self.spark, self.data_dir, "page_store"))
 
+    def pages_of(self, kind: str) -> DataFrame:
+        """The log for jobs that read pages of one kind only."""
+        return page_store.parsed_log(self.spark, self.fetch_log, store_path(self.spark, self.data_dir, "page_store"), (kind,))
+
 
 def _t(spark: SparkSession, data_dir: str) -> StoredTables:
     return StoredTables(spark, data_dir)
@@ -67,26 +71,26 @@ def fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_label_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table rows of good cost pages as (label, value text)."""
-    return costs.html_label_rows(good_pages(_t(spark, data_dir).parsed_log, "cost"))
+    return costs.html_label_rows(good_pages(_t(spark, data_dir).pages_of("cost"), "cost"))
 
 
 def price_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed price of every label row."""
-    rows = costs.price_rows(costs.html_label_rows(good_pages(_t(spark, data_dir).parsed_log, "cost")))
+    rows = costs.price_rows(costs.html_label_rows(good_pages(_t(spark, data_dir).pages_of("cost"), "cost")))
     return rows.select("attempt_id", "row_pos", "value_text", "price")
 
 
 def metric_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """First matching priced row per page and metric."""
     t = _t(spark, data_dir)
-    rows = costs.price_rows(costs.html_label_rows(good_pages(t.parsed_log, "cost")))
+    rows = costs.price_rows(costs.html_label_rows(good_pages(t.pages_of("cost"), "cost")))
     return costs.metric_match(rows, t.metric_rules)
 
 
 def food_basket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Food estimate of every good cost page."""
     t = _t(spark, data_dir)
-    pages_df = good_pages(t.parsed_log, "cost")
+    pages_df = good_pages(t.pages_of("cost"), "cost")
     matches = costs.metric_match(costs.price_rows(costs.html_label_rows(pages_df)), t.metric_rules)
     return costs.food_basket(matches, t.metric_rules, pages_df)
 
@@ -100,13 +104,13 @@ def page_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def cost_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide cost row per (run, city)."""
     t = _t(spark, data_dir)
-    return costs.cost_table(t.parsed_log, t.metric_rules)
+    return costs.cost_table(t.pages_of("cost"), t.metric_rules)
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every extracted price over the whole history."""
     t = _t(spark, data_dir)
-    return costs.price_history(t.parsed_log, t.metric_rules)
+    return costs.price_history(t.pages_of("cost"), t.metric_rules)
 
 
 def price_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,23 +129,23 @@ def cost_index_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table row of good speed pages."""
-    rows = speeds.html_tables(good_pages(_t(spark, data_dir).parsed_log, "speed"))
+    rows = speeds.html_tables(good_pages(_t(spark, data_dir).pages_of("speed"), "speed"))
     return rows.select("attempt_id", "table_pos", "row_pos", "headers", "cells")
 
 
 def speed_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mobile and fixed country rows of usable speed pages."""
-    return speeds.network_rows(_t(spark, data_dir).parsed_log)
+    return speeds.network_rows(_t(spark, data_dir).pages_of("speed"))
 
 
 def speed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed rows of each run's speed page."""
-    return speeds.speed_ingest(_t(spark, data_dir).parsed_log)
+    return speeds.speed_ingest(_t(spark, data_dir).pages_of("speed"))
 
 
 def speed_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every extracted country speed over the whole history."""
-    return speeds.speed_history(_t(spark, data_dir).parsed_log)
+    return speeds.speed_history(_t(spark, data_dir).pages_of("speed"))
 
 
 # ---- visa pages --------------------------------------------------------------------------------
@@ -149,37 +153,37 @@ def speed_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visa_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sections of every good passport page."""
-    return visa.visa_sections(good_pages(_t(spark, data_dir).parsed_log, "visa"))
+    return visa.visa_sections(good_pages(_t(spark, data_dir).pages_of("visa"), "visa"))
 
 
 def visa_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visa sections of each run's passport page."""
-    return visa.visa_ingest(_t(spark, data_dir).parsed_log)
+    return visa.visa_ingest(_t(spark, data_dir).pages_of("visa"))
 
 
 def visa_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flattened visa lists with access flags."""
-    return visa.visa_flags(visa.visa_ingest(_t(spark, data_dir).parsed_log))
+    return visa.visa_flags(visa.visa_ingest(_t(spark, data_dir).pages_of("visa")))
 
 
 def visa_note(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display label of each visa category."""
-    return visa.visa_notes(visa.visa_ingest(_t(spark, data_dir).parsed_log))
+    return visa.visa_notes(visa.visa_ingest(_t(spark, data_dir).pages_of("visa")))
 
 
 def visa_free_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visa-free countries of each run."""
-    return visa.visa_free_set(visa.visa_ingest(_t(spark, data_dir).parsed_log))
+    return visa.visa_free_set(visa.visa_ingest(_t(spark, data_dir).pages_of("visa")))
 
 
 def visa_access_by_passport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Access category of every listed country per passport."""
-    return visa.visa_access_by_passport(_t(spark, data_dir).parsed_log)
+    return visa.visa_access_by_passport(_t(spark, data_dir).pages_of("visa"))
 
 
 def visa_access_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries whose visa access changed from one page of a passport to the next."""
-    return visa.visa_access_changes(_t(spark, data_dir).parsed_log)
+    return visa.visa_access_changes(_t(spark, data_dir).pages_of("visa"))
 
 
 # ---- datasets ----------------------------------------------------------------------------------
@@ -254,7 +258,7 @@ def recommend_for_plans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_costs(t: Tables) -> DataFrame:
-    return costs.cost_table(t.parsed_log, t.metric_rules)
+    return costs.cost_table(t.pages_of("cost"), t.metric_rules)
 
 
 def monthly_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +275,7 @@ def join_city_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _visa_step(t: Tables) -> DataFrame:
     rows = enrich.join_city_country(_run_costs(t), t.places)
-    return enrich.join_visa_free(rows, visa.visa_free_set(visa.visa_ingest(t.parsed_log)), ["run_id"])
+    return enrich.join_visa_free(rows, visa.visa_free_set(visa.visa_ingest(t.pages_of("visa"))), ["run_id"])
 
 
 def join_visa_free(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,7 +292,7 @@ def join_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mobile and fixed speeds of every cost row from its run's speed page."""
     t = _t(spark, data_dir)
     rows = enrich.home_visa_override(_visa_step(t))
-    rows = enrich.join_speeds(rows, speeds.speed_ingest(t.parsed_log), ["run_id"])
+    rows = enrich.join_speeds(rows, speeds.speed_ingest(t.pages_of("speed")), ["run_id"])
     return rows.select("run_id", "city", "country", "mobile_mbps", "fixed_mbps")
 
 
@@ -327,7 +331,7 @@ def destination_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def cities_to_add(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known places without prices, and how often users searched for them."""
     t = _t(spark, data_dir)
-    cost_rows = catalog.catalog_cost_rows(t.parsed_log, t.metric_rules)
+    cost_rows = catalog.catalog_cost_rows(t.pages_of("cost"), t.metric_rules)
     return price_gaps.cities_to_add(t.places, cost_rows, fetch.fetch_outcome_narrow(t.fetch_log), t.searches)
 
 
@@ -373,7 +377,7 @@ def speed_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _home_flags(t: Tables) -> DataFrame:
-    return visa.visa_flags(visa.home_visa_sections(t.parsed_log))
+    return visa.visa_flags(visa.home_visa_sections(t.pages_of("visa")))
 
 
 def explore_visa(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -567,15 +571,15 @@ def fetch_log_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return refresh.cost_ingest(spark, t.parsed_log, t.metric_rules, store_path(spark, data_dir, "ingest"))
+    return refresh.cost_ingest(spark, t.pages_of("cost"), t.metric_rules, store_path(spark, data_dir, "ingest"))
 
 
 def speed_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh.speed_ingest(spark, _t(spark, data_dir).parsed_log, store_path(spark, data_dir, "ingest"))
+    return refresh.speed_ingest(spark, _t(spark, data_dir).pages_of("speed"), store_path(spark, data_dir, "ingest"))
 
 
 def visa_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh.visa_ingest(spark, _t(spark, data_dir).parsed_log, store_path(spark, data_dir, "ingest"))
+    return refresh.visa_ingest(spark, _t(spark, data_dir).pages_of("visa"), store_path(spark, data_dir, "ingest"))
 
 
 def latest_run_date(fetch_log: DataFrame):

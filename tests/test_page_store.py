@@ -35,3 +35,12 @@ def test_a_page_is_parsed_once_in_any_split(spark):
     assert versions(spark, folder) == [1, 2] and "html" not in again.columns
     rows = [sorted(map(tuple, costs.html_label_rows(good_pages(table, "cost")).collect())) for table in (log, again)]
     assert rows[0] == rows[1]
+
+
+def test_a_job_parses_only_the_kinds_of_page_that_it_reads(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/pages"
+    log = fetch_log(spark, [fetch_row(1, 1, "cost", "A", html=cost_page(FULL_COST_ROWS)), fetch_row(2, 1, "visa", "B", html=visa_page([("Visa-free", ["C"])]))])
+    page_store.parsed_log(spark, log, path, ("visa",))
+    assert [r["attempt_id"] for r in page_store.stored_pages(spark, path).collect()] == [2]
+    assert good_pages(page_store.parsed_log(spark, log, path), "cost").count() == 1
+    assert sorted(r["attempt_id"] for r in page_store.stored_pages(spark, path).collect()) == [1, 2]

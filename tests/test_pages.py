@@ -137,3 +137,15 @@ def test_visa_ingest_and_free_set(spark):
     assert sorted(r["country"] for r in visa.visa_free_set(ing).collect()) == ["A", "B"]
     flags = visa.visa_flags(ing).where(F.col("category") == "Visa-free destinations").orderBy("pos").collect()
     assert [(r["pos"], r["country"], r["visa_free"]) for r in flags] == [(1, "A", True), (2, "B", True), (3, "A", True)]
+
+
+def test_plain_rows_read_like_built_ones():
+    cells = "<td>A &amp; b</td><td class='x'>1\u00a0 2</td><td colspan=2> c\n d </td><th></th>"
+    plain = '<tr><td>A &amp; b</td><td class="x">1\u00a0 2</td><td colspan="2"> c\n d </td><th></th></tr>'
+    built = f"<tr >{cells}</tr>"
+    page = "<table><tr><th>H</th></tr>{}</table>"
+    assert isinstance(next(H.parse(plain).iter("tr")), H.PlainRow)
+    assert H.tables(page.format(plain)) == H.tables(page.format(built)) == (1, [(0, 1, ["H"], ["A & b", "1 2", "c d", "c d", ""])])
+    assert H.label_rows(page.format(plain)) == H.label_rows(page.format(built)) == [(1, "a & b", "1\u00a0 2")]
+    assert H.parse(plain).text() == H.parse(built).text()
+    assert [c.tag for c in H.parse(plain).iter()] == ["tr", "td", "td", "td", "th"]
