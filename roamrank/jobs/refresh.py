@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roamrank.jobs import snapshot_store as store
 from roamrank.operators import catalog, costs, fetch, speeds, visa
 from roamrank.schemas import SNAPSHOT_COLUMNS
+from roamrank.streaming.common import versions
 
 DAILY_COLUMNS = ["run_id", "snapshot_date", "src_order", "city", "monthly_cost", "country", "visa_free",
                  "avg_internet_mbps", "region", "nomad_score"]
@@ -135,6 +136,12 @@ def refresh_history(
     return expired.select("snapshot_key", "snapshot_date", "rows", F.col("by").alias("expired_by"))
 
 
+def _backfilled(spark: SparkSession, path: str, done: list[int]) -> DataFrame:
+    """The snapshots of every run stored by these complete backfills."""
+    reader = spark.read.schema(_no_rows(spark, BACKFILL_COLUMNS).schema).option("basePath", path)
+    return reader.parquet(*[f"{path}/v={n}" for n in done]).select(*BACKFILL_COLUMNS)
+
+
 def snapshot_backfill(
     spark: SparkSession,
     fetch_log: DataFrame,
@@ -145,23 +152,26 @@ def snapshot_backfill(
 ) -> DataFrame:
     """Scored snapshot of every passing run of the whole history, written by (run_id, snapshot_date).
 
-    Runs already stored are not rebuilt, so a rerun after a stop writes only
+    Each backfill stores its runs as a version that counts once it is complete.  Runs
+    already stored are neither rebuilt nor rewritten, so a rerun after a stop writes only
     the missing runs.  Gated runs are listed in a side table as skipped.
     """
     path = f"{store_dir}/backfill"
     health = gated_runs(fetch_log)
     health.where(F.col("status") != "pass").write.mode("overwrite").parquet(f"{store_dir}/backfill_skipped")
     passing = health.where(F.col("status") == "pass").select("run_id")
-    done = store.read_store(spark, path)
-    todo = passing if done is None else passing.join(done.select("run_id").distinct(), "run_id", "left_anti")
-    if todo.limit(1).count() > 0:
+    done = versions(spark, path)
+    todo = passing
+    if done:
+        todo = passing.join(_backfilled(spark, path, done).select("run_id").distinct(), "run_id", "left_anti")
+    if not todo.isEmpty():
         built = catalog.combined_scored(fetch_log.join(todo, "run_id", "left_semi"), metric_rules, places, countries)
-        store.write_partitions(built, path, ["run_id", "snapshot_date"])
-    stored = store.read_store(spark, path)
-    if stored is None:
+        rows, folders = store.in_folders(built, ["run_id", "snapshot_date"])
+        done.append(max(done, default=0) + 1)
+        rows.hint("rebalance", *folders).write.mode("overwrite").partitionBy(*folders).parquet(f"{path}/v={done[-1]}")
+    if not done:
         return _no_rows(spark, BACKFILL_COLUMNS)
-    # The type of a partition column is guessed from folder names.
-    return stored.withColumn("run_id", F.col("run_id").cast("bigint")).join(passing, "run_id", "left_semi").select(*BACKFILL_COLUMNS)
+    return _backfilled(spark, path, done).join(passing, "run_id", "left_semi").select(*BACKFILL_COLUMNS)
 
 
 # DuckDB statement of the expired days over the input tables, used as an independent check.

@@ -1,7 +1,6 @@
 """The snapshot store: scored datasets written per (snapshot_key, snapshot_date) partition.
 
-Writes replace only the partitions being written (dynamic partition
-overwrite), so writing the same input twice leaves the same store and a
+Writes replace only the partitions being written, so writing the same input twice leaves the same store and a
 restarted job neither duplicates nor loses a day.
 
 A store that the daily refresh keeps has a log beside it.  A day is written
@@ -13,6 +12,8 @@ at any point leaves either the old days or the new one, never neither.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from roamrank.sources import snapshots as S
 
 STORE_COLUMNS = ["snapshot_key", "snapshot_date", "src_order", *SNAPSHOT_COLUMN_NAMES]
 LOG = "snapshot_key string, snapshot_date date, rows bigint, event string, by date, at timestamp_ntz"
+#: How many folders the runs or snapshot keys of a day, or of a table without days, are spread over.
+RUN_FOLDERS = 4
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -40,32 +43,48 @@ def is_stored(spark: SparkSession, path: str) -> bool:
     return files.exists(folder) and any(status.isDirectory() for status in files.listStatus(folder))
 
 
+def in_folders(df: DataFrame, partition_cols: list[str]) -> tuple[DataFrame, list[str]]:
+    """``df`` with the folder columns under which its partitions are stored, and their names.
+
+    A day has a folder of its own.  Runs and snapshot keys share RUN_FOLDERS folders by a hash: a long history has
+    far more of them than a file system lists quickly, and each has only a few rows.
+    """
+    days = [c for c in partition_cols if c == "snapshot_date"]
+    runs = [c for c in partition_cols if c != "snapshot_date"]
+    return df.withColumn("run_folder", F.pmod(F.xxhash64(*runs), F.lit(RUN_FOLDERS)).cast("int")), [*days, "run_folder"]
+
+
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write ``df`` replacing only the partitions it holds; a large partition is spread over several tasks and files."""
+    """Write ``df`` replacing only the partitions it holds, one per combination of ``partition_cols``.
+
+    Other partitions that lie in the same folders are written again with the new ones.  A large folder is spread over
+    several tasks and files.
+    """
+    spark = df.sparkSession
+    rows, folders = in_folders(df, partition_cols)
+    if is_stored(spark, path):
+        rows = materialize(rows)
+        stored = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        touched = stored.join(rows.select(*folders).distinct(), folders, "left_semi").select(*rows.columns)
+        replaced = rows.select(*[F.col(c).alias(f"_new_{c}") for c in partition_cols]).distinct()
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_new_{c}")) for c in partition_cols])
+        rows = rows.unionByName(touched.join(replaced, same, "left_anti"))
     (
-        df.hint("rebalance", *partition_cols).write.mode("overwrite")
+        rows.hint("rebalance", *folders).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
+        .partitionBy(*folders)
         .parquet(path)
     )
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame | None:
-    if not _exists(spark, path):
-        return None
-    return spark.read.parquet(path)
-
-
 def snapshot_write(spark: SparkSession, scored: DataFrame, path: str) -> DataFrame:
     """Store each run's dataset as the day's snapshot (key = run_id as text) and return the stored rows."""
-    rows = scored.withColumn("snapshot_key", F.col("run_id").cast("string")).select(*STORE_COLUMNS)
-    if rows.limit(1).count() == 0:
+    rows = materialize(scored.withColumn("snapshot_key", F.col("run_id").cast("string")).select(*STORE_COLUMNS))
+    if rows.isEmpty():
         return spark.createDataFrame([], rows.schema)
     written = rows.select("snapshot_key", "snapshot_date").distinct()
     write_partitions(rows, path, ["snapshot_key", "snapshot_date"])
-    stored = spark.read.parquet(path)
-    # Partition columns come back typed from the folder names; keep the key as text.
-    stored = stored.withColumn("snapshot_key", F.col("snapshot_key").cast("string"))
+    stored = spark.read.schema(rows.schema).parquet(path)
     return stored.join(written, ["snapshot_key", "snapshot_date"], "left_semi").select(*STORE_COLUMNS)
 
 

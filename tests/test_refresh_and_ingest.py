@@ -96,3 +96,29 @@ def test_ingest_returns_current_runs_with_declared_types(spark, lookups, folder)
 def test_ingest_without_pages_is_empty(spark, lookups, folder):
     assert refresh.visa_ingest(spark, log_of(spark, DAYS, kinds=["cost"]), folder).isEmpty()
     assert refresh.cost_ingest(spark, log_of(spark, DAYS, kinds=["visa"]), lookups[0], folder).isEmpty()
+
+
+def test_many_runs_share_folders_and_are_replaced_singly(spark, folder):
+    def write(runs, city):
+        rows = spark.createDataFrame([(run, DAYS[run % 2], city) for run in runs], "run_id long, snapshot_date date, city string")
+        snapshot_store.write_partitions(rows, f"{folder}/table", ["run_id", "snapshot_date"])
+
+    write(range(100), "Lisbon")
+    days = [name for name in os.listdir(f"{folder}/table") if name.startswith("snapshot_date")]
+    assert len(days) == 2 and all(len(os.listdir(f"{folder}/table/{day}")) <= snapshot_store.RUN_FOLDERS for day in days)
+    write([3, 4], "Porto")
+    stored = {(r["run_id"], r["snapshot_date"], r["city"]) for r in spark.read.parquet(f"{folder}/table").collect()}
+    assert stored == {(run, DAYS[run % 2], "Porto" if run in (3, 4) else "Lisbon") for run in range(100)}
+
+
+def test_backfill_adds_only_missing_runs(spark, lookups, folder):
+    def files():
+        return {f"{place}/{name}" for place, _, names in os.walk(f"{folder}/backfill") for name in names if name.endswith(".parquet")}
+
+    assert refresh.snapshot_backfill(spark, log_of(spark, DAYS[:2]), *lookups, folder).count() == 2
+    before = files()
+    rows = refresh.snapshot_backfill(spark, log_of(spark, DAYS), *lookups, folder).collect()
+    assert sorted((r["run_id"], r["snapshot_date"]) for r in rows) == list(enumerate(DAYS, 1))
+    assert before < files()
+    again = files()
+    assert refresh.snapshot_backfill(spark, log_of(spark, DAYS), *lookups, folder).count() == 4 and files() == again
