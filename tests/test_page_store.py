@@ -4,7 +4,8 @@ import os
 import tempfile
 
 from roamrank.jobs import page_store
-from roamrank.operators import costs
+from roamrank.operators import costs, speeds
+from roamrank.sources.pages import EXTRACT_COLUMNS
 from roamrank.sources.tables import good_pages
 from roamrank.streaming.common import versions
 from tests.pages import FULL_COST_ROWS, cost_page, fetch_log, fetch_row, speed_page, visa_page
@@ -44,3 +45,12 @@ def test_a_job_parses_only_the_kinds_of_page_that_it_reads(spark):
     assert [r["attempt_id"] for r in page_store.stored_pages(spark, path).collect()] == [2]
     assert good_pages(page_store.parsed_log(spark, log, path), "cost").count() == 1
     assert sorted(r["attempt_id"] for r in page_store.stored_pages(spark, path).collect()) == [1, 2]
+
+
+def test_stored_pages_are_told_apart_before_their_rows_are_made(spark):
+    table = (2, 1, ["#.1", "Country", "Mbps"], ["-", "Portugal", "80"])
+    stored = spark.createDataFrame([(1, 5, [table])] * 2, f"attempt_id long, n_tables int, {EXTRACT_COLUMNS['speed']}")
+    rows = speeds.html_tables(stored)
+    plan = rows._jdf.queryExecution().analyzed().toString()
+    assert plan.index("Generate") < plan.index("Deduplicate")
+    assert [tuple(r) for r in speeds.speed_clean(rows).collect()] == [(1, "mobile", 1, "Portugal", 80.0, "-")]
