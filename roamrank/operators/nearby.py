@@ -33,7 +33,7 @@ def nearby_cheaper(cities: DataFrame, count: int = 5) -> DataFrame:
     Cities are points on a sphere cut into cubes of halving sides, so neither poles nor the date line matter.  A city
     takes the smallest cube around it that holds ``count`` cheaper cities.  None of these is further than the cube's
     diagonal, which is less than two sides, so the nearest ones lie in the next larger cubes around the city.  Only cities
-    cheaper than the dearest one asking there are compared.  The few cities with fewer cheaper ones than ``count``
+    cheaper than the dearest one asking there are compared, and only pairs within that diagonal are ranked.  The few cities with fewer cheaper ones than ``count``
     anywhere meet the cheapest cities of all.
     """
     lat, lon = F.radians("lat"), F.radians("lon")
@@ -52,18 +52,23 @@ def nearby_cheaper(cities: DataFrame, count: int = 5) -> DataFrame:
     smallest = placed.join(full, cube).where("limit < monthly_cost").groupBy("city").agg(F.max("level").alias("found"))
     asking = materialize(points.join(smallest, "city", "left"))
 
-    asks = asking.where("found > 0").withColumn("level", F.col("found") - 1).select("*", *cell(F.col("level")))
+    # In a cube's own measure a diagonal squared is 3; the rest allows for rounding.
+    reach = (F.pow(F.lit(4.0), -F.col("found")) * 3.001).alias("reach")
+    asks = asking.where("found > 0").withColumn("level", F.col("found") - 1).select("*", reach, *cell(F.col("level")))
     for axis in ("cx", "cy", "cz"):
         asks = asks.withColumn(axis, F.explode(F.array(F.col(axis) - 1, F.col(axis), F.col(axis) + 1)))
     own = ["city", "monthly_cost", "lat", "lon"]
-    asks = asks.select(*cube, *own)
+    # Small tables make very many pairs here, so these are spread by number and not by size.
+    parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asks = asks.select(*cube, *own, *axes, "reach").repartition(parts, *cube)
     dearest = asks.groupBy(*cube).agg(F.max("monthly_cost").alias("dearest"))
-    near = placed.select(*cube, *[F.col(c).alias(f"_{c}") for c in own]).join(dearest, cube).where("_monthly_cost < dearest")
+    near = placed.select(*cube, *[F.col(c).alias(f"_{c}") for c in [*own, *axes]]).join(dearest, cube).where("_monthly_cost < dearest")
+    apart = sum(((F.col(a) - F.col(f"_{a}")) * (F.col(a) - F.col(f"_{a}")) for a in axes), F.lit(0.0))
     # The others have fewer than `count` cheaper cities in each eighth of the sphere, so these are 8 x (count - 1) at most.
     rest = asking.where("found is null or found = 0").select(F.lit(0).alias("level"), *own)
     highest = F.lit(rest.agg(F.max("monthly_cost")).first()[0]).cast("double")
     low = F.broadcast(points.where(F.col("monthly_cost") < highest).select(F.lit(0).alias("level"), *[F.col(c).alias(f"_{c}") for c in own]))
-    pairs = asks.join(near, cube).select(*own, *[f"_{c}" for c in own]).unionByName(rest.join(low, "level").drop("level"))
+    pairs = asks.join(near.repartition(parts, *cube), cube).where((apart <= F.col("reach")) & (F.col("_monthly_cost") < F.col("monthly_cost"))).select(*own, *[f"_{c}" for c in own]).unionByName(rest.join(low, "level").drop("level"))
     pairs = pairs.where("_monthly_cost < monthly_cost").withColumn("distance_km", _distance_km(F.col("lat"), F.col("lon"), F.col("_lat"), F.col("_lon")))
     nearest = F.row_number().over(Window.partitionBy("city").orderBy("distance_km", "_city"))
     return pairs.withColumn("pos", nearest).where(F.col("pos") <= count).select(
