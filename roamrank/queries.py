@@ -33,6 +33,11 @@ class StoredTables(Tables):
     def parsed_log(self) -> DataFrame:
         return page_store.parsed_log(self.spark, self.fetch_log, store_path(self.spark, self.data_dir, "page_store"))
 
+    def catalog_log(self, fetch_log: DataFrame | None = None) -> DataFrame:
+        """The log, or a part of it, for the destination catalog, with the contents of the pages that the catalog reads."""
+        log = self.fetch_log if fetch_log is None else fetch_log
+        return page_store.catalog_log(self.spark, log, store_path(self.spark, self.data_dir, "page_store"))
+
     def pages_of(self, kind: str) -> DataFrame:
         """The log for jobs that read pages of one kind only."""
         return page_store.parsed_log(self.spark, self.fetch_log, store_path(self.spark, self.data_dir, "page_store"), (kind,))
@@ -198,7 +203,7 @@ def combined_scored(spark: SparkSession, data_dir: str) -> DataFrame:
 def destination_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog as a lazy DataFrame (not written)."""
     t = _t(spark, data_dir)
-    return catalog.destination_catalog(t.parsed_log, t.metric_rules, t.places, t.countries)
+    return catalog.destination_catalog(t.catalog_log(), t.metric_rules, t.places, t.countries)
 
 
 # ---- recommendations ---------------------------------------------------------------------------

@@ -47,6 +47,26 @@ def test_a_job_parses_only_the_kinds_of_page_that_it_reads(spark):
     assert sorted(r["attempt_id"] for r in page_store.stored_pages(spark, path).collect()) == [1, 2]
 
 
+def test_the_catalog_parses_only_the_pages_that_it_reads(spark):
+    path, day = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/pages", 24 * 60
+    speed = speed_page([("1", "-", "Norway", "80")], [("1", "", "Norway", "90")])
+    log = fetch_log(spark, [
+        fetch_row(1, 1, "cost", "Oslo", html=cost_page(FULL_COST_ROWS)),
+        fetch_row(2, 2, "cost", "Oslo", html=cost_page(FULL_COST_ROWS), minutes=day),
+        fetch_row(3, 1, "visa", "United States", html=visa_page([("Visa-free", ["Norway"])])),
+        fetch_row(4, 2, "visa", "United States", html=visa_page([("Visa-free", ["Peru"])]), minutes=day),
+        fetch_row(5, 2, "visa", "Peru", html=visa_page([("Visa-free", ["Norway"])]), minutes=2 * day),
+        fetch_row(6, 1, "speed", "global", html=speed),
+        fetch_row(7, 2, "speed", "global", html=speed, minutes=40 * day),
+        fetch_row(8, 3, "speed", "global", html="<p>no tables</p>", minutes=41 * day),
+    ])
+    parsed = page_store.catalog_log(spark, log, path)
+    assert sorted(r["attempt_id"] for r in page_store.stored_pages(spark, path).collect()) == [2, 4, 7, 8]
+    assert [r["attempt_id"] for r in speeds.latest_speed_page(parsed).collect()] == [7]
+    assert speeds.newest_usable_page(log)["attempt_id"] == 7
+    assert speeds.newest_usable_page(log.where("attempt_id = 8")) is None
+
+
 def test_stored_pages_are_told_apart_before_their_rows_are_made(spark):
     table = (2, 1, ["#.1", "Country", "Mbps"], ["-", "Portugal", "80"])
     stored = spark.createDataFrame([(1, 5, [table])] * 2, f"attempt_id long, n_tables int, {EXTRACT_COLUMNS['speed']}")
