@@ -248,15 +248,26 @@ def plan_params(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_params_mod.plan_params(_t(spark, data_dir).plans)
 
 
-def _plan_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranking.recommend_for_plans(plan_params(spark, data_dir), destination_catalog_rows(spark, data_dir))
+def _stored_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``plan_params``, worked out once for several uses.
+
+    Reading a plan's filters costs far more than moving the plan, so plans are dealt evenly.
+    """
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(plan_params_mod.plan_params(_t(spark, data_dir).plans.repartition(parts, "plan_pos")))
+
+
+def _plan_results(spark: SparkSession, data_dir: str, params: DataFrame | None = None) -> DataFrame:
+    params = _stored_params(spark, data_dir) if params is None else params
+    return ranking.recommend_for_plans(params, destination_catalog_rows(spark, data_dir))
 
 
 def recommend_for_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 100 destinations of every valid saved plan; the others are written to a report table."""
-    invalid = plan_params(spark, data_dir).where("not valid").select("plan_pos", "id", "budget")
+    params = _stored_params(spark, data_dir)
+    invalid = params.where("not valid").select("plan_pos", "id", "budget")
     invalid.write.mode("overwrite").parquet(store_path(spark, data_dir, "invalid_plans"))
-    return _plan_results(spark, data_dir)
+    return _plan_results(spark, data_dir, params)
 
 
 # ---- merge steps of one run --------------------------------------------------------------------
