@@ -516,10 +516,10 @@ def country_name_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plans whose result the newest day changed, written as a table and read back."""
     t = _t(spark, data_dir)
-    params = plan_params_mod.plan_params(t.plans)
+    params = _stored_params(spark, data_dir)
     before, after = (
         ranking.recommend_for_plans(params, catalog.destination_catalog(log, t.metric_rules, t.places, t.countries))
-        for log in (alerts.before_newest_day(t.parsed_log), t.parsed_log)
+        for log in (t.catalog_log(alerts.before_newest_day(t.fetch_log)), t.catalog_log())
     )
     path = store_path(spark, data_dir, "plan_alerts")
     alerts.plan_alerts(before, after).write.mode("overwrite").parquet(path)
