@@ -539,12 +539,13 @@ def plan_compare_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_for_plans_budget_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid plans and their mean best score per 500 USD of budget."""
-    return alerts.budget_bands(plan_params(spark, data_dir), _plan_results(spark, data_dir))
+    params = _stored_params(spark, data_dir)
+    return alerts.budget_bands(params, _plan_results(spark, data_dir, params))
 
 
 def plan_relaxations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which single change of a filter helps each plan that finds nothing."""
-    return tradeoffs.plan_relaxations(plan_params(spark, data_dir), destination_catalog_rows(spark, data_dir))
+    return tradeoffs.plan_relaxations(_stored_params(spark, data_dir), destination_catalog_rows(spark, data_dir))
 
 
 def best_destination(spark: SparkSession, data_dir: str) -> DataFrame:
