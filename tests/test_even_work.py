@@ -1,8 +1,12 @@
 """Costly steps run once and are spread over tasks, however small their input is.  All rows are made up."""
 
 import tempfile
+import time
+
+from pyspark.sql import functions as F
 
 from roamrank import queries as q
+from roamrank.functions import strip
 from roamrank.operators import costs, enrich, nearby
 from roamrank.schemas import PLANS
 
@@ -50,3 +54,10 @@ def test_a_rule_tests_its_first_keyword_before_all_of_them(spark):
     found = costs.metric_match(prices, rules)
     assert "first_keyword" in _plan(found)
     assert sorted(map(tuple, found.select("metric", "price").collect())) == [("any", 2.0), ("milk", 2.0)]
+
+
+def test_white_space_within_a_text_costs_nothing(spark):
+    start = time.monotonic()
+    text = spark.range(1).select(strip(F.concat(F.lit("\u2003\n a"), F.repeat(F.lit(" "), 400_000), F.lit("b\u00a0\t"))).alias("text")).first()[0]
+    assert text == "a" + " " * 400_000 + "b"
+    assert time.monotonic() - start < 15
