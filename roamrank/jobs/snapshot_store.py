@@ -156,11 +156,11 @@ def load_snapshot_files(spark: SparkSession, folder: str, store: str) -> DataFra
     """
     lines = materialize(S.read_snapshot_files(spark, folder))
     files = S.snapshot_catalog(lines)
-    validity = materialize(S.snapshot_validate(lines, files))
+    checked = materialize(S.checked_lines(lines, files))
+    validity = materialize(S.snapshot_validate(lines, files, checked))
     other = lines.select("file_name").distinct().join(files, "file_name", "left_anti").select("file_name", F.lit("other_name").alias("reason"))
     skipped = other.unionByName(validity.where("not valid").select("file_name", "reason"))
     skipped.write.mode("overwrite").parquet(f"{store}/skipped_files")
-    checked = materialize(S.checked_lines(lines, files))
     S.bad_lines(checked).write.mode("overwrite").parquet(f"{store}/quarantined_lines")
     valid = validity.where("valid").select("file_name", "snapshot_key", "snapshot_date")
     rows = S.good_rows(checked).join(valid.select("file_name"), "file_name", "left_semi").select(*STORE_COLUMNS)

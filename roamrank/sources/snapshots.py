@@ -95,9 +95,8 @@ def _field(name: str):
     return F.when(idx > 0, F.try_element_at(F.col("fields"), idx.cast("int")))
 
 
-def _typed(name: str, kind: str):
-    v = _field(name)
-    v = F.when(v != "", v)
+def _typed(v, kind: str):
+    v = F.nullif(v, F.lit(""))
     if kind == "double":
         return strict_double(v)
     if kind == "int":
@@ -115,11 +114,17 @@ def checked_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     fields, header = F.size("fields"), F.size("header")
     ok = F.coalesce(fields == header, F.lit(False))
-    return parsed_lines(lines, catalog).select(
+    # The columns are looked up as one array: as single columns, each use of one below would look it up again, in code
+    # too long to be compiled.
+    found = F.transform(
+        F.array(*[F.lit(c) for c, _ in SNAPSHOT_COLUMNS]),
+        lambda name: F.try_element_at("fields", F.nullif(F.array_position("header", name), F.lit(0)).cast("int")),
+    )
+    return parsed_lines(lines, catalog).withColumn("found", found).select(
         "snapshot_key",
         "snapshot_date",
         F.col("line_no").alias("src_order"),
-        *[_typed(c, k).alias(c) for c, k in SNAPSHOT_COLUMNS],
+        *[_typed(F.col("found")[i], k).alias(c) for i, (c, k) in enumerate(SNAPSHOT_COLUMNS)],
         "file_name",
         ok.alias("ok"),
         F.when(~ok, F.struct("text", fields.alias("fields"), header.alias("header_fields"))).alias("bad"),
@@ -141,9 +146,12 @@ def snapshot_read_csv(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     return good_rows(checked_lines(lines, catalog))
 
 
-def snapshot_validate(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per catalog file: row count, required columns, and whether the file is usable (with reason)."""
-    read = snapshot_read_csv(lines, catalog)
+def snapshot_validate(lines: DataFrame, catalog: DataFrame, checked: DataFrame | None = None) -> DataFrame:
+    """Per catalog file: row count, required columns, and whether the file is usable (with reason).
+
+    A caller that has the lines' ``checked_lines`` passes them, so that lines are not split again.
+    """
+    read = snapshot_read_csv(lines, catalog) if checked is None else good_rows(checked)
     counts = read.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows"), F.count("city").alias("_cities"), F.count("country").alias("_countries")
     )

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from roamrank import queries as q
 from roamrank.functions import strip
+from roamrank.jobs import snapshot_store
 from roamrank.operators import costs, enrich, nearby
 from roamrank.schemas import PLANS
+from roamrank.sources import snapshots
 
 
 def _plan(df):
@@ -61,3 +63,16 @@ def test_white_space_within_a_text_costs_nothing(spark):
     text = spark.range(1).select(strip(F.concat(F.lit("\u2003\n a"), F.repeat(F.lit(" "), 400_000), F.lit("b\u00a0\t"))).alias("text")).first()[0]
     assert text == "a" + " " * 400_000 + "b"
     assert time.monotonic() - start < 15
+
+
+def test_lines_of_snapshot_files_are_split_once(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(f"{folder}/combined_home_20250102.csv", "w") as file:
+        file.write('city,country,visa_free,monthly_cost,nomad_score,avg_internet_mbps\n"A, b",X,true, 12.5 ,,\nC,X,,1,2,3\nshort,X\n')
+    split, split_lines = [], snapshots.parsed_lines
+    monkeypatch.setattr(snapshots, "parsed_lines", lambda *args: split.append(1) or split_lines(*args))
+    rows = snapshot_store.load_snapshot_files(spark, folder, tempfile.mkdtemp(prefix="run-", dir="/tmp")).orderBy("src_order")
+    assert [(r["src_order"], r["city"], r["visa_free"], r["monthly_cost"], r["nomad_score"], r["source"]) for r in rows.collect()] == [
+        (2, "A, b", True, 12.5, None, None), (3, "C", False, 1.0, 2.0, None)
+    ]
+    assert len(split) == 1
