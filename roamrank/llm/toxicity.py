@@ -1,11 +1,12 @@
 """Toxicity of texts by two Kneser-Ney language models, one of toxic and one of ordinary texts.
 
-A word's probability under a class is its discounted count after the group of the word before it, backed
-off to its discounted count in the class, and from there to a continuation probability that both classes
-share: in how many contexts the word occurs at all.  Expressions too rare to tell the classes apart so
-get the same probability from both.  A text is compared by its length-normalised log-likelihood ratios:
-that of the whole text, and the largest of any span of a few words, since one insult in a long text counts.
-A logistic regression turns these into a score from 0 to 1.
+A word's probability under a class is its discounted count there, backed off to a continuation probability
+that both classes share, which grows with the number of different words it occurs after.  Pairs of neighbouring
+words are counted too, and a pair that tells the classes apart in another way than its words do has a
+probability of its own, backed off to theirs.  All words and pairs are told apart, so both tables grow with the
+labelled texts.  A text is compared by its length-normalised log-likelihood ratios, by words alone and with
+pairs: that of the whole text, and the largest of any span of a few words, since one insult in a long text
+counts.  A logistic regression turns these into a score from 0 to 1.
 """
 
 from __future__ import annotations
@@ -23,75 +24,163 @@ from pyspark.sql import functions as F
 
 from roamrank.llm.words import hash_words
 
-#: Words are told apart by this many bits of their hash, which bounds the models' size whatever the corpus.
-WORD_BITS = 20
-CONTEXTS = 4
 DISCOUNT = 0.75
+#: A pair counts by itself where its log-likelihood ratio statistic against each of its words reaches this (p = 0.003).
+EVIDENCE = 9.0
+BROADCAST_LABELS = 10_000_000
 SPANS = (1, 4, 16)
-RATIOS = ["whole", *(f"span_{n}" for n in SPANS)]
+RATIOS = [f"{kind}_{part}" for kind in ("words", "pairs") for part in ("whole", *(f"span_{n}" for n in SPANS))]
 
 _not_in_words = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
-def _cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each word its place in the count table (the context's row, the word's column), and the texts' offsets."""
+@dataclass(frozen=True)
+class LogRatios:
+    """Log of toxic over ordinary probability: by word, in the order of the words' hashes, and by pair of words.
+
+    The last one in `of_words` is that of every word that the labelled texts don't have.
+    """
+
+    words: np.ndarray
+    of_words: np.ndarray
+    pairs: np.ndarray
+    of_pairs: np.ndarray
+
+    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The log ratios at each word of all texts, by words alone and with pairs, and the n + 1 offsets of each text's words."""
+        places, pairs, offsets = _places(texts, self.words)
+        by_word = self.of_words[places]
+        at, known = _find(self.pairs, pairs)
+        by_pair = by_word.copy()
+        by_pair[known] = self.of_pairs[at[known]]
+        return np.stack([by_word, by_pair]), offsets
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value stands in the sorted keys, and whether it is there."""
+    if not len(keys):
+        return np.zeros(len(wanted), dtype=np.int64), np.zeros(len(wanted), dtype=bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+def _places(texts: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word its place in `words` (their number where it is missing), its pair with the word before, and the texts' offsets.
+
+    A pair is the two places in one number, and -1 for a text's first word and where either word is missing.
+    """
     hashes, offsets = hash_words(texts, _not_in_words)
-    words = (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-    context = np.zeros(len(words), dtype=np.int64)
-    context[1:] = hashes[:-1] % np.uint64(CONTEXTS)
-    context[offsets[:-1][np.diff(offsets) > 0]] = 0
-    return (context << WORD_BITS) | words, offsets
+    some, back = np.unique(hashes, return_inverse=True)
+    at, known = _find(words, some)
+    places = np.where(known, at, len(words))[back]
+    pairs = np.full(len(places), -1, dtype=np.int64)
+    pairs[1:] = (places[:-1] << 32) | places[1:]
+    pairs[1:][(places[:-1] == len(words)) | (places[1:] == len(words))] = -1
+    pairs[offsets[:-1][np.diff(offsets) > 0]] = -1
+    return places, pairs, offsets
+
+
+def _counted(keys: np.ndarray, toxic: np.ndarray) -> pa.RecordBatch:
+    """How often each key occurs in ordinary and in toxic texts."""
+    some, back = np.unique(keys, return_inverse=True)
+    n, bad = np.bincount(back, minlength=len(some)), np.bincount(back[toxic], minlength=len(some))
+    return pa.RecordBatch.from_arrays([pa.array(some.view(np.int64)), pa.array(n - bad), pa.array(bad)], ["key", "ordinary", "toxic"])
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        hashes, offsets = hash_words(batch["text"], _not_in_words)
+        yield _counted(hashes, np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), np.diff(offsets)))
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_pairs(batches: Iterator[pa.RecordBatch], table: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for toxic in (False, True):
-            texts = batch.filter(pc.equal(batch["toxic"], toxic))["text"]
-            cells, n = np.unique(_cells(texts)[0], return_counts=True)
-            zero = np.zeros(len(cells), dtype=np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(zero if toxic else n), pa.array(n if toxic else zero)], ["cell", "ordinary", "toxic"])
+        _, pairs, offsets = _places(batch["text"], table.value[0])
+        toxic = np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), np.diff(offsets))
+        yield _counted(pairs[pairs >= 0], toxic[pairs >= 0])
 
 
-def log_ratios(labelled: DataFrame) -> np.ndarray:
-    """Log of toxic over ordinary probability for each context and word, from texts with a boolean `toxic`.
+def _surprise(ordinary: np.ndarray, toxic: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """The log-likelihood ratio statistic of counts against an expected share of toxic ones."""
+    n = ordinary + toxic
+    return 2 * (toxic * np.log(np.maximum(toxic, 1) / (n * share)) + ordinary * np.log(np.maximum(ordinary, 1) / (n * (1 - share))))
 
-    The table has CONTEXTS * 2^WORD_BITS numbers at any corpus size.
-    """
-    table = labelled.select("text", "toxic").mapInArrow(_count, "cell int, ordinary long, toxic long")
-    table = table.groupBy("cell").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-    counts = np.zeros((2, CONTEXTS << WORD_BITS), dtype=np.float32)
-    rows = table.toArrow()
-    cells = rows["cell"].to_numpy()
-    counts[0, cells], counts[1, cells] = rows["ordinary"].to_numpy(), rows["toxic"].to_numpy()
-    counts = counts.reshape(2, CONTEXTS, -1)
-    continuation = (counts > 0).sum(axis=(0, 1), dtype=np.float32) + np.float32(0.5)
-    continuation /= continuation.sum()
-    logs = []
-    for own in counts:
-        word = own.sum(axis=0)
-        word = (np.maximum(word - DISCOUNT, 0) + max(DISCOUNT * (word > 0).sum(), 1) * continuation) / max(word.sum(), 1)
-        total = np.maximum(own.sum(axis=1, keepdims=True), 1)
-        left = np.maximum(DISCOUNT * (own > 0).sum(axis=1, keepdims=True), 1)
-        logs.append(np.log((np.maximum(own - DISCOUNT, 0) + left * word) / total))
-    return (logs[1] - logs[0]).astype(np.float32).ravel()
+
+def _weigh_pairs(batches: Iterator[pa.RecordBatch], table: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The pairs that count by themselves, and with a negative key (-1 - place) after how many words each word occurs."""
+    _, *counts = table.value
+    after = []
+    for batch in batches:
+        pairs, ordinary, toxic = (batch[c].to_numpy() for c in ("key", "ordinary", "toxic"))
+        sides = pairs >> 32, pairs & 0xFFFFFFFF
+        shares = ((counts[1][side] + 0.5) / (counts[0][side] + counts[1][side] + 1.0) for side in sides)
+        told = np.minimum(*(_surprise(ordinary, toxic, share) for share in shares)) >= EVIDENCE
+        after.append(sides[1].astype(np.int32))
+        yield pa.RecordBatch.from_arrays([pa.array(v[told]) for v in (pairs, ordinary, toxic)], ["key", "ordinary", "toxic"])
+    if after:
+        words, n = np.unique(np.concatenate(after), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(-1 - words.astype(np.int64)), pa.array(n), pa.array(np.zeros_like(n))], ["key", "ordinary", "toxic"])
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("key").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+
+
+def _sorted(counts: DataFrame, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    rows = counts.select("key", F.col("ordinary").cast("int"), F.col("toxic").cast("int")).toArrow()
+    keys, ordinary, toxic = (rows[c].to_numpy() for c in ("key", "ordinary", "toxic"))
+    order = np.argsort(keys.view(kind))
+    return keys.view(kind)[order], ordinary[order], toxic[order]
+
+
+def _smoothed(counts: tuple[np.ndarray, np.ndarray], totals: list[int], left: float, below: list[np.ndarray]) -> list[np.ndarray]:
+    """Probabilities by class: discounted counts, with the share `left` for the probabilities below."""
+    return [(1 - left) * np.maximum(n - DISCOUNT, 0) / max(total, 1) + left * p for n, total, p in zip(counts, totals, below)]
+
+
+def log_ratios(labelled: DataFrame) -> LogRatios:
+    """Learn the log ratios of all words and telling pairs from texts with a boolean `toxic`."""
+    labelled, kind = labelled.select("text", "toxic"), "key long, ordinary long, toxic long"
+    words, *counts = _sorted(_summed(labelled.mapInArrow(_count_words, kind)), np.uint64)
+    table = labelled.sparkSession.sparkContext.broadcast((words, *counts))
+    pairs = _summed(labelled.mapInArrow(partial(_count_pairs, table=table), kind))
+    keys, *rest = _sorted(_summed(pairs.mapInArrow(partial(_weigh_pairs, table=table), kind)), np.int64)
+    first = int(np.searchsorted(keys, 0))
+    after = np.full(len(words), 0.5)
+    after[-1 - keys[:first]] += rest[0][:first]
+    pairs, of_pairs = keys[first:], [n[first:] for n in rest]
+
+    totals = [int(n.sum(dtype=np.int64)) for n in counts]
+    lefts = [max(DISCOUNT * int((n > 0).sum()), 1) / max(total, 1) for n, total in zip(counts, totals)]
+    # By its logarithm, or the commonest words would take nearly all of what is left for words that a class lacks.
+    continuation = np.log1p(after)
+    continuation /= max(continuation.sum(), 1)
+    chance = [np.maximum(n - DISCOUNT, 0) / max(total, 1) + left * continuation for n, total, left in zip(counts, totals, lefts)]
+    of_words = np.log(chance[1] / chance[0])
+    before, last = pairs >> 32, pairs & 0xFFFFFFFF
+    left = min(DISCOUNT, DISCOUNT * float(after.sum()) / max(sum(totals), 1))
+    both = _smoothed(of_pairs, totals, left, [p[before] * p[last] for p in chance])
+    return LogRatios(words, np.append(of_words, np.log(lefts[1] / lefts[0])).astype(np.float32), pairs, (np.log(both[1] / both[0]) - of_words[before]).astype(np.float32))
 
 
 def _compare(batches: Iterator[pa.RecordBatch], table: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             part = batch.slice(start, 500)
-            cells, offsets = _cells(part["text"])
-            sums = np.concatenate([[0.0], np.cumsum(table.value[cells], dtype=np.float64)])
+            levels, offsets = table.value.of(part["text"])
             sizes = np.diff(offsets)
             some = sizes > 0
             ends = np.repeat(offsets[1:], sizes)
-            out = np.zeros((len(RATIOS), part.num_rows))
-            out[0] = (sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(sizes, 1)
-            for k, span in enumerate(SPANS if some.any() else (), 1):
-                first = np.arange(len(cells))
-                last = np.minimum(first + span, ends)
-                means = (sums[last] - sums[first]) / np.repeat(np.minimum(sizes, span), sizes)
-                out[k, some] = np.maximum.reduceat(means, offsets[:-1][some])
+            out = np.zeros((len(levels), 1 + len(SPANS), part.num_rows))
+            for ratios, found in zip(levels, out):
+                sums = np.concatenate([[0.0], np.cumsum(ratios, dtype=np.float64)])
+                found[0] = (sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(sizes, 1)
+                for k, span in enumerate(SPANS if some.any() else (), 1):
+                    first = np.arange(len(ratios))
+                    last = np.minimum(first + span, ends)
+                    means = (sums[last] - sums[first]) / np.repeat(np.minimum(sizes, span), sizes)
+                    found[k, some] = np.maximum.reduceat(means, offsets[:-1][some])
+            out = out.reshape(len(RATIOS), -1)
             yield pa.RecordBatch.from_arrays([*part.columns, *map(pa.array, out)], [*part.schema.names, *RATIOS])
 
 
@@ -126,9 +215,9 @@ class Calibration:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log ratios by context and word, and what makes a score of them."""
+    """Log ratios of words and pairs, and what makes a score of them."""
 
-    ratios: np.ndarray
+    ratios: LogRatios
     calibration: Calibration | None = None
 
     def compare(self, docs: DataFrame) -> DataFrame:
@@ -158,9 +247,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, calibration_rows: int = 5
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     labels = labels.where("doc_id is not null and toxic is not null").groupBy(F.col("doc_id").cast("long").alias("id")).agg((F.max("toxic") > 0).alias("toxic"))
     calibrates = F.pmod(F.xxhash64("id", F.lit("calibration")), F.lit(4)) == 0
-    # Labels grow with the documents, so they are never broadcast, however few there are.
-    model = ToxicityModel(log_ratios(docs.join(labels.where(~calibrates).hint("merge"), "id")))
-    share = min(1.0, calibration_rows / max(1, labels.where(calibrates).count()))
+    calibrating, counted = labels.agg(F.count_if(calibrates), F.count_if(~calibrates)).first()
+    # Texts are read twice to learn from them; they stay where they are unless the labels are too many to be sent to them.
+    learned = labels.where(~calibrates).hint("broadcast" if counted <= BROADCAST_LABELS else "merge")
+    model = ToxicityModel(log_ratios(docs.join(learned, "id")))
+    share = min(1.0, calibration_rows / max(1, calibrating))
     drawn = labels.where(calibrates & (F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) < int(1_000_000 * share)))
     rows = model.compare(docs.join(F.broadcast(drawn), "id")).select("toxic", *RATIOS).toArrow()
     ratios = np.column_stack([rows[r].to_numpy() for r in RATIOS])

@@ -160,6 +160,20 @@ def test_mix_comes_near_its_targets(spark, docs, none):
     assert mixing.mixed_documents(none).count() == 0
 
 
+def test_toxicity_tells_pairs_of_words_apart(spark):
+    # Made-up texts: all hold the same two invented words equally often, and only in toxic ones do they meet.
+    draw, texts = random.Random(3), []
+    for k in range(1200):
+        parts = [f"w{draw.randrange(60)} {word} w{draw.randrange(60)}" for word in ["zum", "vop"] * 5]
+        if k % 2:
+            parts[4:6] = [f"w{draw.randrange(60)} zum vop w{draw.randrange(60)} w{draw.randrange(60)} w{draw.randrange(60)}"]
+        texts.append((k, " ".join(parts), k % 2))
+    table = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = train_toxicity(table.drop("toxic"), table.select("doc_id", "toxic").where("doc_id < 1000"))
+    got = {r["doc_id"]: r["predicted"] for r in model.score(table.drop("toxic")).collect()}
+    assert sum(got[k] == toxic for k, _, toxic in texts if k >= 1000) >= 195
+
+
 def test_toxicity_tells_unseen_texts_apart(spark, none):
     rng = random.Random(1)
     plain = "river stone cloud field grass water light night house road".split()
